@@ -9,14 +9,16 @@ cleaners.  Reports use the default :class:`~tillroll.config.Settings`.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.config import Settings
 from tillroll.operators.rules import conform
-from tillroll.plans import jobs, marts, quality
+from tillroll.plans import approx, baskets, forecast, incremental, jobs, marts, quality, sales, stock
 from tillroll.plans.layer import StoredLayer, build_and_store
 from tillroll.sources.raw import read_all_raw, read_raw
 from tillroll.sources.warehouse import Run, scratch_dir
@@ -192,3 +194,186 @@ def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def receipt_store_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.receipt_store_conflicts(read_raw(spark, raw_dir, "transaction_pos"))
+
+
+# -- sales analytics -----------------------------------------------------------------------
+def _header(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.receipt_header(lines(spark, raw_dir))
+
+
+def receipt_header(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _header(spark, raw_dir)
+
+
+def avg_receipt_value_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.avg_receipt_value_daily(_header(spark, raw_dir))
+
+
+def avg_receipt_value_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.avg_receipt_value_month(_header(spark, raw_dir))
+
+
+def revenue_by_brand_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.revenue_by_brand_month(lines(spark, raw_dir))
+
+
+def discount_by_category_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.discount_by_category_month(lines(spark, raw_dir))
+
+
+def category_share_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.category_share_month(lines(spark, raw_dir))
+
+
+def mart_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return marts.mart_reconciliation(mart_tables(spark, raw_dir), lines(spark, raw_dir))
+
+
+def revenue_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.revenue_rollup(lines(spark, raw_dir))
+
+
+def revenue_month_pivot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.revenue_month_pivot(lines(spark, raw_dir))
+
+
+def revenue_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.revenue_running_total(lines(spark, raw_dir))
+
+
+def revenue_month_over_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.revenue_month_over_month(lines(spark, raw_dir))
+
+
+def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.basket_size_distribution(_header(spark, raw_dir))
+
+
+def sales_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+    layer = stored_layer(spark, raw_dir)
+    with_source = dict(clean_tables(spark, raw_dir))
+    with_source["transaction"] = layer.tables["transaction"]
+    return sales.sales_by_hour(
+        marts.sales_lines(with_source, DEFAULT, lineage=True), read_raw(spark, raw_dir, "transaction")
+    )
+
+
+def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.late_arrival_report(read_raw(spark, raw_dir, "transaction"))
+
+
+def missing_store_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.missing_store_days(lines(spark, raw_dir), _declared(spark, raw_dir, "pos"))
+
+
+def price_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.price_outliers(lines(spark, raw_dir))
+
+
+def revenue_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.revenue_anomalies(lines(spark, raw_dir))
+
+
+def top5_products_per_store_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.top_products_per_store_month(lines(spark, raw_dir), 5)
+
+
+def product_price_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return sales.product_price_changes(lines(spark, raw_dir))
+
+
+# -- stock analytics -----------------------------------------------------------------------
+def _latest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.latest_snapshot(_declared(spark, raw_dir, "stock"), DEFAULT.as_of)
+
+
+def stock_latest_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _latest(spark, raw_dir)
+
+
+def stockout_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.stockout_days(_declared(spark, raw_dir, "stock"), DEFAULT.reorder_limit)
+
+
+def sales_vs_stock_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.sales_vs_stock_gaps(lines(spark, raw_dir), _declared(spark, raw_dir, "stock"))
+
+
+def stock_value_by_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.stock_value_by_store(marts.stock_lines(clean_tables(spark, raw_dir)), DEFAULT.reorder_limit)
+
+
+def days_of_cover(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.days_of_cover(_latest(spark, raw_dir), lines(spark, raw_dir), DEFAULT.as_of)
+
+
+def slow_movers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.slow_movers(_latest(spark, raw_dir), _declared(spark, raw_dir, "product"), lines(spark, raw_dir), DEFAULT.as_of)
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    origin = DEFAULT.as_of + dt.timedelta(days=1)
+    return forecast.demand_forecast(lines(spark, raw_dir), _latest(spark, raw_dir), origin)
+
+
+# -- approximate ---------------------------------------------------------------------------
+def approx_distinct_receipts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_distinct_receipts(lines(spark, raw_dir))
+
+
+def approx_receipt_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_receipt_value_quantiles(_header(spark, raw_dir))
+
+
+def approx_heavy_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.heavy_products(lines(spark, raw_dir))
+
+
+# -- baskets -------------------------------------------------------------------------------
+def product_pair_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.product_pairs(lines(spark, raw_dir), min_receipts=20)
+
+
+def frequent_itemsets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(lines(spark, raw_dir), min_support=0.005)
+
+
+def basket_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.basket_rules(lines(spark, raw_dir), min_support=0.005, min_confidence=0.3)
+
+
+# -- incremental loads ---------------------------------------------------------------------
+# Landing-time cut points used by the incremental reports' default runs.
+UPSERT_T0 = dt.datetime(2021, 3, 1)
+UPSERT_T1 = dt.datetime(2021, 5, 1)
+BACKFILL_YEAR, BACKFILL_MONTH = 2021, 6
+
+
+def _fact_inputs(spark: SparkSession, raw_dir: str):
+    tables = clean_tables(spark, raw_dir)
+    return read_raw(spark, raw_dir, "transaction"), tables["product"], tables["transaction_pos"]
+
+
+def upsert_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw, product, links = _fact_inputs(spark, raw_dir)
+    merged, _ = incremental.upsert_transactions(raw, product, links, UPSERT_T0, UPSERT_T1)
+    return conform(merged, schemas.CLEAN["transaction"])
+
+
+def incremental_transaction_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw, product, links = _fact_inputs(spark, raw_dir)
+    state = scratch_dir(spark, "incremental-load")
+    loaded = incremental.incremental_load(spark, raw, product, links, state, dt.timedelta(days=45))
+    return conform(loaded, schemas.CLEAN["transaction"])
+
+
+def backfill_revenue_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the monthly revenue mart, backfills one month in place and returns that month's stored rows."""
+    sale_lines = lines(spark, raw_dir)
+    path = scratch_dir(spark, "revenue-month")
+    marts.mart_revenue_month(sale_lines).write.partitionBy("year", "month").parquet(path)
+    rows = incremental.revenue_for_month(sale_lines, BACKFILL_YEAR, BACKFILL_MONTH)
+    incremental.backfill_revenue_month(path, rows, BACKFILL_YEAR, BACKFILL_MONTH)
+    month = DEFAULT.month_names[BACKFILL_MONTH - 1]
+    stored = incremental.read_revenue_month(spark, path)
+    return stored.filter((F.col("year") == BACKFILL_YEAR) & (F.col("month") == month))

@@ -96,10 +96,6 @@ def stock_lines(clean: Mapping[str, DataFrame], settings: Settings = Settings())
     )
 
 
-def _mean(total: str, count: str = "_lines"):
-    return (F.col(total).cast("double") / F.col(count)).alias
-
-
 def mart_avg_purchase(lines: DataFrame) -> DataFrame:
     """One row per receipt: its day, store name, total and mean line total (receipt id dropped)."""
     keys = ["transaction_id", "recorded_on", "pos_name"]
@@ -227,3 +223,27 @@ def build_marts(clean: Mapping[str, DataFrame], settings: Settings = Settings())
         "to_order": mart_to_order(clean, settings),
         "updated_on": mart_updated_on(spark, settings),
     }
+
+
+def mart_reconciliation(marts: Mapping[str, DataFrame], lines: DataFrame) -> DataFrame:
+    """Four cross-checks of mart totals that must agree, with both sides and whether they match."""
+
+    def total(df: DataFrame, column: str, name: str) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(column), F.lit(0)).cast(schemas.TOTAL).alias(name))
+
+    checks = [
+        ("revenue_daily_vs_revenue", marts["avg_purchase"], "revenue_daily", marts["revenue_month"], "revenue"),
+        ("qnt_vs_qnt_month", marts["sold_item"], "qnt", marts["sold_item_month"], "qnt_month"),
+        ("qnt_month_vs_top_5", marts["sold_item_month"], "qnt_month", marts["top_5"], "qnt_sum"),
+        ("lines_vs_revenue", lines, "line_total", marts["avg_purchase"], "revenue_daily"),
+    ]
+    frames = [
+        total(left, lc, "left_total")
+        .crossJoin(total(right, rc, "right_total"))
+        .select(F.lit(name).alias("check_name"), "left_total", "right_total")
+        for name, left, lc, right, rc in checks
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.withColumn("equal", F.col("left_total") == F.col("right_total"))

@@ -13,7 +13,7 @@ S = T.StringType()
 I = T.IntegerType()
 L = T.LongType()
 D = T.DateType()
-TS = T.TimestampType()
+TS = T.TimestampNTZType()  # landing times are wall-clock times, no zone
 MONEY = T.DecimalType(18, 4)
 TOTAL = T.DecimalType(38, 4)
 LINE_TOTAL = T.DecimalType(29, 4)

@@ -95,6 +95,6 @@ def read_jdbc_extract(
     schema = raw_schema(table)
     out = [F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]]
     if "loaded_at" in schema.fieldNames():
-        out.append(F.col("loaded_at").cast("timestamp").alias("loaded_at"))
+        out.append(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"))
     out.append(F.col(order_column).cast("bigint").alias("src_row"))
     return df.select(*out)
