@@ -109,7 +109,8 @@ def default_label(c: str | Column, label: str) -> Column:
 
 def month_name(day: str | Column, names: Sequence[str]) -> Column:
     """Name of the day's month from a list of twelve names; NULL for a NULL day."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), F.month(col(day)))
+    day = col(day)
+    return F.when(day.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), F.month(day)))
 
 
 def render_row(columns: Iterable[str | Column]) -> Column:
