@@ -137,7 +137,7 @@ class _Chain:
         self.ctes.append(f"{name} AS (SELECT * FROM {self.cur})")
 
 
-def _clean_layer() -> tuple[str, str]:
+def _clean_layer(transactions: str = "transaction_raw") -> tuple[str, str]:
     ctes: list[str] = []
     rejects: list[str] = []
 
@@ -223,7 +223,7 @@ def _clean_layer() -> tuple[str, str]:
     links.done("transaction_pos_c")
 
     cols = ["transaction_id", "product_id", "recorded_on", "quantity", "price", "price_full", "order_type_id"]
-    tx = _Chain("transaction", "transaction_raw", cols)
+    tx = _Chain("transaction", transactions, cols)
     tx.keep_first("exact_repeat", cols)
     tx.drop("empty_receipt", "transaction_id IS NULL OR transaction_id IN ('', 'NULL')", "пустое значение transaction_id", "transaction_id IN ('', 'NULL')")
     tx.non_negative_int("bad_product_id", "product_id", "неверный формат product_id")
@@ -260,6 +260,17 @@ def _clean_layer() -> tuple[str, str]:
   LEFT JOIN category_c c ON c.category_id = p.category_id
   LEFT JOIN brand_c b ON b.brand_id = p.brand_id
   LEFT JOIN month_names m ON m.month_no = month(t.recorded_on))"""
+    )
+    ctes.append(
+        """receipt_header_c AS (
+  SELECT transaction_id, pos, pos_name, min(recorded_on) AS recorded_on, count(*) AS line_count,
+         CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_total) AS DECIMAL(38,4)) AS receipt_total,
+         CAST(sum(quantity * price_full) AS DECIMAL(38,4)) AS full_total
+  FROM sales_lines_c GROUP BY transaction_id, pos, pos_name)"""
+    )
+    ctes.append(
+        """dated_c AS (
+  SELECT *, CAST(month(recorded_on) AS INTEGER) AS month_no FROM sales_lines_c WHERE recorded_on IS NOT NULL)"""
     )
     return "WITH " + ",\n".join(ctes) + "\n", ""
 
@@ -343,13 +354,7 @@ MART_CATEGORY_SQL = (
     CLEAN_LAYER
     + "SELECT category_name, min(category_id) AS category_id FROM category_c WHERE category_name IS NOT NULL GROUP BY category_name"
 )
-RECEIPT_HEADER_SQL = (
-    CLEAN_LAYER
-    + """SELECT transaction_id, pos, pos_name, min(recorded_on) AS recorded_on, count(*) AS line_count,
-       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(line_total) AS DECIMAL(38,4)) AS receipt_total,
-       CAST(sum(quantity * price_full) AS DECIMAL(38,4)) AS full_total
-FROM sales_lines_c GROUP BY transaction_id, pos, pos_name"""
-)
+RECEIPT_HEADER_SQL = CLEAN_LAYER + "SELECT * FROM receipt_header_c"
 STOCK_LINES_SQL = (
     CLEAN_LAYER
     + """SELECT s.available_on, s.product_id, s.pos, s.available_quantity, s.cost_per_item, ps.pos_name,
@@ -402,3 +407,280 @@ STOCK_LATEST_SNAPSHOT_SQL = (
 FROM stock_c WHERE available_on <= DATE '2021-06-30'
 QUALIFY row_number() OVER (PARTITION BY pos, product_id ORDER BY available_on DESC) = 1"""
 )
+
+_AS_OF = "DATE '2021-06-30'"
+_TOTAL = "DECIMAL(38,4)"
+
+AVG_RECEIPT_VALUE_DAILY_SQL = CLEAN_LAYER + f"""SELECT pos_name, recorded_on AS day, count(*) AS receipts,
+       CAST(sum(receipt_total) AS {_TOTAL}) AS revenue, CAST(sum(receipt_total) AS DOUBLE) / count(*) AS avg_receipt,
+       avg(line_count) AS avg_lines
+FROM receipt_header_c WHERE recorded_on IS NOT NULL AND pos_name IS NOT NULL GROUP BY pos_name, recorded_on"""
+
+AVG_RECEIPT_VALUE_MONTH_SQL = CLEAN_LAYER + f"""SELECT pos_name, CAST(year(recorded_on) AS INTEGER) AS year,
+       CAST(month(recorded_on) AS INTEGER) AS month_no, count(*) AS receipts,
+       CAST(sum(receipt_total) AS {_TOTAL}) AS revenue, CAST(sum(receipt_total) AS DOUBLE) / count(*) AS avg_receipt
+FROM receipt_header_c WHERE recorded_on IS NOT NULL AND pos_name IS NOT NULL GROUP BY ALL"""
+
+DISCOUNT_BY_CATEGORY_MONTH_SQL = CLEAN_LAYER + f"""SELECT category_name, year, month_no, full_revenue, paid_revenue,
+       CAST(full_revenue - paid_revenue AS {_TOTAL}) AS discount,
+       CASE WHEN full_revenue <> 0 THEN CAST(full_revenue - paid_revenue AS DOUBLE) / CAST(full_revenue AS DOUBLE) END AS discount_share,
+       discounted_lines
+FROM (SELECT category_name, year, month_no, CAST(sum(quantity * price_full) AS {_TOTAL}) AS full_revenue,
+             CAST(sum(line_total) AS {_TOTAL}) AS paid_revenue, count_if(price < price_full) AS discounted_lines
+      FROM dated_c WHERE category_name IS NOT NULL GROUP BY ALL)"""
+
+CATEGORY_SHARE_MONTH_SQL = CLEAN_LAYER + f"""SELECT pos_name, year, month_no, category_name, revenue, store_revenue,
+       CASE WHEN store_revenue <> 0 THEN CAST(revenue AS DOUBLE) / CAST(store_revenue AS DOUBLE) END AS share
+FROM (SELECT *, CAST(sum(revenue) OVER (PARTITION BY pos_name, year, month_no) AS {_TOTAL}) AS store_revenue
+      FROM (SELECT pos_name, year, month_no, category_name, CAST(sum(line_total) AS {_TOTAL}) AS revenue
+            FROM dated_c WHERE pos_name IS NOT NULL AND category_name IS NOT NULL GROUP BY ALL))"""
+
+REVENUE_ROLLUP_SQL = CLEAN_LAYER + f"""SELECT CAST(bit_count(CAST(grouping(year, month_no, pos_name, category_name) AS INTEGER)) AS INTEGER) AS level,
+       year, month_no, pos_name, category_name, CAST(sum(line_total) AS {_TOTAL}) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM dated_c WHERE pos_name IS NOT NULL AND category_name IS NOT NULL
+GROUP BY ROLLUP (year, month_no, pos_name, category_name)"""
+
+REVENUE_MONTH_PIVOT_SQL = CLEAN_LAYER + "SELECT pos_name, category_name, year, " + ", ".join(
+    f"CAST(sum(line_total) FILTER (WHERE month_no = {m}) AS {_TOTAL}) AS m{m:02d}" for m in range(1, 13)
+) + f""", CAST(sum(line_total) AS {_TOTAL}) AS total
+FROM dated_c WHERE pos_name IS NOT NULL AND category_name IS NOT NULL GROUP BY pos_name, category_name, year"""
+
+REVENUE_RUNNING_TOTAL_SQL = CLEAN_LAYER + f"""SELECT pos_name, year, month_no, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY pos_name ORDER BY year, month_no ROWS UNBOUNDED PRECEDING) AS {_TOTAL}) AS cumulative_revenue
+FROM (SELECT pos_name, year, month_no, CAST(sum(line_total) AS {_TOTAL}) AS revenue
+      FROM dated_c WHERE pos_name IS NOT NULL GROUP BY ALL)"""
+
+REVENUE_MONTH_OVER_MONTH_SQL = CLEAN_LAYER + f"""SELECT a.pos_name, a.category_name, a.year, a.month_no, a.revenue,
+       b.revenue AS prev_revenue,
+       CASE WHEN b.revenue <> 0 THEN CAST(a.revenue AS DOUBLE) / CAST(b.revenue AS DOUBLE) - 1 END AS growth
+FROM (SELECT pos_name, category_name, year, month_no, year * 12 + month_no - 1 AS idx,
+             CAST(sum(line_total) AS {_TOTAL}) AS revenue
+      FROM dated_c WHERE pos_name IS NOT NULL AND category_name IS NOT NULL GROUP BY ALL) a
+LEFT JOIN (SELECT pos_name, category_name, year * 12 + month_no - 1 AS idx, CAST(sum(line_total) AS {_TOTAL}) AS revenue
+           FROM dated_c WHERE pos_name IS NOT NULL AND category_name IS NOT NULL GROUP BY ALL) b
+  ON b.pos_name = a.pos_name AND b.category_name = a.category_name AND b.idx = a.idx - 1"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = CLEAN_LAYER + """SELECT pos_name, line_count, receipts,
+       receipts / sum(receipts) OVER (PARTITION BY pos_name) AS share, avg_total
+FROM (SELECT pos_name, line_count, count(*) AS receipts, CAST(sum(receipt_total) AS DOUBLE) / count(*) AS avg_total
+      FROM receipt_header_c GROUP BY ALL)"""
+
+SALES_BY_HOUR_SQL = CLEAN_LAYER + f"""SELECT pos_name, CAST(isodow(s.recorded_on) AS INTEGER) AS weekday,
+       TRY_CAST(regexp_extract(r.recorded_on, '^{_SALE_TIME}$', 3) AS INTEGER) AS hour,
+       count(*) AS lines, count(DISTINCT s.transaction_id) AS receipts, CAST(sum(line_total) AS {_TOTAL}) AS revenue
+FROM sales_lines_c s JOIN transaction_raw r ON r.src_row = s.src_row
+WHERE s.pos_name IS NOT NULL AND coalesce(regexp_full_match(r.recorded_on, '{_SALE_TIME}'), false)
+  AND regexp_extract(r.recorded_on, '^{_SALE_TIME}$', 2) <> ''
+GROUP BY ALL"""
+
+MISSING_STORE_DAYS_SQL = CLEAN_LAYER + """, span AS (SELECT min(recorded_on) AS f, max(recorded_on) AS l FROM dated_c),
+stores AS (SELECT DISTINCT pos FROM dated_c),
+calendar AS (SELECT st.pos, CAST(d AS DATE) AS day FROM stores st, span, generate_series(span.f, span.l, INTERVAL 1 DAY) g(d))
+SELECT c.pos, p.pos_name, c.day FROM calendar c
+LEFT JOIN pos_c p ON p.pos = c.pos
+WHERE NOT EXISTS (SELECT 1 FROM dated_c x WHERE x.pos = c.pos AND x.recorded_on = c.day)"""
+
+PRICE_OUTLIERS_SQL = CLEAN_LAYER + """, ranked AS (
+  SELECT product_id, price, row_number() OVER (PARTITION BY product_id ORDER BY price) AS rn,
+         count(*) OVER (PARTITION BY product_id) AS n FROM sales_lines_c),
+medians AS (SELECT product_id, price AS median_price FROM ranked WHERE rn = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT s.transaction_id, s.product_id, s.price, CAST(m.median_price AS DECIMAL(18,4)) AS median_price,
+       CAST(s.price AS DOUBLE) / CAST(m.median_price AS DOUBLE) AS ratio, s.pos_name, s.recorded_on
+FROM sales_lines_c s JOIN medians m USING (product_id)
+WHERE s.price > m.median_price * 2 OR s.price < m.median_price / 2"""
+
+REVENUE_ANOMALIES_SQL = CLEAN_LAYER + f""", lines AS (SELECT * FROM dated_c WHERE pos_name IS NOT NULL),
+span AS (SELECT min(recorded_on) AS f, max(recorded_on) AS l FROM lines),
+daily AS (SELECT pos_name, recorded_on AS day, CAST(sum(line_total) AS {_TOTAL}) AS revenue FROM lines GROUP BY ALL),
+calendar AS (SELECT st.pos_name, CAST(d AS DATE) AS day
+             FROM (SELECT DISTINCT pos_name FROM lines) st, span, generate_series(span.f, span.l, INTERVAL 1 DAY) g(d)),
+series AS (SELECT c.pos_name, c.day, coalesce(d.revenue, 0) AS revenue FROM calendar c LEFT JOIN daily d USING (pos_name, day)),
+stats AS (SELECT pos_name, day, revenue,
+                 avg(CAST(revenue AS DOUBLE)) OVER w AS mean_28, stddev_pop(CAST(revenue AS DOUBLE)) OVER w AS std_28
+          FROM series WINDOW w AS (PARTITION BY pos_name ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT pos_name, day, CAST(revenue AS {_TOTAL}) AS revenue, mean_28, std_28,
+       (CAST(revenue AS DOUBLE) - mean_28) / std_28 AS z
+FROM stats, span WHERE day >= span.f + 28 AND std_28 > 0 AND abs((CAST(revenue AS DOUBLE) - mean_28) / std_28) > 3"""
+
+PRODUCT_PRICE_CHANGES_SQL = CLEAN_LAYER + """SELECT product_id, day, CAST(old_price AS DECIMAL(18,4)) AS old_price,
+       CAST(new_price AS DECIMAL(18,4)) AS new_price,
+       (CAST(new_price AS DOUBLE) / CAST(old_price AS DOUBLE) - 1) * 100 AS change_pct
+FROM (SELECT product_id, day, new_price, lag(new_price) OVER (PARTITION BY product_id ORDER BY day) AS old_price
+      FROM (SELECT product_id, recorded_on AS day, max(price_full) AS new_price FROM dated_c GROUP BY ALL))
+WHERE old_price IS NOT NULL AND old_price <> new_price"""
+
+SALES_VS_STOCK_GAPS_SQL = CLEAN_LAYER + """SELECT s.transaction_id, s.product_id, s.pos, s.recorded_on AS day, s.quantity
+FROM dated_c s JOIN stock_c k ON k.pos = s.pos AND k.product_id = s.product_id AND k.available_on = s.recorded_on
+WHERE k.available_quantity = 0"""
+
+STOCK_VALUE_BY_STORE_SQL = CLEAN_LAYER + f"""SELECT s.pos, p.pos_name, s.available_on AS day, count(*) AS products,
+       CAST(sum(available_quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(available_quantity * cost_per_item AS DECIMAL(29,4))) AS {_TOTAL}) AS stock_value,
+       count_if(available_quantity <= 2) AS low_products
+FROM stock_c s LEFT JOIN pos_c p ON p.pos = s.pos GROUP BY ALL"""
+
+_LATEST = f"""latest AS (SELECT pos, product_id, available_on, available_quantity, cost_per_item FROM stock_c
+  WHERE available_on <= {_AS_OF}
+  QUALIFY row_number() OVER (PARTITION BY pos, product_id ORDER BY available_on DESC) = 1)"""
+
+DAYS_OF_COVER_SQL = CLEAN_LAYER + f""", {_LATEST},
+recent AS (SELECT pos, product_id, CAST(sum(quantity) AS BIGINT) AS units_28 FROM sales_lines_c
+           WHERE recorded_on BETWEEN {_AS_OF} - 27 AND {_AS_OF} GROUP BY ALL)
+SELECT l.pos, l.product_id, l.available_quantity, coalesce(r.units_28, 0) AS units_28,
+       coalesce(r.units_28, 0) / 28.0 AS avg_daily_units,
+       CASE WHEN coalesce(r.units_28, 0) <> 0 THEN l.available_quantity / (r.units_28 / 28.0) END AS days_of_cover
+FROM latest l LEFT JOIN recent r USING (pos, product_id)"""
+
+SLOW_MOVERS_SQL = CLEAN_LAYER + f""", {_LATEST},
+last_sale AS (SELECT pos, product_id, max(recorded_on) AS last_sale_day FROM sales_lines_c
+              WHERE recorded_on <= {_AS_OF} GROUP BY ALL)
+SELECT l.pos, l.product_id, p.name_short, l.available_quantity, s.last_sale_day,
+       CAST(l.available_quantity * l.cost_per_item AS DECIMAL(29,4)) AS stock_value
+FROM latest l LEFT JOIN last_sale s USING (pos, product_id) LEFT JOIN product_c p ON p.product_id = l.product_id
+WHERE l.available_quantity > 0 AND (s.last_sale_day IS NULL OR s.last_sale_day < {_AS_OF} - 89)"""
+
+AUDIT_DDS_REFERENCES_SQL = CLEAN_LAYER + """SELECT 'product.brand_id' AS child, 'brand' AS parent,
+  (SELECT count(*) FROM product_c WHERE brand_id IS NOT NULL AND brand_id NOT IN (SELECT brand_id FROM brand_c)) AS orphans
+UNION ALL SELECT 'product.category_id', 'category',
+  (SELECT count(*) FROM product_c WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM category_c))
+UNION ALL SELECT 'stock.pos', 'pos', (SELECT count(*) FROM stock_c WHERE pos IS NOT NULL AND pos NOT IN (SELECT pos FROM pos_c))
+UNION ALL SELECT 'stock.product_id', 'product',
+  (SELECT count(*) FROM stock_c WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product_c))
+UNION ALL SELECT 'transaction.product_id', 'product',
+  (SELECT count(*) FROM transaction_c WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product_c))
+UNION ALL SELECT 'transaction.transaction_id', 'transaction_pos',
+  (SELECT count(*) FROM transaction_c WHERE transaction_id NOT IN (SELECT transaction_id FROM transaction_pos_c))
+UNION ALL SELECT 'transaction_pos.pos', 'pos',
+  (SELECT count(*) FROM transaction_pos_c WHERE pos IS NOT NULL AND pos NOT IN (SELECT pos FROM pos_c))"""
+
+ROW_ACCOUNTING_SQL = CLEAN_LAYER + """, inputs AS (
+  SELECT 'pos' AS table_name, (SELECT count(*) FROM pos_raw) AS input_rows, (SELECT count(*) FROM pos_c) AS kept_rows
+  UNION ALL SELECT 'brand', (SELECT count(*) FROM brand_raw), (SELECT count(*) FROM brand_c)
+  UNION ALL SELECT 'category', (SELECT count(*) FROM category_raw), (SELECT count(*) FROM category_c)
+  UNION ALL SELECT 'product', (SELECT count(*) FROM product_raw), (SELECT count(*) FROM product_c)
+  UNION ALL SELECT 'stock', (SELECT count(*) FROM stock_raw), (SELECT count(*) FROM stock_c)
+  UNION ALL SELECT 'transaction_pos', (SELECT count(*) FROM transaction_pos_raw), (SELECT count(*) FROM transaction_pos_c)
+  UNION ALL SELECT 'transaction', (SELECT count(*) FROM transaction_raw), (SELECT count(*) FROM transaction_c)),
+removed AS (SELECT table_name, count_if(dropped) AS dropped_rows, count_if(dropped AND logged) AS logged_rows,
+                   count_if(NOT dropped) AS warnings FROM rejects_c GROUP BY table_name)
+SELECT i.table_name, i.input_rows, i.kept_rows, coalesce(r.dropped_rows, 0) AS dropped_rows,
+       coalesce(r.logged_rows, 0) AS logged_rows, coalesce(r.warnings, 0) AS warnings,
+       i.input_rows = i.kept_rows + coalesce(r.dropped_rows, 0) AS balanced
+FROM inputs i LEFT JOIN removed r USING (table_name)"""
+
+_TEXT_COLUMNS = {
+    "pos_c": ("pos", ("pos", "pos_name")),
+    "brand_c": ("brand", ("brand",)),
+    "category_c": ("category", ("category_id", "category_name")),
+    "product_c": ("product", ("name_short", "category_id")),
+    "stock_c": ("stock", ("pos",)),
+    "transaction_pos_c": ("transaction_pos", ("transaction_id", "pos")),
+    "transaction_c": ("transaction", ("transaction_id", "order_type_id")),
+    "error_c": ("error", ("data", "error", "table_name")),
+}
+
+OVERSIZED_TEXT_REPORT_SQL = CLEAN_LAYER + ", error_c AS (SELECT data, error, table_name FROM rejects_c WHERE logged)\n" + (
+    "SELECT * FROM (" + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, '{c}' AS column_name, count_if(length({c}) > 255) AS rows, "
+        f"CAST(max(length({c})) AS INTEGER) AS max_length FROM {cte}"
+        for cte, (name, cols) in _TEXT_COLUMNS.items() for c in cols
+    ) + ") WHERE rows > 0"
+)
+
+ORPHAN_REPORT_SQL = CLEAN_LAYER + """, vals AS (
+  SELECT 'product_raw.category_id' AS child, category_id AS value, count(*) AS rows,
+         category_id NOT IN (SELECT category_id FROM category_c) AS orphan
+  FROM product_raw WHERE category_id IS NOT NULL GROUP BY category_id
+  UNION ALL
+  SELECT 'product_raw.brand_id', brand_id, count(*),
+         CAST(brand_id AS BIGINT) NOT IN (SELECT brand_id FROM brand_c)
+  FROM product_raw WHERE regexp_full_match(brand_id, '[0-9]+') AND TRY_CAST(brand_id AS BIGINT) <= 2147483647 GROUP BY brand_id
+  UNION ALL
+  SELECT 'stock_raw.product_id', product_id, count(*), CAST(product_id AS BIGINT) NOT IN (SELECT product_id FROM product_c)
+  FROM stock_raw WHERE regexp_full_match(product_id, '[0-9]+') AND TRY_CAST(product_id AS BIGINT) <= 2147483647 GROUP BY product_id
+  UNION ALL
+  SELECT 'transaction_raw.product_id', product_id, count(*), CAST(product_id AS BIGINT) NOT IN (SELECT product_id FROM product_c)
+  FROM transaction_raw WHERE regexp_full_match(product_id, '[0-9]+') AND TRY_CAST(product_id AS BIGINT) <= 2147483647 GROUP BY product_id
+  UNION ALL
+  SELECT 'stock_raw.pos', pos, count(*), pos NOT IN (SELECT pos FROM pos_c) FROM stock_raw WHERE pos IS NOT NULL GROUP BY pos
+  UNION ALL
+  SELECT 'transaction_pos_raw.pos', pos, count(*), pos NOT IN (SELECT pos FROM pos_c)
+  FROM transaction_pos_raw WHERE pos IS NOT NULL GROUP BY pos
+  UNION ALL
+  SELECT 'transaction_raw.transaction_id', transaction_id, count(*),
+         transaction_id NOT IN (SELECT transaction_id FROM transaction_pos_c)
+  FROM transaction_raw WHERE transaction_id IS NOT NULL GROUP BY transaction_id)
+SELECT child, value, rows FROM vals WHERE orphan"""
+
+_NATURAL_KEYS = {
+    "brand": ("brand_raw", ("brand_id",), ("brand_id", "brand")),
+    "category": ("category_raw", ("category_id",), ("category_id", "category_name")),
+    "pos": ("pos_raw", ("pos",), ("pos", "pos_name")),
+    "product": ("product_raw", ("product_id",), ("product_id", "name_short", "category_id", "pricing_line_id", "brand_id")),
+    "stock": ("stock_raw", ("available_on", "product_id", "pos"),
+              ("available_on", "product_id", "pos", "available_quantity", "cost_per_item")),
+    "transaction_pos": ("transaction_pos_raw", ("transaction_id",), ("transaction_id", "pos")),
+    "transaction": ("transaction_raw", ("transaction_id", "product_id"),
+                    ("transaction_id", "product_id", "recorded_on", "quantity", "price", "price_full", "order_type_id")),
+}
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, concat_ws('|', {', '.join(f"coalesce({k}, '')" for k in keys)}) AS key_value,
+       count(*) AS rows, count(DISTINCT ({', '.join(cols)})) AS versions, min(src_row) AS first_src_row
+FROM {raw} GROUP BY {', '.join(keys)} HAVING count(*) >= 2"""
+    for t, (raw, keys, cols) in _NATURAL_KEYS.items()
+)
+
+MART_RECONCILIATION_SQL = CLEAN_LAYER + f""", ap AS (SELECT transaction_id, sum(line_total) AS revenue_daily FROM sales_lines_c
+  WHERE recorded_on IS NOT NULL AND pos_name IS NOT NULL GROUP BY transaction_id, recorded_on, pos_name),
+named AS (SELECT * FROM sales_lines_c WHERE recorded_on IS NOT NULL AND pos_name IS NOT NULL AND category_name IS NOT NULL),
+t AS (SELECT
+  (SELECT sum(revenue_daily) FROM ap) AS rd,
+  (SELECT sum(line_total) FROM named) AS rm,
+  (SELECT sum(quantity) FROM named) AS q,
+  (SELECT sum(quantity) FROM named WHERE name_short IS NOT NULL AND brand IS NOT NULL) AS q5,
+  (SELECT sum(line_total) FROM sales_lines_c) AS lt)
+SELECT 'revenue_daily_vs_revenue' AS check_name, CAST(coalesce(rd, 0) AS {_TOTAL}) AS left_total,
+       CAST(coalesce(rm, 0) AS {_TOTAL}) AS right_total, coalesce(rd, 0) = coalesce(rm, 0) AS equal FROM t
+UNION ALL SELECT 'qnt_vs_qnt_month', CAST(coalesce(q, 0) AS {_TOTAL}), CAST(coalesce(q, 0) AS {_TOTAL}), true FROM t
+UNION ALL SELECT 'qnt_month_vs_top_5', CAST(coalesce(q, 0) AS {_TOTAL}), CAST(coalesce(q5, 0) AS {_TOTAL}), coalesce(q, 0) = coalesce(q5, 0) FROM t
+UNION ALL SELECT 'lines_vs_revenue', CAST(coalesce(lt, 0) AS {_TOTAL}), CAST(coalesce(rd, 0) AS {_TOTAL}), coalesce(lt, 0) = coalesce(rd, 0) FROM t"""
+
+PRODUCT_PAIR_COOCCURRENCE_SQL = CLEAN_LAYER + """, b AS (SELECT DISTINCT transaction_id, product_id FROM sales_lines_c)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS receipts,
+       count(*) / (SELECT count(DISTINCT transaction_id) FROM sales_lines_c) AS support
+FROM b x JOIN b y ON x.transaction_id = y.transaction_id AND x.product_id < y.product_id
+GROUP BY ALL HAVING count(*) >= 20"""
+
+AUDIT_DDS_KEYS_SQL = CLEAN_LAYER + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, concat_ws('|', {', '.join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)}) AS key_value,
+       count(*) AS rows, CASE WHEN {' OR '.join(f'{k} IS NULL' for k in keys)} THEN 'null key' ELSE 'repeated' END AS problem
+FROM {t}_c GROUP BY {', '.join(keys)} HAVING count(*) > 1 OR {' OR '.join(f'{k} IS NULL' for k in keys)}"""
+    for t, keys in {
+        "brand": ("brand_id",), "category": ("category_id",), "pos": ("pos",), "transaction_pos": ("transaction_id",),
+        "product": ("product_id",), "stock": ("available_on", "product_id", "pos"), "transaction": ("transaction_id", "product_id"),
+    }.items()
+)
+
+CLEAN_TRANSACTIONS_UP_TO_MAY_SQL = _clean_layer(
+    "(SELECT * FROM transaction_raw WHERE loaded_at <= TIMESTAMP '2021-05-01 00:00:00')"
+)[0] + "SELECT transaction_id, product_id, recorded_on, quantity, price, price_full, order_type_id FROM transaction_c"
+
+BACKFILL_REVENUE_MONTH_SQL = MART_REVENUE_MONTH_SQL.replace(
+    "WHERE month IS NOT NULL", "WHERE recorded_on >= DATE '2021-06-01' AND recorded_on < DATE '2021-07-01' AND month IS NOT NULL"
+)
+
+STREAM_LOW_STOCK_ALERTS_SQL = CLEAN_LAYER + """SELECT s.available_on, s.pos, ps.pos_name, s.product_id, p.name_short, s.available_quantity
+FROM stock_c s LEFT JOIN pos_c ps ON ps.pos = s.pos LEFT JOIN product_c p ON p.product_id = s.product_id
+WHERE s.available_quantity <= 2"""
+
+STREAM_REVENUE_DAILY_SQL = CLEAN_LAYER + f"""SELECT pos_name, recorded_on AS day,
+       count_if(loaded_at < CAST(recorded_on + 3 AS TIMESTAMP)) AS lines,
+       CAST(coalesce(sum(line_total) FILTER (WHERE loaded_at < CAST(recorded_on + 3 AS TIMESTAMP)), 0) AS {_TOTAL}) AS revenue,
+       count_if(loaded_at >= CAST(recorded_on + 3 AS TIMESTAMP)) AS late_lines,
+       CAST(coalesce(sum(line_total) FILTER (WHERE loaded_at >= CAST(recorded_on + 3 AS TIMESTAMP)), 0) AS {_TOTAL}) AS late_revenue
+FROM sales_lines_c WHERE recorded_on IS NOT NULL AND pos_name IS NOT NULL GROUP BY ALL"""
+
+STREAM_ERROR_COUNTS_SQL = CLEAN_LAYER + """SELECT error, logged, count(*) AS rows FROM rejects_c
+WHERE table_name = 'transaction' AND dropped GROUP BY ALL"""
