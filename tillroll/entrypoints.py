@@ -39,10 +39,18 @@ def stored_layer(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT
         return _layers[key]
 
 
-def clean_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
+class CleanTables(dict):
+    """Clean tables by name, with the row counts recorded when they were stored."""
+
+    def __init__(self, tables: dict[str, DataFrame], rows: dict[str, int]):
+        super().__init__(tables)
+        self.rows = rows
+
+
+def clean_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> CleanTables:
     """Clean tables with declared columns only."""
     layer = stored_layer(spark, raw_dir, settings)
-    return {t: conform(layer.tables[t], schemas.CLEAN[t]) for t in schemas.CLEAN_ORDER}
+    return CleanTables({t: conform(layer.tables[t], schemas.CLEAN[t]) for t in schemas.CLEAN_ORDER}, layer.rows)
 
 
 def _declared(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
@@ -251,7 +259,7 @@ def basket_size_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sales_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
     layer = stored_layer(spark, raw_dir)
-    with_source = dict(clean_tables(spark, raw_dir))
+    with_source = clean_tables(spark, raw_dir)
     with_source["transaction"] = layer.tables["transaction"]
     return sales.sales_by_hour(
         marts.sales_lines(with_source, DEFAULT, lineage=True), read_raw(spark, raw_dir, "transaction")

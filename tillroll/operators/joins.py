@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
     """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    The count runs one small job; the hint is only given with that proof in hand.
+    ``known_rows`` is a row count recorded when the table was written; without
+    it a count runs one small job.  The hint is only given with that proof in
+    hand; larger tables are left to the planner.
     """
-    n = dim.count()
+    n = dim.count() if known_rows is None else known_rows
     return F.broadcast(dim) if n <= max_rows else dim
 
 

@@ -9,7 +9,8 @@ executor costs at most the current table's work.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ class StoredLayer:
     tables: dict[str, DataFrame]
     rejects: DataFrame
     error: DataFrame
+    rows: dict[str, int] = field(default_factory=dict)
 
     def declared(self, table: str) -> DataFrame:
         return conform(self.tables[table], CLEAN[table])
@@ -75,20 +77,38 @@ def _rejects(spark: SparkSession, run: Run) -> DataFrame:
     return out
 
 
+# Tables whose parents are all in earlier waves; the tables of one wave are
+# cleaned concurrently (one Spark job each, submitted from its own thread).
+WAVES = (("pos", "brand", "category"), ("product", "transaction_pos"), ("stock", "transaction"))
+
+
 def build_and_store(raw: dict[str, DataFrame], run: Run, settings: Settings = Settings()) -> StoredLayer:
     """Clean every raw table into ``run``; returns the stored tables, rejects and error log."""
     spark = run.spark
     stored: dict[str, DataFrame] = {}
-    for table in CLEAN_ORDER:
+
+    def build(table: str) -> DataFrame:
         result = clean_table(table, raw, stored, settings)
-        run.write(LAYER, table, result.combined(), split=SPLIT, counted="clean")
-        result.release()
-        stored[table] = _clean_part(spark, run, table)
+        try:
+            run.write(LAYER, table, result.combined(), split=SPLIT, counted="clean")
+        finally:
+            result.release()
+        return _clean_part(spark, run, table)
+
+    with ThreadPoolExecutor(max_workers=max(len(w) for w in WAVES)) as pool:
+        for wave in WAVES:
+            for table, df in zip(wave, pool.map(build, wave)):
+                stored[table] = df
     rejects = _rejects(spark, run)
     error = run.write(LAYER, "error", rejects.filter("logged").select("data", "error", "table_name"))
-    return StoredLayer(stored, rejects, error)
+    return StoredLayer({t: stored[t] for t in CLEAN_ORDER}, rejects, error, row_counts(run))
+
+
+def row_counts(run: Run) -> dict[str, int]:
+    """Clean row counts recorded when each table was written."""
+    return {r.table_name: r.rows for r in run.counts(LAYER).collect()}
 
 
 def read_stored(spark: SparkSession, run: Run) -> StoredLayer:
     tables = {t: _clean_part(spark, run, t) for t in CLEAN_ORDER}
-    return StoredLayer(tables, _rejects(spark, run), spark.read.parquet(run.table_path(LAYER, "error")))
+    return StoredLayer(tables, _rejects(spark, run), spark.read.parquet(run.table_path(LAYER, "error")), row_counts(run))

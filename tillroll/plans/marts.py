@@ -32,18 +32,25 @@ def not_null(df: DataFrame, *columns: str) -> DataFrame:
     return df.filter(cond)
 
 
+def _rows(clean: Mapping[str, DataFrame], table: str) -> int | None:
+    """Row count recorded for a stored clean table, when the mapping carries one."""
+    return getattr(clean, "rows", {}).get(table)
+
+
 def product_dimension(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
     """Products with their category and brand names (one row per product)."""
     category = bounded_broadcast(
-        clean["category"].select("category_id", "category_name"), settings.broadcast_row_limit
+        clean["category"].select("category_id", "category_name"), settings.broadcast_row_limit, _rows(clean, "category")
+    )
+    brand = bounded_broadcast(
+        clean["brand"].select("brand_id", "brand"), settings.broadcast_row_limit, _rows(clean, "brand")
     )
-    brand = bounded_broadcast(clean["brand"].select("brand_id", "brand"), settings.broadcast_row_limit)
     product = clean["product"].select("product_id", "name_short", "category_id", "brand_id")
     return enrich(enrich(product, category, "category_id"), brand, "brand_id")
 
 
 def store_dimension(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
-    return bounded_broadcast(clean["pos"].select("pos", "pos_name"), settings.broadcast_row_limit)
+    return bounded_broadcast(clean["pos"].select("pos", "pos_name"), settings.broadcast_row_limit, _rows(clean, "pos"))
 
 
 def sales_lines(clean: Mapping[str, DataFrame], settings: Settings = Settings(), *, lineage: bool = False) -> DataFrame:

@@ -47,8 +47,9 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable Parquet table (resolving it lists files, runs no job)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
     except AnalysisException:
         return False
