@@ -1,7 +1,8 @@
-"""Hand-built raw tables whose outcomes were derived by hand from the loader's rules.
+"""Hand-built raw tables whose outcomes were derived by hand from the cleaning rules.
 
 All rows are made up for the test.  ``src_row`` follows list order, and rows
-that would abort the original loader are appended after the ordinary ones.
+with awkward defects (swapped fields, zero prices, relinked receipts,
+unknown brands) are appended after the ordinary ones.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Business settings of the warehouse.
 
-The values below reproduce the loader's fixed rules; every job takes a
+The values below are the nightly load's fixed rules; every job takes a
 ``Settings`` so a deployment can change them without touching code.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-# Category names the loader drops without logging, compared as exact text
+# Category names the nightly load drops without logging, compared as exact text
 # (the misspelt first entry and the double space in the fourth are part of the rule).
 CATEGORY_BLOCKLIST = (
     "НЕ ИСПОЛЬЗУМЕ",

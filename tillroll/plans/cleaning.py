@@ -31,7 +31,7 @@ from tillroll.functions.text import (
 from tillroll.operators.rules import Cleaned, RuleChain
 from tillroll.schemas import RAW_COLUMNS
 
-# Error labels of the loader's error table, by meaning.
+# Error labels written to the error table, by meaning.
 DUPLICATE_ID = "дубликат id"  # duplicate id
 BAD_ID = "неверный формат id"  # bad id format
 DUPLICATE_PRODUCT_BRAND = "дубликат product_id, brand_id"

@@ -198,7 +198,7 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def receipt_store_conflicts(links_raw: DataFrame) -> DataFrame:
-    """Receipts linked to two or more distinct store codes, with the code the loader keeps first."""
+    """Receipts linked to two or more distinct store codes, with the code the clean layer keeps (the first link)."""
     pairs = (
         links_raw.filter(F.col("transaction_id").isNotNull() & F.col("pos").isNotNull())
         .groupBy("transaction_id", "pos")
