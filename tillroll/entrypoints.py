@@ -25,7 +25,7 @@ from tillroll.sources.warehouse import Run, scratch_dir
 
 DEFAULT = Settings()
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _layers: dict[tuple, StoredLayer] = {}
 
 
@@ -57,12 +57,26 @@ def _declared(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return clean_tables(spark, raw_dir)[table]
 
 
+_lines: dict[tuple, DataFrame] = {}
+
+
 def lines(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    return marts.sales_lines(clean_tables(spark, raw_dir, settings), settings)
+    """Enriched sale lines of ``raw_dir``, written once per application beside the clean layer.
+
+    Every sales report starts from them, so the join of the fact with the
+    receipt links and dimensions runs once instead of once per report.
+    """
+    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), settings)
+    with _lock:
+        if key not in _lines:
+            path = scratch_dir(spark, "sales-lines")
+            marts.sales_lines(clean_tables(spark, raw_dir, settings), settings).write.parquet(path)
+            _lines[key] = spark.read.parquet(path)
+        return _lines[key]
 
 
 def mart_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
-    return marts.build_marts(clean_tables(spark, raw_dir, settings), settings)
+    return marts.build_marts(clean_tables(spark, raw_dir, settings), settings, lines=lines(spark, raw_dir, settings))
 
 
 # -- clean layer ---------------------------------------------------------------------------

@@ -212,10 +212,15 @@ def mart_updated_on(spark: SparkSession, settings: Settings = Settings()) -> Dat
     return spark.createDataFrame([(settings.run_date,), (settings.as_of,)], schemas.MARTS["updated_on"])
 
 
-def build_marts(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> dict[str, DataFrame]:
-    """All twelve mart tables from the clean layer (declared columns only)."""
+def build_marts(
+    clean: Mapping[str, DataFrame], settings: Settings = Settings(), *, lines: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """All twelve mart tables from the clean layer (declared columns only).
+
+    ``lines`` may pass already stored enriched sale lines.
+    """
     spark = clean["transaction"].sparkSession
-    lines = sales_lines(clean, settings)
+    lines = sales_lines(clean, settings) if lines is None else lines
     return {
         "pos": mart_pos(clean["pos"]),
         "category": mart_category(clean["category"]),
