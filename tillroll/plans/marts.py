@@ -238,24 +238,28 @@ def build_marts(
 
 
 def mart_reconciliation(marts: Mapping[str, DataFrame], lines: DataFrame) -> DataFrame:
-    """Four cross-checks of mart totals that must agree, with both sides and whether they match."""
-
-    def total(df: DataFrame, column: str, name: str) -> DataFrame:
-        return df.agg(F.coalesce(F.sum(column), F.lit(0)).cast(schemas.TOTAL).alias(name))
+    """Four cross-checks of mart totals that must agree, with both sides and whether they match.
 
+    Both sides of every check are stacked into one frame and summed in a
+    single grouped aggregation (no join between the totals).
+    """
     checks = [
         ("revenue_daily_vs_revenue", marts["avg_purchase"], "revenue_daily", marts["revenue_month"], "revenue"),
         ("qnt_vs_qnt_month", marts["sold_item"], "qnt", marts["sold_item_month"], "qnt_month"),
         ("qnt_month_vs_top_5", marts["sold_item_month"], "qnt_month", marts["top_5"], "qnt_sum"),
         ("lines_vs_revenue", lines, "line_total", marts["avg_purchase"], "revenue_daily"),
     ]
-    frames = [
-        total(left, lc, "left_total")
-        .crossJoin(total(right, rc, "right_total"))
-        .select(F.lit(name).alias("check_name"), "left_total", "right_total")
-        for name, left, lc, right, rc in checks
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.withColumn("equal", F.col("left_total") == F.col("right_total"))
+    none = F.lit(None).cast(schemas.TOTAL)
+    parts = []
+    for name, left, lc, right, rc in checks:
+        parts.append(left.select(F.lit(name).alias("check_name"), F.col(lc).cast(schemas.TOTAL).alias("l"), none.alias("r")))
+        parts.append(right.select(F.lit(name).alias("check_name"), none.alias("l"), F.col(rc).cast(schemas.TOTAL).alias("r")))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    zero = F.lit(0).cast(schemas.TOTAL)
+    totals = stacked.groupBy("check_name").agg(
+        F.coalesce(F.sum("l"), zero).cast(schemas.TOTAL).alias("left_total"),
+        F.coalesce(F.sum("r"), zero).cast(schemas.TOTAL).alias("right_total"),
+    )
+    return totals.withColumn("equal", F.col("left_total") == F.col("right_total"))
