@@ -15,10 +15,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import Settings
-from tillroll.operators.rules import REJECT_COLUMNS, Cleaned, conform
+from tillroll.operators.rules import REJECT_COLUMNS, Cleaned, conform, empty_rejects
 from tillroll.plans import cleaning
 from tillroll.schemas import CLEAN, CLEAN_ORDER
-from tillroll.sources.warehouse import Run
+from tillroll.sources.warehouse import Run, exists
 
 LAYER = "dds"
 SPLIT = "kind"
@@ -66,11 +66,11 @@ def _rejects(spark: SparkSession, run: Run) -> DataFrame:
     parts = []
     for table in CLEAN_ORDER:
         path = run.part_path(LAYER, table, SPLIT, "reject")
-        try:
+        # A table whose cleaner removed nothing has no reject part.
+        if exists(spark, path):
             parts.append(spark.read.parquet(path).select(*REJECT_COLUMNS))
-        except Exception:
-            # A table whose cleaner removed nothing has no reject part.
-            continue
+    if not parts:
+        return empty_rejects(spark)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
