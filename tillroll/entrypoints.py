@@ -399,3 +399,7 @@ def backfill_revenue_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     month = DEFAULT.month_names[BACKFILL_MONTH - 1]
     stored = incremental.read_revenue_month(spark, path)
     return stored.filter((F.col("year") == BACKFILL_YEAR) & (F.col("month") == month))
+
+
+def reject_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.reject_trend(read_all_raw(spark, raw_dir), stored_layer(spark, raw_dir).rejects)

@@ -212,3 +212,22 @@ def receipt_store_conflicts(links_raw: DataFrame) -> DataFrame:
     return per_receipt.filter("store_count >= 2").select(
         "transaction_id", F.col("store_count").cast("bigint"), "first_pos", "stores"
     )
+
+
+def reject_trend(raw: Mapping[str, DataFrame], rejects: DataFrame) -> DataFrame:
+    """Removed fact rows per landing day, table, label and logged flag.
+
+    A sudden rise for one table and reason points at a source that started
+    sending bad rows.  Each rejected row takes its landing day from the raw row
+    with the same ``src_row`` (a join on a unique key).
+    """
+    frames = []
+    for table in sorted(schemas.LANDED):
+        landed = raw[table].select("src_row", F.to_date("loaded_at").alias("landed_on"))
+        dropped = rejects.filter((F.col("table_name") == table) & F.col("dropped"))
+        frames.append(
+            dropped.join(landed, "src_row", "inner")
+            .groupBy("landed_on", "table_name", "error", "logged")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+    return union_all(frames)
