@@ -9,6 +9,7 @@ that are reached from the start of the file.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -44,13 +45,13 @@ def write_archives(
     pages: DataFrame, folder: str, *, least_bytes: int = 0, file_bytes: int = 32_000_000, date: str = "1970-01-01T00:00:00Z",
     key: str = "page_id", url: str = "url", payload: str = "html",
 ) -> None:
-    """Write one record per row to uncompressed WARC files in a new folder.
+    """Write one record per row to compressed WARC files in a new folder.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
     smallest key is stored as a response; the others are revisits that refer to
     it and hold no payload.  A missing payload is an empty one.  Repeated rows
-    of the smallest key are responses each.  Files are of about ``file_bytes``,
-    as a reader handles a file at a time.
+    of the smallest key are responses each.  Files hold about ``file_bytes``
+    before compression, as a reader handles a file at a time.
     """
     body = F.coalesce(F.col(payload), F.lit(""))
     rows = pages.select(
@@ -79,7 +80,7 @@ def write_archives(
         rows.repartition(total // file_bytes + 1, "name", "digest")
         .join(roles, ["name", "digest"])
         .select(F.concat(header, F.lit("\r\n"), F.when(revisit, "").otherwise(F.col("body"))))
-        .write.option("lineSep", "\r\n\r\n")
+        .write.options(lineSep="\r\n\r\n", compression="gzip")
         .text(folder)
     )
 
@@ -122,12 +123,16 @@ def records(data: bytes) -> Iterator[tuple[dict[bytes, bytes], memoryview]]:
         yield fields, memoryview(data)[begin:end]
 
 
+def _unpacked(data: bytes) -> bytes:
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+
+
 def _page(name: bytes | None) -> str | None:
     return unquote_plus(name.decode()[len(_PAGE) : -1]) or None if name else None
 
 
 def read_archives(spark: SparkSession, folder: str, key: str = "page_id", key_type: str = "long") -> DataFrame:
-    """Every record of the archives in a folder: its page, payload size and digest, type and what it refers to.
+    """Every record of the archives in a folder, compressed or not: its page, payload size and digest, type and what it refers to.
 
     A response's size and digest are taken from the payload that was read, a
     revisit's from its header.  A record that is cut off at the end of a file
@@ -138,7 +143,7 @@ def read_archives(spark: SparkSession, folder: str, key: str = "page_id", key_ty
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for fields, block in records(content.as_py()):
+                for fields, block in records(_unpacked(content.as_py())):
                     kind, size = fields[b"warc-type"].decode(), len(block)
                     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
                     if kind == "revisit":
