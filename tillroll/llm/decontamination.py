@@ -65,17 +65,21 @@ class Passages:
                 by_length.setdefault(len(h), []).append((key, h))
         self.blocks = {n: _Block(same, radius) for n, same in sorted(by_length.items())}
         self.known = np.unique(np.concatenate([h for same in by_length.values() for _, h in same] or [np.zeros(0, np.uint64)]))
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.known & np.uint64(0xFFFFF)] = True
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[self.known & np.uint64(0x3FFFFF)] = True
 
     def find(self, text: str | None) -> list[tuple[object, float, int, int]]:
         """Best match (item, similarity, first word, words) of every item that the text holds."""
         h = shingle_hashes(plain_words(text), self.shingle)
-        hit = self.maybe[h & np.uint64(0xFFFFF)]
-        if not hit.any():
+        at = np.flatnonzero(self.maybe[h & np.uint64(0x3FFFFF)])
+        if len(at):
+            place = np.searchsorted(self.known, h[at])
+            at = at[self.known[np.minimum(place, len(self.known) - 1)] == h[at]]
+        if not len(at):
             return []
-        hit[hit] = np.isin(h[hit], self.known)
-        hits, best = np.concatenate([[0], np.cumsum(hit)]), {}
+        hits, best = np.zeros(len(h) + 1, np.int64), {}
+        hits[at + 1] = 1
+        hits = hits.cumsum()
         for n, block in self.blocks.items():
             size = min(n, len(h))
             # To be similar enough, a window must share so many shingles with an item of this length.
