@@ -43,10 +43,9 @@ def test_equals_a_plain_search(spark, documents, length):
 
 def test_runs_cover_every_string_once():
     data = random.Random(1).randbytes(5000)
-    found = list(runs(data, 100))
-    assert [start for _, _, start, _ in found] == list(np.cumsum([0] + [n for *_, n in found])[:-1])
-    assert sum(n for *_, n in found) == 4901
-    assert list(runs(data[:99], 100)) == [] and len(list(runs(data[:100], 100))) == 1
+    _, _, start, n = runs(data, 100).T
+    assert start.tolist() == [0, *np.cumsum(n)[:-1]] and n.sum() == 4901
+    assert len(runs(data[:99], 100)) == 0 and len(runs(data[:100], 100)) == 1
 
 
 def test_levels_grow_geometrically_and_know_all_before():

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import column_type, per_row, stored
@@ -51,18 +51,21 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def runs(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Runs of neighbouring strings with one anchor: anchor, hash of all bytes, first start, number of strings."""
+def runs(data: bytes, length: int) -> np.ndarray:
+    """Runs of neighbouring strings with one anchor, a row each: anchor, hash of all bytes, first start, number of strings."""
+    found = [np.zeros((0, 4), np.int64)]
     for at in range(0, max(len(data) - length + 1, 0), _CHUNK):
         part = data[at : at + _CHUNK + length - 1]
         h = _gram_hashes(np.frombuffer(part, np.uint8))
         # The place breaks ties: of equal grams the first is the anchor.
         least = _window_minima((h & ~_PLACE) | np.arange(len(h), dtype=np.uint64), length - _GRAM + 1)
         starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
-        counts = np.diff(starts, append=len(least))
-        anchors = h[(least[starts] & _PLACE).astype(np.int64)].view(np.int64)
-        for anchor, start, n in zip(anchors.tolist(), starts.tolist(), counts.tolist()):
-            yield anchor, xxhash.xxh3_64_intdigest(part[start : start + n + length - 1]) - (1 << 63), at + start, n
+        ends = np.append(starts[1:], len(least))
+        bounds = zip(starts.tolist(), (ends + length - 1).tolist())
+        content = np.fromiter((xxhash.xxh3_64_intdigest(part[a:b]) for a, b in bounds), np.uint64, len(starts))
+        anchors = h[(least[starts] & _PLACE).astype(np.int64)]
+        found.append(np.column_stack([anchors.view(np.int64), content.view(np.int64), at + starts, ends - starts]))
+    return np.concatenate(found)
 
 
 class SuffixArrays:
@@ -140,25 +143,36 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, value in enumerate(batch.column(1)):
-                if found := list(runs(value.as_py(), length)):
-                    ids = pa.repeat(batch.column(0)[i], len(found))
-                    columns = (pa.array(c, t) for c, t in zip(zip(*found), [pa.int64(), pa.int64(), pa.int32(), pa.int32()]))
-                    yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "anchor", "content", "start", "n"])
-
-    each = texts.mapInArrow(all_runs, f"id {kind}, anchor long, content long, start int, n int")
-    place = F.struct("id", "start")
-    firsts = stored(each.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.first("n").alias("n"), F.count("*").alias("copies")), "first-runs")
-
-    copied = firsts.filter("copies > 1").select("anchor", "content", "first")
-    again = each.join(copied, ["anchor", "content"]).filter(place != F.col("first")).select("id", "start", "n")
-
-    shared = firsts.groupBy("anchor").agg(F.count("*").alias("versions")).filter("versions > 1").select("anchor")
-    wanted = firsts.join(shared, "anchor").groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("anchor", "first.start", "n")).alias("runs"))
+            batch = batch.sort_by("id")
+            found = [runs(value.as_py(), length) for value in batch.column(1)]
+            anchor, content, start, n = np.concatenate(found).T
+            row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            # Only the first of a batch's equal runs has to be compared with other batches.
+            copy = np.ones(len(row), bool)
+            copy[np.unique(anchor * 3 + content, return_index=True)[1]] = False
+            anchor = np.where(copy, anchor + np.arange(len(row)), anchor)
+            columns = [pa.array(c) for c in (anchor, content, start, n, copy)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns], names=["id", "anchor", "content", "start", "n", "copy"])
+
+    # A common passage sends one run from each batch, however many texts hold it.
+    at_anchor = Window.partitionBy("anchor")
+    equal = Window.partitionBy("anchor", "content").orderBy("id", "start")
+    repeated = stored(
+        texts.mapInArrow(all_runs, f"id {kind}, anchor long, content long, start long, n long, copy boolean")
+        .withColumn("versions", F.when(F.min("content").over(at_anchor) != F.max("content").over(at_anchor), 2).otherwise(1))
+        .withColumn("of", F.count("*").over(at_anchor))
+        .filter("copy OR of > 1")
+        .withColumn("copy", F.col("copy") | (F.row_number().over(equal) > 1))
+        .filter("copy OR versions > 1")
+        .select("id", "anchor", "start", "n", "copy"),
+        "repeated-runs",
+    )
+    again = repeated.filter("copy").select("id", "start", "n")
+    wanted = repeated.filter("NOT copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
     segments = (
         texts.join(wanted, "id")
         .select("id", "text", F.explode("runs").alias("r"))
-        .select("id", F.pmod("r.anchor", F.lit(buckets)).alias("bucket"), "r.start", F.expr(f"substring(text, r.start + 1, r.n + {length - 1})").alias("segment"))
+        .select("id", F.pmod("r.anchor", F.lit(buckets)).alias("bucket"), "r.start", F.expr(f"substring(text, int(r.start + 1), int(r.n + {length - 1}))").alias("segment"))
     )
     partly = segments.groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long, n long")
 
