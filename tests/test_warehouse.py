@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from types import SimpleNamespace
+
 import pytest
 
+from tillroll import config
+from tillroll import entrypoints as ep
 from tillroll.config import Settings
-from tillroll.plans import jobs
+from tillroll.plans import incremental, jobs
+from tillroll.schemas import CLEAN_ORDER
+from tillroll.sources.raw import raw_path, read_raw
 from tillroll.sources.warehouse import Run, read_published, scratch_dir
 
 
@@ -45,3 +52,65 @@ def test_marts_build_on_published_layer(spark, data_dir):
     counts = {r.table_name: r.rows for r in jobs.build_marts(spark, root).collect()}
     assert counts["months"] == 12 and counts["updated_on"] == 2
     assert read_published(spark, root, "mart", "revenue_month").count() == counts["revenue_month"]
+
+
+@pytest.fixture
+def small_raw(spark, data_dir, tmp_path):
+    """A writable copy of the smallest extracts."""
+    for table in CLEAN_ORDER:
+        read_raw(spark, f"{data_dir}/odd", table).write.parquet(raw_path(str(tmp_path / "raw"), table))
+    return str(tmp_path / "raw")
+
+
+def test_empty_extracts_load_and_publish(spark, small_raw):
+    empty = ("stock", "transaction", "brand")
+    for table in empty:
+        read_raw(spark, small_raw, table).limit(0).write.parquet(f"{small_raw}-none/{table}")
+        spark.read.parquet(f"{small_raw}-none/{table}").write.mode("overwrite").parquet(raw_path(small_raw, table))
+    root = scratch_dir(spark, "empty-test")
+    counts = {(r.layer, r.table_name): r.rows for r in jobs.nightly_refresh(spark, small_raw, root).collect()}
+    assert counts["dds", "pos"] > 0
+    for table in empty:
+        assert counts["dds", table] == 0 == read_published(spark, root, "dds", table).count()
+
+
+def test_settings_run_day_and_new_files_give_new_tables(spark, small_raw, monkeypatch):
+    root = scratch_dir(spark, "settings-test")
+    jobs.build_dds(spark, small_raw, root)
+    few = {r.table_name: r.rows for r in jobs.build_marts(spark, root).collect()}
+    many = {r.table_name: r.rows for r in jobs.build_marts(spark, root, Settings(reorder_limit=50)).collect()}
+    assert many["to_order"] > few["to_order"]
+    assert read_published(spark, root, "mart", "to_order").count() == many["to_order"]
+
+    later = SimpleNamespace(date=SimpleNamespace(today=lambda: dt.date(2031, 1, 2)))
+    monkeypatch.setattr(config, "dt", later)
+    jobs.build_marts(spark, root)
+    assert dt.date(2031, 1, 2) in {r[0] for r in read_published(spark, root, "mart", "updated_on").collect()}
+
+    stores = ep.load_pos(spark, small_raw).count()
+    before = ep.clean_tables(spark, small_raw)["pos"].count()
+    spark.createDataFrame([("ТТ-999", "new", 10**9)], "pos string, pos_name string, src_row long").write.mode("append").parquet(raw_path(small_raw, "pos"))
+    assert ep.load_pos(spark, small_raw).count() == stores + 1
+    assert ep.clean_tables(spark, small_raw)["pos"].count() == before + 1
+
+
+def test_publishing_again_keeps_the_earlier_manifest(spark, small_raw):
+    root = scratch_dir(spark, "republish-test")
+    jobs.build_dds(spark, small_raw, root, run_id="same")
+    files = set(spark.read.parquet(f"{root}/published").inputFiles())
+    jobs.build_dds(spark, small_raw, root, run_id="same")
+    assert files < set(spark.read.parquet(f"{root}/published").inputFiles())
+    assert read_published(spark, root, "dds", "pos").count() > 0
+
+
+def test_a_small_table_reads_only_its_own_extract(spark, small_raw, tmp_path):
+    read_raw(spark, small_raw, "pos").write.parquet(raw_path(str(tmp_path / "alone"), "pos"))
+    assert ep.load_pos(spark, str(tmp_path / "alone")).count() == ep.load_pos(spark, small_raw).count()
+
+
+def test_a_month_without_lines_is_emptied(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "s", 1.0, "Май", 2021), ("a", "s", 2.0, "Июнь", 2021)], "category_name string, pos_name string, revenue double, month string, year int")
+    path = str(tmp_path / "mart")
+    rows.write.partitionBy("year", "month").parquet(path)
+    incremental.backfill_revenue_month(path, rows.limit(0), 2021, "Июнь")
+    assert [(r.month, r.revenue) for r in spark.read.parquet(path).collect()] == [("Май", 1.0)]

@@ -7,7 +7,8 @@ The values below are the nightly load's fixed rules; every job takes a
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import hashlib
+from dataclasses import dataclass, replace
 
 # Category names the nightly load drops without logging, compared as exact text
 # (the misspelt first entry and the double space in the fourth are part of the rule).
@@ -53,14 +54,19 @@ class Settings:
     """Parameters of the nightly load and the marts."""
 
     as_of: dt.date = dt.date(2021, 6, 30)
-    run_date: dt.date = field(default_factory=dt.date.today)
+    # The day a job is started, unless a day is given.
+    run_date: dt.date | None = None
     first_year: int = 2020
     reorder_limit: int = 2
     blocklist: tuple[str, ...] = CATEGORY_BLOCKLIST
     default_label: str = DEFAULT_LABEL
     month_names: tuple[str, ...] = MONTH_NAMES
     reorder_flag: str = REORDER_FLAG
-    # A dimension is broadcast explicitly only when a count shows it holds at
-    # most this many rows; larger ones are left to the planner (AQE decides at
-    # run time from measured sizes).
-    broadcast_row_limit: int = 1_000_000
+
+    def dated(self) -> Settings:
+        """These settings with the run day filled in."""
+        return self if self.run_date else replace(self, run_date=dt.date.today())
+
+    def digest(self) -> str:
+        """A short name for exactly these settings."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:12]

@@ -19,8 +19,8 @@ from tillroll import schemas
 from tillroll.config import Settings
 from tillroll.operators.rules import conform
 from tillroll.plans import approx, baskets, forecast, incremental, jobs, marts, quality, sales, stock
-from tillroll.plans.layer import StoredLayer, build_and_store
-from tillroll.sources.raw import read_all_raw, read_raw
+from tillroll.plans.layer import StoredLayer, build_and_store, clean_table
+from tillroll.sources.raw import input_fingerprint, read_all_raw, read_raw
 from tillroll.sources.warehouse import Run, scratch_dir
 
 DEFAULT = Settings()
@@ -29,9 +29,13 @@ _lock = threading.RLock()
 _layers: dict[tuple, StoredLayer] = {}
 
 
+def _key(spark: SparkSession, raw_dir: str, settings: Settings) -> tuple:
+    return spark.sparkContext.applicationId, raw_dir.rstrip("/"), input_fingerprint(spark, raw_dir), settings
+
+
 def stored_layer(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> StoredLayer:
-    """The clean layer of ``raw_dir``, built and stored once per application."""
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), settings)
+    """The clean layer of ``raw_dir``, built and stored once per application and state of its files."""
+    key = _key(spark, raw_dir, settings)
     with _lock:
         if key not in _layers:
             run = Run(spark, scratch_dir(spark, "clean-layer"), "current")
@@ -39,24 +43,25 @@ def stored_layer(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT
         return _layers[key]
 
 
-class CleanTables(dict):
-    """Clean tables by name, with the row counts recorded when they were stored."""
-
-    def __init__(self, tables: dict[str, DataFrame], rows: dict[str, int]):
-        super().__init__(tables)
-        self.rows = rows
-
-
-def clean_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> CleanTables:
+def clean_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """Clean tables with declared columns only."""
     layer = stored_layer(spark, raw_dir, settings)
-    return CleanTables({t: conform(layer.tables[t], schemas.CLEAN[t]) for t in schemas.CLEAN_ORDER}, layer.rows)
+    return {t: conform(layer.tables[t], schemas.CLEAN[t]) for t in schemas.CLEAN_ORDER}
 
 
 def _declared(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return clean_tables(spark, raw_dir)[table]
 
 
+def _small_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    """A clean table without parents, made from its own extract alone."""
+    cleaned = clean_table(table, {table: read_raw(spark, raw_dir, table)}, {}, DEFAULT)
+    path = scratch_dir(spark, table)
+    cleaned.declared().write.parquet(path)
+    cleaned.release()
+    return conform(spark.read.parquet(path), schemas.CLEAN[table])
+
+
 _lines: dict[tuple, DataFrame] = {}
 
 
@@ -66,7 +71,7 @@ def lines(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT) -> Da
     Every sales report starts from them, so the join of the fact with the
     receipt links and dimensions runs once instead of once per report.
     """
-    key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), settings)
+    key = _key(spark, raw_dir, settings)
     with _lock:
         if key not in _lines:
             path = scratch_dir(spark, "sales-lines")
@@ -81,15 +86,15 @@ def mart_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT)
 
 # -- clean layer ---------------------------------------------------------------------------
 def load_pos(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _declared(spark, raw_dir, "pos")
+    return _small_table(spark, raw_dir, "pos")
 
 
 def clean_brand(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _declared(spark, raw_dir, "brand")
+    return _small_table(spark, raw_dir, "brand")
 
 
 def clean_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _declared(spark, raw_dir, "category")
+    return _small_table(spark, raw_dir, "category")
 
 
 def clean_product(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -176,11 +181,11 @@ def mart_to_order(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def mart_pos(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return marts.mart_pos(_declared(spark, raw_dir, "pos"))
+    return marts.mart_pos(_small_table(spark, raw_dir, "pos"))
 
 
 def mart_category(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return marts.mart_category(_declared(spark, raw_dir, "category"))
+    return marts.mart_category(_small_table(spark, raw_dir, "category"))
 
 
 # -- audits and profiles -------------------------------------------------------------------
@@ -285,7 +290,7 @@ def late_arrival_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def missing_store_days(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return sales.missing_store_days(lines(spark, raw_dir), _declared(spark, raw_dir, "pos"))
+    return sales.missing_store_days(lines(spark, raw_dir), _small_table(spark, raw_dir, "pos"))
 
 
 def price_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -395,8 +400,8 @@ def backfill_revenue_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     path = scratch_dir(spark, "revenue-month")
     marts.mart_revenue_month(sale_lines).write.partitionBy("year", "month").parquet(path)
     rows = incremental.revenue_for_month(sale_lines, BACKFILL_YEAR, BACKFILL_MONTH)
-    incremental.backfill_revenue_month(path, rows, BACKFILL_YEAR, BACKFILL_MONTH)
     month = DEFAULT.month_names[BACKFILL_MONTH - 1]
+    incremental.backfill_revenue_month(path, rows, BACKFILL_YEAR, month)
     stored = incremental.read_revenue_month(spark, path)
     return stored.filter((F.col("year") == BACKFILL_YEAR) & (F.col("month") == month))
 

@@ -1,9 +1,8 @@
 """Join helpers for enriching facts with dimensions.
 
-Facts are always the left (streamed) side.  A dimension is hinted for
-broadcast only after a row count proves it small; otherwise the choice is left
-to the planner, where adaptive execution broadcasts it once the measured size
-of the materialised stage is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``
+Facts are always the left (streamed) side.  No join carries a hint: adaptive
+execution broadcasts a dimension once the measured size of the materialised
+stage is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``
 and splits skewed partitions of a sort-merge join (one product, such as a
 carrier bag on every tenth receipt, can dominate a join key).
 """
@@ -11,18 +10,6 @@ carrier bag on every tenth receipt, can dominate a join key).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int, known_rows: int | None = None) -> DataFrame:
-    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows.
-
-    ``known_rows`` is a row count recorded when the table was written; without
-    it a count runs one small job.  The hint is only given with that proof in
-    hand; larger tables are left to the planner.
-    """
-    n = dim.count() if known_rows is None else known_rows
-    return F.broadcast(dim) if n <= max_rows else dim
 
 
 def enrich(fact: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:

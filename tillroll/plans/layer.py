@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.config import Settings
-from tillroll.operators.rules import REJECT_COLUMNS, Cleaned, conform, empty_rejects
+from tillroll.operators.rules import REJECT_COLUMNS, Cleaned, conform
 from tillroll.plans import cleaning
-from tillroll.schemas import CLEAN, CLEAN_ORDER
-from tillroll.sources.warehouse import Run, exists
+from tillroll.schemas import CLEAN, CLEAN_ORDER, REJECTS, clean_schema
+from tillroll.sources.warehouse import Run
 
 LAYER = "dds"
 SPLIT = "kind"
@@ -57,24 +58,12 @@ def clean_table(table: str, raw: dict[str, DataFrame], parents: dict[str, DataFr
 
 
 def _clean_part(spark: SparkSession, run: Run, table: str) -> DataFrame:
-    df = spark.read.parquet(run.part_path(LAYER, table, SPLIT, "clean"))
-    keep = [f.name for f in CLEAN[table].fields] + [c for c in ("src_row", "loaded_at") if c in df.columns]
-    return df.select(*keep)
+    return run.read_part(LAYER, table, SPLIT, "clean", clean_schema(table))
 
 
 def _rejects(spark: SparkSession, run: Run) -> DataFrame:
-    parts = []
-    for table in CLEAN_ORDER:
-        path = run.part_path(LAYER, table, SPLIT, "reject")
-        # A table whose cleaner removed nothing has no reject part.
-        if exists(spark, path):
-            parts.append(spark.read.parquet(path).select(*REJECT_COLUMNS))
-    if not parts:
-        return empty_rejects(spark)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [run.read_part(LAYER, table, SPLIT, "reject", REJECTS).select(*REJECT_COLUMNS) for table in CLEAN_ORDER]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Tables whose parents are all in earlier waves; the tables of one wave are

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.config import Settings
 from tillroll.functions.text import month_name
-from tillroll.operators.joins import bounded_broadcast, enrich
+from tillroll.operators.joins import enrich
 from tillroll.operators.rules import conform
 
 
@@ -32,25 +32,16 @@ def not_null(df: DataFrame, *columns: str) -> DataFrame:
     return df.filter(cond)
 
 
-def _rows(clean: Mapping[str, DataFrame], table: str) -> int | None:
-    """Row count recorded for a stored clean table, when the mapping carries one."""
-    return getattr(clean, "rows", {}).get(table)
-
-
-def product_dimension(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
+def product_dimension(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Products with their category and brand names (one row per product)."""
-    category = bounded_broadcast(
-        clean["category"].select("category_id", "category_name"), settings.broadcast_row_limit, _rows(clean, "category")
-    )
-    brand = bounded_broadcast(
-        clean["brand"].select("brand_id", "brand"), settings.broadcast_row_limit, _rows(clean, "brand")
-    )
+    category = clean["category"].select("category_id", "category_name")
+    brand = clean["brand"].select("brand_id", "brand")
     product = clean["product"].select("product_id", "name_short", "category_id", "brand_id")
     return enrich(enrich(product, category, "category_id"), brand, "brand_id")
 
 
-def store_dimension(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
-    return bounded_broadcast(clean["pos"].select("pos", "pos_name"), settings.broadcast_row_limit, _rows(clean, "pos"))
+def store_dimension(clean: Mapping[str, DataFrame]) -> DataFrame:
+    return clean["pos"].select("pos", "pos_name")
 
 
 def sales_lines(clean: Mapping[str, DataFrame], settings: Settings = Settings(), *, lineage: bool = False) -> DataFrame:
@@ -62,8 +53,8 @@ def sales_lines(clean: Mapping[str, DataFrame], settings: Settings = Settings(),
     are carried along when the clean table has them.
     """
     fact = clean["transaction"]
-    links = enrich(clean["transaction_pos"].select("transaction_id", "pos"), store_dimension(clean, settings), "pos")
-    products = product_dimension(clean, settings).select("product_id", "name_short", "category_name", "brand")
+    links = enrich(clean["transaction_pos"].select("transaction_id", "pos"), store_dimension(clean), "pos")
+    products = product_dimension(clean).select("product_id", "name_short", "category_name", "brand")
     lines = enrich(enrich(fact, links, "transaction_id"), products, "product_id")
     extra = [c for c in schemas.LINEAGE if lineage and c in fact.columns]
     return lines.select(
@@ -87,8 +78,8 @@ def sales_lines(clean: Mapping[str, DataFrame], settings: Settings = Settings(),
 
 def stock_lines(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
     """Every clean stock snapshot with store, product, category and brand names and its value."""
-    products = product_dimension(clean, settings).select("product_id", "name_short", "category_name", "brand")
-    lines = enrich(enrich(clean["stock"], store_dimension(clean, settings), "pos"), products, "product_id")
+    products = product_dimension(clean).select("product_id", "name_short", "category_name", "brand")
+    lines = enrich(enrich(clean["stock"], store_dimension(clean), "pos"), products, "product_id")
     return lines.select(
         "available_on",
         "product_id",
@@ -169,8 +160,8 @@ def mart_to_order(clean: Mapping[str, DataFrame], settings: Settings = Settings(
     low = clean["stock"].filter(
         (F.col("available_on") == F.lit(settings.as_of)) & (F.col("available_quantity") <= settings.reorder_limit)
     )
-    products = product_dimension(clean, settings).select("product_id", "name_short", "category_name", "brand")
-    rows = enrich(enrich(low, store_dimension(clean, settings), "pos"), products, "product_id")
+    products = product_dimension(clean).select("product_id", "name_short", "category_name", "brand")
+    rows = enrich(enrich(low, store_dimension(clean), "pos"), products, "product_id")
     out = rows.select(
         "name_short",
         "category_name",
@@ -204,12 +195,12 @@ def mart_months(spark: SparkSession, settings: Settings = Settings()) -> DataFra
 
 
 def mart_years(spark: SparkSession, settings: Settings = Settings()) -> DataFrame:
-    return spark.range(settings.first_year, settings.run_date.year + 1).select(F.col("id").cast("int").alias("year"))
+    return spark.range(settings.first_year, settings.dated().run_date.year + 1).select(F.col("id").cast("int").alias("year"))
 
 
 def mart_updated_on(spark: SparkSession, settings: Settings = Settings()) -> DataFrame:
     """Refresh stamp: the run day and the snapshot day."""
-    return spark.createDataFrame([(settings.run_date,), (settings.as_of,)], schemas.MARTS["updated_on"])
+    return spark.createDataFrame([(settings.dated().run_date,), (settings.as_of,)], schemas.MARTS["updated_on"])
 
 
 def build_marts(
@@ -250,7 +241,8 @@ def mart_reconciliation(marts: Mapping[str, DataFrame], lines: DataFrame) -> Dat
         ("lines_vs_revenue", lines, "line_total", marts["avg_purchase"], "revenue_daily"),
     ]
     none = F.lit(None).cast(schemas.TOTAL)
-    parts = []
+    names = lines.sparkSession.createDataFrame([(c[0],) for c in checks], "check_name string")
+    parts = [names.select("check_name", none.alias("l"), none.alias("r"))]  # a check without rows is still reported
     for name, left, lc, right, rc in checks:
         parts.append(left.select(F.lit(name).alias("check_name"), F.col(lc).cast(schemas.TOTAL).alias("l"), none.alias("r")))
         parts.append(right.select(F.lit(name).alias("check_name"), none.alias("l"), F.col(rc).cast(schemas.TOTAL).alias("r")))

@@ -115,6 +115,13 @@ CLEAN_ORDER = ("pos", "brand", "category", "product", "stock", "transaction_pos"
 # incremental loads can compare source order and landing time.
 LINEAGE = ("src_row", "loaded_at")
 
+
+def clean_schema(table: str) -> T.StructType:
+    """A clean table as stored: its declared columns, then those that trace a row to its source."""
+    lineage = [f for f in raw_schema(table).fields if f.name in LINEAGE]
+    return T.StructType([*CLEAN[table].fields, *sorted(lineage, key=lambda f: LINEAGE.index(f.name))])
+
+
 REJECTS = struct(
     ("table_name", S),
     ("src_row", L),

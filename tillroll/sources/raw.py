@@ -7,6 +7,8 @@ inferred: every business column is read as text and typed by the cleaners.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,14 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def input_fingerprint(spark: SparkSession, raw_dir: str) -> str:
+    """Digest of the extracts' file names, sizes and modification times; the files aren't opened."""
+    files = spark.read.format("binaryFile").load([raw_path(raw_dir, t) for t in CLEAN_ORDER])
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, size, total = files.agg(F.count("*"), F.sum("length"), F.sum(each)).first()
+    return hashlib.sha256(f"{count}:{size}:{total}".encode()).hexdigest()[:16]
+
+
 def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """All seven raw extracts of one load."""
     return {t: read_raw(spark, raw_dir, t) for t in CLEAN_ORDER}

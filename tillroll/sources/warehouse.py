@@ -22,8 +22,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tillroll.schemas import CLEAN, clean_schema
+
 WAREHOUSE_CONF = "tillroll.warehouse.dir"
 
 
@@ -55,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).select(*schema.fieldNames())
+
+
 class Run:
     """One run of a job writing tables under ``<root>/runs/<run_id>``."""
 
@@ -81,7 +90,8 @@ class Run:
 
         With ``split`` the table is partitioned by that column and the marker
         counts only the ``counted`` part.  Returns the table as read back from
-        storage, which also cuts the lineage of everything built on it.
+        storage, which also cuts the lineage of everything built on it; a split
+        table's parts are read with ``read_part``.
         """
         path = self.table_path(layer, table)
         if not self.is_done(layer, table):
@@ -90,13 +100,15 @@ class Run:
                 writer = writer.partitionBy(split)
             writer.parquet(path)
             counted_path = f"{path}/{split}={counted}" if split else path
-            rows = self.spark.read.parquet(counted_path).count()
+            # Spark writes no folder for a part without rows.
+            rows = self.spark.read.parquet(counted_path).count() if not split or exists(self.spark, counted_path) else 0
             marker = self.spark.createDataFrame([(rows, dt.datetime.now())], "rows bigint, written_at timestamp")
             marker.write.mode("overwrite").parquet(self._marker_path(layer, table))
-        return self.spark.read.parquet(path)
+        return self.spark.createDataFrame([], df.schema) if split else self.spark.read.parquet(path)
 
-    def part_path(self, layer: str, table: str, split: str, part: str) -> str:
-        return f"{self.table_path(layer, table)}/{split}={part}"
+    def read_part(self, layer: str, table: str, split: str, part: str, schema: T.StructType) -> DataFrame:
+        """One part of a split table, with the columns of ``schema``; empty if no row fell into it."""
+        return _read_or_empty(self.spark, f"{self.table_path(layer, table)}/{split}={part}", schema)
 
     def markers(self) -> DataFrame:
         return (
@@ -110,13 +122,16 @@ class Run:
         return self.markers().filter(F.col("layer") == layer)
 
     def publish(self, layers: list[str]) -> None:
-        """Make the run's tables of ``layers`` the current ones, all at once."""
+        """Make the run's tables of ``layers`` the current ones, all at once.
+
+        Earlier manifests are never touched, those of this run included.
+        """
         manifest = (
             self.markers()
             .filter(F.col("layer").isin(*layers))
             .withColumn("published_at", F.lit(dt.datetime.now()))
         )
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/published/run_id={self.run_id}")
+        manifest.coalesce(1).write.mode("append").parquet(f"{self.root}/published/run_id={self.run_id}")
 
 
 def published_manifest(spark: SparkSession, root: str) -> DataFrame | None:
@@ -125,8 +140,8 @@ def published_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     if not exists(spark, path):
         return None
     m = spark.read.option("basePath", path).parquet(path).withColumn("run_id", F.col("run_id").cast("string"))
-    latest = m.groupBy("layer").agg(F.max_by("run_id", "published_at").alias("run_id"))
-    return m.join(latest, ["layer", "run_id"], "inner")
+    latest = m.groupBy("layer").agg(F.max(F.struct("published_at", "run_id")).alias("last")).select("layer", "last.*")
+    return m.join(latest, ["layer", "run_id", "published_at"], "inner")
 
 
 def read_published(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
@@ -138,7 +153,7 @@ def read_published(spark: SparkSession, root: str, layer: str, table: str) -> Da
     if not rows:
         raise FileNotFoundError(f"{layer}.{table} is not published under {root}")
     path = f"{root.rstrip('/')}/runs/{rows[0].run_id}/{layer}/{table}"
-    if exists(spark, f"{path}/kind=clean"):
+    if layer == "dds" and table in CLEAN:
         # Clean tables are stored beside their rejected rows; readers see the clean part.
-        return spark.read.parquet(f"{path}/kind=clean")
+        return _read_or_empty(spark, f"{path}/kind=clean", clean_schema(table))
     return spark.read.parquet(path)
