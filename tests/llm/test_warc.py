@@ -11,7 +11,7 @@ FAKE = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nCont
 PAGES = [
     (3, "http://a.example/", "<p>same</p>"), (1, None, "<p>same</p>"), (2, "http://b.example/\r\nX: y", f"before{FAKE}{FAKE}"),
     (4, "", None), (5, "u", ""), (6, "u", "ü" * 5000), (7, "u", "WARC/1.1\r\n"), (8, "u", "\r\n\r\n"), (None, "u", "no name"),
-]
+]
 
 
 def test_round_trip(spark, tmp_path):

@@ -98,7 +98,7 @@ class Passages:
 def leaks(
     docs: DataFrame, benchmark: DataFrame, *, shingle: int = 5, least: float = 0.8, radius: int = 15,
     items_at_once: int = 5000, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """Benchmark items that occur in texts, one row per text and item.
 
     Words are compared without case (A-Z) and ASCII punctuation.  An item

@@ -44,7 +44,7 @@ def _name(key: Column) -> Column:
 def write_archives(
     pages: DataFrame, folder: str, *, least_bytes: int = 0, file_bytes: int = 32_000_000, date: str = "1970-01-01T00:00:00Z",
     key: str = "page_id", url: str = "url", payload: str = "html",
-) -> None:
+) -> None:
     """Write one record per row to compressed WARC files in a new folder.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the
@@ -57,7 +57,7 @@ def write_archives(
     rows = pages.select(
         F.col(key).alias("id"), F.col(url).alias("url"), body.alias("body"), F.octet_length(body).alias("n_bytes"),
         base32_sha1(body.cast("binary")).alias("digest"), F.coalesce(F.col(key).cast("string"), F.lit("")).alias("name"),
-    )
+    )
     known = rows.select("id", "name", "digest", "n_bytes").distinct()
     firsts = known.filter(F.col("n_bytes") >= least_bytes).groupBy("digest").agg(F.min("id").alias("first_id"))
     roles = known.join(firsts, "digest", "left").select("name", "digest", F.when(F.col("id") != F.col("first_id"), F.col("first_id")).alias("refers_to"))
