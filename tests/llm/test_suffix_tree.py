@@ -4,11 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tillroll.llm.suffix_tree import SuffixTree, _count, scores, token_hashes
+from tillroll.llm.suffix_tree import SuffixTree, learn, scores, token_hashes
 
 
 def test_baseline_is_exact_whether_words_are_common_or_joined(documents):
@@ -39,21 +38,43 @@ def test_contexts_predict_held_out_texts(spark):
     assert base < -1.5 and per_token > -0.5  # log10(1 / 50) against log10(1 / 2)
 
 
-def test_probabilities_add_up():
+def _texts(seed: int, n: int) -> list[str]:
+    pick = random.Random(seed)
+    return [" ".join(pick.choice(["a b", "b a c", "c", "d d"]) for _ in range(30)) for _ in range(n)]
+
+
+def _tree(spark, texts: list[str], parts: int, least_share: float) -> tuple[SuffixTree, Counter]:
+    words = Counter(t for text in texts for t in token_hashes(text).tolist())
+    common = {w: n for w, n in words.items() if n >= least_share * words.total()}
+    table = pa.table({"what": pa.array(common.keys(), pa.int64()), "n": pa.array(common.values(), pa.int64())})
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts)
+    return learn(rows, table, words.total(), least_share), words
+
+
+def test_sequences_are_counted_exactly_however_texts_are_spread(spark):
+    """Every sequence above the least share is there with its full count, and no other."""
+    texts = _texts(8, 40)
+    tokens = [[*text.split(), "\n"] for text in texts]
+    total = sum(map(len, tokens))
+    for parts, share in ((1, 0.01), (7, 0.01), (7, 1e-6)):
+        tree, _ = _tree(spark, texts, parts, share)
+        for size, (numbers, _, _) in enumerate(tree.levels, 2):
+            seen = Counter(tuple(t[i : i + size]) for t in tokens for i in range(len(t) - size + 1))
+            assert len(numbers.keys) == sum(n >= max(2, share * total) for n in seen.values())
+        assert sorted(tree.n.tolist()) == sorted(n for n in seen.values() if n >= max(2, share * total))
+
+
+def test_probabilities_add_up(spark):
     """After any context, the known words and the unknown one together have probability one."""
-    pick, discount = random.Random(5), 0.75
-    texts = [" ".join(pick.choice(["a b", "b a c", "c", "d d"]) for _ in range(30)) for _ in range(20)]
-    by_depth = [b.to_pandas() for b in _count(1e-6)(iter([pa.record_batch({"text": texts})]))]
-    words, longer = by_depth[0].set_index("what").n, pd.concat(by_depth[1:])
-    longer = longer.assign(last_count=longer["last"].map(words), first_count=longer["context"].map(words).fillna(0).astype("int64"))
-    tree = SuffixTree(pa.Table.from_pandas(longer), int(words.sum()), discount=discount)
-    assert all(len(states.keys) for states, _ in tree.levels[:2])
+    discount = 0.75
+    tree, words = _tree(spark, _texts(5, 20), 3, 1e-6)
+    assert all(own.any() for _, _, own in tree.levels[:2])
     for context in ("", "a", "b a", "c a b", "d d d", "unheard"):
         own = token_hashes(context)[:-1]
         total = 0.0
         for what, n in [*words.items(), (12345, discount * (len(words) + 1))]:
             a, b = tree.predict(np.append(own, what))
-            total += a[-1] + b[-1] * (n - discount) / words.sum()
+            total += a[-1] + b[-1] * (n - discount) / words.total()
         assert math.isclose(total, 1, rel_tol=1e-9)
 
 

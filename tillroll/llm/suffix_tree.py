@@ -12,7 +12,7 @@ Beside it stands the plain baseline: each word's own frequency, plus one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ END = b"\n"
 #: Longest context, in words.
 DEPTH = 3
 _BATCH_TOKENS = 4_000_000
-_FACTOR = np.int64(-0x61C8864680B583EB)
+_END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -36,16 +36,6 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
 
 
-def grams(tokens: np.ndarray) -> np.ndarray:
-    """Row k holds, for each token, the hash of it and the k tokens before it; 0 where a text has none."""
-    out = np.zeros((DEPTH + 1, len(tokens)), np.int64)
-    out[0] = tokens
-    for k in range(1, DEPTH + 1):
-        before = out[k - 1, k - 1 : -1]
-        out[k, k:] = ((before ^ (before >> 29)) * _FACTOR + tokens[k:]) | 1
-    return out
-
-
 class Lookup:
     """Values by 64-bit key, with a table of key bits that settles most misses."""
 
@@ -65,94 +55,122 @@ class Lookup:
 
 
 class SuffixTree:
-    """States of one to three words.
-
-    ``counted`` has a row per frequent word sequence: ``depth`` (words before
-    the last), ``what`` (its hash), ``context`` and ``suffix`` (those of the
-    sequence without its last and its first word), ``n``, and the training
-    counts of its last word and, at depth 1, of its first.  A word becomes known
-    to a context if the evidence that it follows more often than the shorter
-    suffix predicts is at least ``least_gain`` times log2 of the training
-    tokens, in bits.
+    """Frequent words, and the frequent sequences of two to four words made of them.
+
+    A sequence's key is made of two numbers: that of its context (the sequence
+    without its last word) among those one word shorter, and that of its last
+    word.  The tree grows by one word at a time from exact counts.  A word
+    becomes known to a context if the evidence that it follows more often than
+    the next shorter context predicts is at least ``least_gain`` times log2 of
+    the training tokens, in bits.
     """
 
-    def __init__(self, counted: pa.Table, n_train: int, *, discount: float, least_gain: float = 1.0):
-        self.levels: list[tuple[Lookup, Lookup]] = []
-        column = {c: counted[c].to_numpy() for c in counted.column_names}
-        shorter = {}
-        for depth in range(1, DEPTH + 1):
-            what, context, suffix, n, last, first = (column[c][column["depth"] == depth] for c in ("what", "context", "suffix", "n", "last_count", "first_count"))
-            parent, times = last / max(n_train, 1), first.astype(np.float64)
-            if depth > 1:
-                at, chance = shorter["chance"].find(suffix)
-                parent[at] = chance
-                times = n.astype(np.float64)
-                at, seen = shorter["n"].find(context)
-                times[at] = seen
-            chance = n / times
-            known = n * np.log2(chance / parent) >= least_gain * np.log2(max(n_train, 2))
-            shorter = {"chance": Lookup(what, chance), "n": Lookup(what, n)}
-            own = (n[known] - discount) / times[known]
-            states, state = np.unique(context[known], return_inverse=True)
-            self.levels.append((Lookup(states, 1 - np.bincount(state, own, len(states))), Lookup(what[known], own)))
+    def __init__(self, kinds: np.ndarray, n: np.ndarray, n_train: int, *, discount: float = 0.75, least_gain: float = 1.0):
+        self.words = Lookup(kinds, np.arange(len(kinds)))
+        self.discount, self.least_bits = discount, least_gain * np.log2(max(n_train, 2))
+        #: Per length: numbers by key, what each context leaves to shorter ones, and each sequence's own probability.
+        self.levels: list[tuple[Lookup, np.ndarray, np.ndarray]] = []
+        self.n, self.chance, self.suffix = n, n / max(n_train, 1), np.zeros(len(n), np.int64)
+
+    def grow(self, keys: np.ndarray, n: np.ndarray) -> None:
+        """Add the frequent sequences that are one word longer than the longest so far."""
+        context, last = np.divmod(keys, max(len(self.words.keys), 1))
+        suffix = last
+        if self.levels:
+            shorter = self.suffix[context] * len(self.words.keys) + last
+            suffix = self.levels[-1][0].find(shorter)[1]
+        times = self.n[context]
+        chance = n / times
+        known = n * np.log2(chance / self.chance[suffix]) >= self.least_bits
+        own = np.where(known, (n - self.discount) / times, 0.0)
+        rest = 1 - np.bincount(context, own, len(self.n))
+        self.levels.append((Lookup(keys, np.arange(len(keys))), rest, own))
+        self.n, self.chance, self.suffix = n, chance, suffix
+
+    def _words(self, tokens: np.ndarray) -> np.ndarray:
+        last = np.full(len(tokens), -1)
+        at, number = self.words.find(tokens)
+        last[at] = number
+        return last
+
+    def _longer(self, tokens: np.ndarray, last: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's context, the tokens whose context and suffix are both frequent, and the keys they form."""
+        context = np.full(len(tokens), -1)
+        context[1:] = np.where(tokens[:-1] == _END_HASH, -1, sequence[:-1])
+        at = np.flatnonzero((context >= 0) & (sequence >= 0))
+        return context, at, context[at] * len(self.words.keys) + last[at]
+
+    def _walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the numbers of the sequences that end at each token and of their contexts; -1 if rare."""
+        last = sequence = self._words(tokens)
+        yield last, sequence
+        for numbers, _, _ in self.levels:
+            context, at, keys = self._longer(tokens, last, sequence)
+            found, number = numbers.find(keys)
+            sequence = np.full(len(tokens), -1)
+            sequence[at[found]] = number
+            yield context, sequence
+
+    def candidates(self, tokens: np.ndarray) -> np.ndarray:
+        """Keys of all sequences one word longer than the longest so far that can be frequent."""
+        *_, (_, sequence) = self._walk(tokens)
+        return self._longer(tokens, self._words(tokens), sequence)[2]
 
     def predict(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token, a and b such that its probability is a + b times that of its own frequency."""
-        a, b, g = np.zeros(len(tokens)), np.ones(len(tokens)), grams(tokens)
-        for depth, (states, known) in enumerate(self.levels, 1):
-            at, rest = states.find(g[depth - 1, :-1])
-            a[at + 1] *= rest
-            b[at + 1] *= rest
-            at, own = known.find(g[depth])
-            a[at] += own
+        a, b, steps = np.zeros(len(tokens)), np.ones(len(tokens)), self._walk(tokens)
+        next(steps)
+        for (context, sequence), (_, rest, own) in zip(steps, self.levels):
+            at = np.flatnonzero(context >= 0)
+            left = rest[context[at]]
+            a[at] *= left
+            b[at] *= left
+            at = np.flatnonzero(sequence >= 0)
+            a[at] += own[sequence[at]]
         return a, b
 
 
-_COUNTED = "depth int, what long, context long, suffix long, last long, n long"
-
-
-def _count(least_share: float):
-    """Counts a task's words (depth 0) and frequent word sequences.
-
-    A sequence that makes up ``least_share`` of all tokens does so in some
-    batch, so rarer ones are left out of a batch's counts.
-    """
+def _count(keys_of: Callable[[np.ndarray], np.ndarray]):
+    """Counts the keys that a task's tokens give, many texts at a time."""
 
-    def frequent(seen: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        g = np.concatenate(seen, axis=1)
-        for depth in range(DEPTH + 1):
-            what, n = np.unique(g[depth][g[depth] != 0] if depth else g[0], return_counts=True)
-            if depth:
-                often = n >= max(2, least_share * g.shape[1])
-                what, n = what[often], n[often]
-                places, of = Lookup(what, np.arange(len(what))).find(g[depth])
-                at = np.zeros(len(what), np.int64)
-                at[of] = places
-            parts = [g[depth - 1][at - 1], g[depth - 1][at], g[0][at]] if depth else [pa.nulls(len(what), pa.int64())] * 3
-            columns = [np.full(len(what), depth, np.int32), what, *parts, n.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["depth", "what", "context", "suffix", "last", "n"])
+    def counted(seen: list[np.ndarray]) -> pa.RecordBatch:
+        what, n = np.unique(keys_of(np.concatenate(seen)), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(what), pa.array(n.astype(np.int64))], names=["what", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, size = [], 0
         for batch in batches:
             for text in batch.column(0):
-                seen.append(grams(token_hashes(text.as_py())))
-                size += seen[-1].shape[1]
+                seen.append(token_hashes(text.as_py()))
+                size += len(seen[-1])
                 if size >= _BATCH_TOKENS:
-                    yield from frequent(seen)
+                    yield counted(seen)
                     seen, size = [], 0
         if seen:
-            yield from frequent(seen)
+            yield counted(seen)
 
     return run
 
 
-def _learn(counts: DataFrame, vocabulary: DataFrame, n_train: int, least_share: float, **options: float) -> SuffixTree:
-    """Build the tree on the driver from at most 1 / ``least_share`` sequences of each length."""
-    sequences = counts.filter((F.col("depth") > 0) & (F.col("n") >= least_share * n_train))
-    last = vocabulary.select(F.col("what").alias("last"), F.col("n").alias("last_count"))
-    first = vocabulary.select(F.col("what").alias("context"), F.col("n").alias("first_count"))
-    return SuffixTree(sequences.join(last, "last").join(first, "context", "left").fillna(0, ["first_count"]).toArrow(), n_train, **options)
+def _counts(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    return texts.mapInArrow(_count(keys_of), "what long, n long").groupBy("what").agg(F.sum("n").alias("n"))
+
+
+def learn(texts: DataFrame, common: pa.Table, n_train: int, least_share: float, **options: float) -> SuffixTree:
+    """Grow a tree by one word at a time, reading the texts once for each.
+
+    A sequence is at most as frequent as its context and its suffix, so only
+    those made of frequent ones are counted, and those exactly.  The driver
+    receives at most 1 / ``least_share`` sequences of each length.
+    """
+    tree = SuffixTree(common["what"].to_numpy(), common["n"].to_numpy(), n_train, **options)
+    for _ in range(DEPTH):
+        sent = texts.sparkSession.sparkContext.broadcast(tree)
+        counts = _counts(texts, lambda tokens: sent.value.candidates(tokens))
+        frequent = counts.filter(F.col("n") >= max(2, least_share * n_train)).toArrow()
+        tree.grow(frequent["what"].to_numpy(), frequent["n"].to_numpy())
+        sent.unpersist()
+    return tree
 
 
 def scores(
@@ -174,15 +192,13 @@ def scores(
     """
     spark = docs.sparkSession
     held_out = F.coalesce(held_out, F.lit(False))
-    counted = docs.filter(~held_out).select(text).mapInArrow(_count(least_share), _COUNTED)
-    others = [F.first(c).alias(c) for c in ("context", "suffix", "last")]
-    counts = stored(counted.groupBy("depth", "what").agg(*others, F.sum("n").alias("n")), "corpus-counts")
-    vocabulary = counts.filter("depth = 0").select("what", "n")
+    training = docs.filter(~held_out).select(text)
+    vocabulary = stored(_counts(training, lambda tokens: tokens), "vocabulary")
     n_train, n_kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unknown = max(discount * n_kinds, 1.0)
     common = vocabulary.filter(F.col("n") >= least_share * n_train).toArrow()
     sent = spark.sparkContext.broadcast(
-        (_learn(counts, vocabulary, n_train, least_share, discount=discount, **tree), Lookup(common["what"].to_numpy(), common["n"].to_numpy()))
+        (learn(training, common, n_train, least_share, discount=discount, **tree), Lookup(common["what"].to_numpy(), common["n"].to_numpy()))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
