@@ -26,7 +26,7 @@ from tillroll.llm.common import column_type, stored, words
 END = b"\n"
 #: Longest context, in words.
 DEPTH = 3
-_BATCH_TOKENS = 4_000_000
+_BATCH_TOKENS, _SCORED_TOKENS = 4_000_000, 200_000
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64)
 
 
@@ -201,24 +201,34 @@ def scores(
         (learn(training, common, n_train, least_share, discount=discount, **tree), Lookup(common["what"].to_numpy(), common["n"].to_numpy()))
     )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def together(texts: pa.RecordBatch, seen: list[np.ndarray]) -> pa.RecordBatch:
         model, frequency = sent.value
+        tokens, starts = np.concatenate(seen), np.cumsum([0, *map(len, seen[:-1])])
+        a, b = model.predict(tokens)
+        more = n_train * a / b
+        at, c = frequency.find(tokens)
+        rare, base, own = np.ones(len(tokens), np.int64), np.zeros(len(tokens)), np.log10(b)
+        rare[at] = 0
+        base[at] = np.log10(c + 1.0)
+        own[at] += np.log10(c - discount + more[at])
+        unknown_at, n_rare = np.flatnonzero(rare), np.add.reduceat(rare, starts)
+        lists = pa.array(np.cumsum([0, *n_rare]), pa.int32())
+        lengths = np.diff([*starts, len(tokens)])
+        sums = lengths, lengths - n_rare, np.add.reduceat(base, starts), np.add.reduceat(own, starts)
+        rest = (pa.ListArray.from_arrays(lists, pa.array(v[unknown_at], t)) for v, t in ((tokens, pa.int64()), (more, pa.float32())))
+        return pa.RecordBatch.from_arrays([texts.column(0), texts.column(2), *map(pa.array, sums), *rest], names=names)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text in batch.column(1):
-                tokens = token_hashes(text.as_py())
-                a, b = model.predict(tokens)
-                more = n_train * a / b
-                at, c = frequency.find(tokens)
-                rare = np.ones(len(tokens), bool)
-                rare[at] = False
-                sums = np.log10(c + 1.0).sum(), np.log10(b).sum() + np.log10(c - discount + more[at]).sum()
-                out.append((len(tokens), len(at), *map(float, sums), tokens[rare], more[rare]))
-            if out:
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(c, t) for c, t in zip(zip(*out), types))], names=names)
+            seen, size, first = [], 0, 0
+            for row, text in enumerate(batch.column(1), 1):
+                seen.append(token_hashes(text.as_py()))
+                size += len(seen[-1])
+                if size >= _SCORED_TOKENS or row == batch.num_rows:
+                    yield together(batch.slice(first, len(seen)), seen)
+                    seen, size, first = [], 0, row
 
     names = ["id", "held_out", "n_tokens", "n_known", "log_base", "log_score", "rare", "more"]
-    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float32())]
     scored = docs.select(key, text, held_out.alias("held_out")).mapInArrow(
         score,
         f"id {column_type(docs, key)}, held_out boolean, n_tokens long, n_known long, log_base double, log_score double, rare array<long>, more array<float>",
