@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ("brand_raw", "category_raw", "pos_raw", "product_raw", "stock_raw", "transaction_pos_raw", "transaction_raw")
+RAW_TABLES = ("brand_raw", "category_raw", "goods_received_raw", "pos_raw", "product_raw", "stock_raw", "transaction_pos_raw", "transaction_raw")
 
 
 def duck_connection(raw_dir: str) -> duckdb.DuckDBPyConnection:

@@ -66,6 +66,13 @@ CASES = {
     "slow_movers": R.SLOW_MOVERS_SQL,
     "product_price_changes": R.PRODUCT_PRICE_CHANGES_SQL,
     "product_pair_cooccurrence": R.PRODUCT_PAIR_COOCCURRENCE_SQL,
+    "clean_goods_received": R.CLEAN_GOODS_RECEIVED_SQL,
+    "stock_reconciliation": R.STOCK_RECONCILIATION_SQL,
+    "gross_margin_month": R.GROSS_MARGIN_MONTH_SQL,
+    "net_revenue_month": R.NET_REVENUE_MONTH_SQL,
+    "product_abc_classes": R.PRODUCT_ABC_CLASSES_SQL,
+    "refresh_changes": R.REFRESH_CHANGES_SQL,
+    "stock_iso_dates": R.STOCK_ISO_DATES_SQL,
 }
 
 # Tables with the odd-rows copy (nulls, repeated rows and keys) and the smallest sample.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.config import Settings
 from tillroll.operators.rules import conform
-from tillroll.plans import approx, baskets, forecast, incremental, jobs, marts, quality, sales, stock
+from tillroll.plans import approx, baskets, changes, cleaning, forecast, incremental, jobs, marts, quality, sales, stock, supply
 from tillroll.plans.layer import StoredLayer, build_and_store, clean_table
 from tillroll.sources.raw import input_fingerprint, read_all_raw, read_raw
 from tillroll.sources.warehouse import Run, scratch_dir
@@ -343,6 +343,64 @@ def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     return forecast.demand_forecast(lines(spark, raw_dir), _latest(spark, raw_dir), origin)
 
 
+# -- supply, margins and changes -------------------------------------------------------------
+def clean_goods_received(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the clean delivery lines beside the removed ones and returns the clean ones."""
+    tables = clean_tables(spark, raw_dir)
+    cleaned = cleaning.clean_goods_received(read_raw(spark, raw_dir, "goods_received"), tables["product"], tables["pos"])
+    run = Run(spark, scratch_dir(spark, "goods-received"), "current")
+    run.write("dds", "goods_received", cleaned.combined(), split="kind", counted="clean")
+    cleaned.release()
+    rows = run.read_part("dds", "goods_received", "kind", "clean", schemas.clean_schema("goods_received"))
+    return conform(rows, schemas.CLEAN["goods_received"])
+
+
+def stock_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return supply.stock_reconciliation(
+        _declared(spark, raw_dir, "stock"), clean_goods_received(spark, raw_dir), lines(spark, raw_dir)
+    )
+
+
+def gross_margin_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return supply.gross_margin_month(lines(spark, raw_dir), _declared(spark, raw_dir, "stock"))
+
+
+def net_revenue_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables = clean_tables(spark, raw_dir)
+    raw = read_raw(spark, raw_dir, "transaction")
+    returns = cleaning.clean_transaction(raw, tables["product"], tables["transaction_pos"], returns=True, reuse=False)
+    return supply.net_revenue_month(lines(spark, raw_dir), marts.sales_lines(tables | {"transaction": returns.declared()}))
+
+
+def product_abc_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    path = scratch_dir(spark, "ranged-revenue")
+    supply.ranged_revenue(lines(spark, raw_dir)).write.parquet(path)
+    return supply.product_abc_classes(spark.read.parquet(path))
+
+
+# The two refreshes that refresh_changes compares, by landing time.
+REFRESHES = dt.datetime(2021, 6, 1, 12), dt.datetime(2021, 7, 1, 12)
+
+
+def refresh_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables = clean_tables(spark, raw_dir)
+
+    def version(table: str, until: dt.datetime) -> DataFrame:
+        landed = read_raw(spark, raw_dir, table).filter(F.col("loaded_at") <= F.lit(until))
+        if table == "stock":
+            return cleaning.clean_stock(landed, tables["product"], tables["pos"], reuse=False).declared()
+        return cleaning.clean_transaction(landed, tables["product"], tables["transaction_pos"], reuse=False).declared()
+
+    return changes.refresh_changes({t: (version(t, REFRESHES[0]), version(t, REFRESHES[1])) for t in ("transaction", "stock")})
+
+
+def stock_iso_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables = clean_tables(spark, raw_dir)
+    raw = read_raw(spark, raw_dir, "stock")
+    wider = cleaning.clean_stock(raw, tables["product"], tables["pos"], accept_iso_dates=True, reuse=False)
+    return changes.stock_changes(tables["stock"], wider.declared())
+
+
 # -- approximate ---------------------------------------------------------------------------
 def approx_distinct_receipts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_distinct_receipts(lines(spark, raw_dir))

@@ -142,24 +142,22 @@ def clean_product(
     return chain.result()
 
 
-def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame) -> Cleaned:
+def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame, *, accept_iso_dates: bool = False, reuse: bool = True) -> Cleaned:
     """Daily stock snapshots keyed by (day, product, store).
 
     Days are spreadsheet day numbers; quantities are rounded half to even after
     the non-negative check; costs must be positive and keep four decimals.
-    ``product`` and ``pos`` are the clean tables.
+    ``product`` and ``pos`` are the clean tables.  With ``accept_iso_dates``,
+    days written as a date also count.  Pass ``reuse=False`` when only the clean
+    rows are wanted, so that nothing is cached for the rejects.
     """
-    chain = RuleChain("stock", raw, RAW_COLUMNS["stock"])
+    chain = RuleChain("stock", raw, RAW_COLUMNS["stock"], reuse=reuse)
     chain.keep_first("exact_repeat", list(RAW_COLUMNS["stock"]))
-    day_value = number_value("available_on")
     day = serial_day("available_on")
-    chain.drop(
-        "bad_day",
-        ~(day_value >= 0) | day_value.isNull() | day.isNull(),
-        error=bad_format("available_on"),
-        logged=day_value < 0,
-    )
-    chain.with_columns(available_on=serial_day("available_on"))
+    if accept_iso_dates:
+        day = F.coalesce(day, sale_date("available_on"))
+    chain.drop("bad_day", day.isNull(), error=bad_format("available_on"), logged=number_value("available_on") < 0)
+    chain.with_columns(available_on=day)
     chain.keep_first("repeated_day_product_store", ["available_on", "product_id", "pos"])
     pid = int32_value("product_id")
     chain.drop("bad_product_id", pid.isNull() | (pid < 0))
@@ -196,13 +194,44 @@ def clean_transaction_pos(raw: DataFrame, pos: DataFrame) -> Cleaned:
     return chain.result()
 
 
-def clean_transaction(raw: DataFrame, product: DataFrame, links: DataFrame) -> Cleaned:
+def clean_goods_received(raw: DataFrame, product: DataFrame, pos: DataFrame) -> Cleaned:
+    """Delivery lines: goods received per delivery and product, the first good line of each.
+
+    All checks come before the repeats, so a bad line never displaces a good
+    one.  Nothing is logged; every removed line is among the rejects with the
+    rule it failed.  ``product`` and ``pos`` are the clean tables.
+    """
+    chain = RuleChain("goods_received", raw, RAW_COLUMNS["goods_received"])
+    delivery = F.col("delivery_id")
+    chain.drop("empty_delivery", delivery.isNull() | delivery.isin("", "NULL"))
+    chain.drop("bad_day", serial_day("received_on").isNull())
+    pid = int32_value("product_id")
+    chain.drop("bad_product_id", pid.isNull() | (pid < 0))
+    units = number_value("received_quantity")
+    chain.drop("bad_quantity", ~(units > 0) | units.isNull() | rounded_int(units).isNull())
+    cost = number_value("cost_per_item")
+    chain.drop("bad_cost", ~(cost > 0) | cost.isNull() | money_value("cost_per_item").isNull())
+    chain.with_columns(
+        received_on=serial_day("received_on"),
+        product_id=pid,
+        received_quantity=rounded_int(units),
+        cost_per_item=money_value("cost_per_item"),
+    )
+    chain.require("unknown_product", product.select("product_id"), ["product_id"])
+    chain.require("unknown_store", pos.select("pos"), ["pos"])
+    chain.keep_first("repeated_line", ["delivery_id", "product_id"])
+    return chain.result()
+
+
+def clean_transaction(raw: DataFrame, product: DataFrame, links: DataFrame, *, returns: bool = False, reuse: bool = True) -> Cleaned:
     """Receipt lines: the typed sales fact, one row per (receipt, product).
 
     ``product`` is the clean product table (its id and name are used) and
-    ``links`` the clean receipt-to-store table.
+    ``links`` the clean receipt-to-store table.  With ``returns``, lines of
+    negative quantity are kept instead of the sales.  Pass ``reuse=False`` when
+    only the clean rows are wanted, so that nothing is cached for the rejects.
     """
-    chain = RuleChain("transaction", raw, RAW_COLUMNS["transaction"])
+    chain = RuleChain("transaction", raw, RAW_COLUMNS["transaction"], reuse=reuse)
     chain.keep_first("exact_repeat", list(RAW_COLUMNS["transaction"]))
     tid = F.col("transaction_id")
     chain.drop("empty_receipt", tid.isNull() | tid.isin("", "NULL"), error=EMPTY_RECEIPT, logged=tid.isin("", "NULL"))
@@ -211,7 +240,12 @@ def clean_transaction(raw: DataFrame, product: DataFrame, links: DataFrame) -> C
     no_date = recorded.isNull() | (recorded == "")
     chain.drop("bad_recorded_on", ~no_date & sale_date("recorded_on").isNull())
     chain.with_columns(recorded_on=sale_date("recorded_on"))
-    _non_negative_int(chain, "bad_quantity", "quantity", bad_format("quantity"))
+    if returns:
+        units = int32_value("quantity")
+        chain.drop("not_returned", units.isNull() | (units >= 0))
+        chain.with_columns(quantity=units)
+    else:
+        _non_negative_int(chain, "bad_quantity", "quantity", bad_format("quantity"))
     for money in ("price", "price_full"):
         value = number_value(money)
         chain.drop(

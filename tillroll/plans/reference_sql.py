@@ -2,8 +2,8 @@
 
 Tests run these statements in DuckDB over the raw tables, registered as views
 named ``brand_raw``, ``category_raw``, ``pos_raw``, ``product_raw``,
-``stock_raw``, ``transaction_pos_raw`` and ``transaction_raw``, and compare
-the results with the Spark reports.  The clean layer is written here a second
+``stock_raw``, ``transaction_pos_raw``, ``transaction_raw`` and
+``goods_received_raw``, and compare the results with the Spark reports.  The clean layer is written here a second
 time, independently of the Spark cleaners: each step is its own CTE over the
 previous step's survivors, keep-first steps use ``row_number()`` windows, and
 every removed row is collected with its step.
@@ -137,7 +137,19 @@ class _Chain:
         self.ctes.append(f"{name} AS (SELECT * FROM {self.cur})")
 
 
-def _clean_layer(transactions: str = "transaction_raw") -> tuple[str, str]:
+def _stock_days(stock: _Chain) -> None:
+    stock.drop(
+        "bad_day",
+        f"NOT ({_num('available_on')} >= 0) OR {_num('available_on')} IS NULL OR {_serial_day('available_on')} IS NULL",
+        "неверный формат available_on",
+        f"{_num('available_on')} < 0",
+    )
+    stock.replace(available_on=_serial_day("available_on"))
+
+
+def _clean_layer(
+    transactions: str = "transaction_raw", stocks: str = "stock_raw", *, returns: bool = False, iso_dates: bool = False
+) -> tuple[str, str]:
     ctes: list[str] = []
     rejects: list[str] = []
 
@@ -190,15 +202,14 @@ def _clean_layer(transactions: str = "transaction_raw") -> tuple[str, str]:
     product.done("product_c")
 
     cols = ["available_on", "product_id", "pos", "available_quantity", "cost_per_item"]
-    stock = _Chain("stock", "stock_raw", cols)
+    stock = _Chain("stock", stocks, cols)
     stock.keep_first("exact_repeat", cols)
-    stock.drop(
-        "bad_day",
-        f"NOT ({_num('available_on')} >= 0) OR {_num('available_on')} IS NULL OR {_serial_day('available_on')} IS NULL",
-        "неверный формат available_on",
-        f"{_num('available_on')} < 0",
-    )
-    stock.replace(available_on=_serial_day("available_on"))
+    if iso_dates:
+        day = f"coalesce({_serial_day('available_on')}, {_sale_date('available_on')})"
+        stock.drop("bad_day", f"{day} IS NULL")
+        stock.replace(available_on=day)
+    else:
+        _stock_days(stock)
     stock.keep_first("repeated_day_product_store", ["available_on", "product_id", "pos"])
     stock.drop("bad_product_id", f"{_int32('product_id')} IS NULL OR {_int32('product_id')} < 0")
     stock.replace(product_id=_int32("product_id"))
@@ -229,7 +240,11 @@ def _clean_layer(transactions: str = "transaction_raw") -> tuple[str, str]:
     tx.non_negative_int("bad_product_id", "product_id", "неверный формат product_id")
     tx.drop("bad_recorded_on", f"NOT (recorded_on IS NULL OR recorded_on = '') AND {_sale_date('recorded_on')} IS NULL")
     tx.replace(recorded_on=_sale_date("recorded_on"))
-    tx.non_negative_int("bad_quantity", "quantity", "неверный формат quantity")
+    if returns:
+        tx.drop("not_returned", f"NOT coalesce({_int32('quantity')} < 0, false)")
+        tx.replace(quantity=_int32("quantity"))
+    else:
+        tx.non_negative_int("bad_quantity", "quantity", "неверный формат quantity")
     for money in ("price", "price_full"):
         v = _num(money)
         tx.drop(f"bad_{money}", f"NOT ({v} > 0) OR {v} IS NULL OR {_money(money)} IS NULL", f"неверный формат {money}", f"{v} <= 0")
@@ -684,3 +699,96 @@ FROM sales_lines_c WHERE recorded_on IS NOT NULL AND pos_name IS NOT NULL GROUP
 
 STREAM_ERROR_COUNTS_SQL = CLEAN_LAYER + """SELECT error, logged, count(*) AS rows FROM rejects_c
 WHERE table_name = 'transaction' AND dropped GROUP BY ALL"""
+
+_UNITS, _COST = _num("received_quantity"), _num("cost_per_item")
+_GOODS = f"""SELECT delivery_id, {_serial_day('received_on')} AS received_on, {_int32('product_id')} AS product_id, pos,
+       CAST(round_even({_UNITS}, 0) AS INTEGER) AS received_quantity, {_money('cost_per_item')} AS cost_per_item
+FROM goods_received_raw
+WHERE delivery_id NOT IN ('', 'NULL') AND {_serial_day('received_on')} IS NOT NULL
+  AND {_int32('product_id')} IN (SELECT product_id FROM product_c) AND pos IN (SELECT pos FROM pos_c)
+  AND {_UNITS} > 0 AND round_even({_UNITS}, 0) <= 2147483647 AND {_COST} > 0 AND {_money('cost_per_item')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY delivery_id, {_int32('product_id')} ORDER BY src_row) = 1"""
+CLEAN_GOODS_RECEIVED_SQL = CLEAN_LAYER + _GOODS
+STOCK_RECONCILIATION_SQL = (
+    CLEAN_LAYER
+    + f""", goods AS ({_GOODS}),
+counts AS (
+  SELECT pos, product_id, lag(available_on) OVER w AS previous_day, available_on AS day,
+         lag(available_quantity) OVER w AS opening_quantity, available_quantity AS counted_quantity
+  FROM stock_c WINDOW w AS (PARTITION BY pos, product_id ORDER BY available_on)),
+came AS (
+  SELECT c.pos, c.product_id, c.day, sum(g.received_quantity) AS n FROM counts c JOIN goods g
+  ON g.pos = c.pos AND g.product_id = c.product_id AND g.received_on > c.previous_day AND g.received_on <= c.day GROUP BY ALL),
+went AS (
+  SELECT c.pos, c.product_id, c.day, sum(s.quantity) AS n FROM counts c JOIN sales_lines_c s
+  ON s.pos = c.pos AND s.product_id = c.product_id AND s.recorded_on > c.previous_day AND s.recorded_on <= c.day GROUP BY ALL)
+SELECT pos, product_id, previous_day, day, opening_quantity, coalesce(came.n, 0) AS received, coalesce(went.n, 0) AS sold,
+       opening_quantity + coalesce(came.n, 0) - coalesce(went.n, 0) AS expected_quantity, counted_quantity,
+       counted_quantity - (opening_quantity + coalesce(came.n, 0) - coalesce(went.n, 0)) AS difference
+FROM counts LEFT JOIN came USING (pos, product_id, day) LEFT JOIN went USING (pos, product_id, day)
+WHERE previous_day IS NOT NULL"""
+)
+GROSS_MARGIN_MONTH_SQL = (
+    CLEAN_LAYER
+    + """, costs AS (
+  SELECT product_id, available_on AS day, CAST(sum(cost_per_item) AS DOUBLE) / count(*) AS cost FROM stock_c GROUP BY ALL),
+costed AS (
+  SELECT s.*, c.cost AS unit_cost FROM dated_c s
+  ASOF LEFT JOIN costs c ON c.product_id = s.product_id AND c.day <= s.recorded_on
+  WHERE s.pos_name IS NOT NULL AND s.category_name IS NOT NULL),
+sums AS (
+  SELECT pos_name, category_name, year, month_no,
+         coalesce(sum(line_total) FILTER (unit_cost IS NOT NULL), 0) AS revenue, coalesce(sum(quantity * unit_cost), 0) AS cost,
+         coalesce(sum(line_total) FILTER (unit_cost IS NULL), 0) AS uncosted_revenue
+  FROM costed GROUP BY ALL)
+SELECT pos_name, category_name, year, month_no, revenue, cost, revenue - cost AS margin,
+       CASE WHEN revenue <> 0 THEN (revenue - cost) / revenue END AS margin_share, uncosted_revenue FROM sums"""
+)
+NET_REVENUE_MONTH_SQL = f"""WITH sold AS ({CLEAN_LAYER} SELECT * FROM sales_lines_c),
+back AS ({_clean_layer(returns=True)[0]} SELECT * FROM sales_lines_c),
+both_c AS (
+  SELECT pos_name, recorded_on, line_total AS sold, 0 AS n, 0 AS returned FROM sold
+  UNION ALL SELECT pos_name, recorded_on, 0, 1, -line_total FROM back)
+SELECT pos_name, year(recorded_on), month(recorded_on), sum(sold), sum(n), sum(returned), sum(sold) - sum(returned)
+FROM both_c WHERE pos_name IS NOT NULL AND recorded_on IS NOT NULL GROUP BY ALL"""
+PRODUCT_ABC_CLASSES_SQL = (
+    CLEAN_LAYER
+    + """, revenue_c AS (SELECT product_id, any_value(name_short) AS name_short, sum(line_total) AS revenue FROM sales_lines_c GROUP BY product_id),
+ranked AS (
+  SELECT *, row_number() OVER w AS rank, sum(revenue) OVER w AS cumulative_revenue, sum(revenue) OVER () AS total
+  FROM revenue_c WINDOW w AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, name_short, revenue, rank, cumulative_revenue,
+       CASE WHEN (cumulative_revenue - revenue) * 100 < total * 80 THEN 'A'
+            WHEN (cumulative_revenue - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM ranked"""
+)
+
+
+def _until(moment: str) -> str:
+    return _clean_layer(*(f"(SELECT * FROM {t}_raw WHERE loaded_at <= TIMESTAMP '{moment}')" for t in ("transaction", "stock")))[0]
+
+
+_OLD, _NEW = _until("2021-06-01 12:00:00"), _until("2021-07-01 12:00:00")
+
+
+def _changes(table: str, day: str, units: str, keys: str, others: str) -> str:
+    columns = f"{keys}, struct_pack({others}) AS rest, {day} AS day, {units} AS units, true AS there"
+    return f"""SELECT '{table}' AS table_name, CASE WHEN n.there THEN n.day ELSE o.day END AS day,
+       CASE WHEN o.there IS NULL THEN 'added' WHEN n.there IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       count(*) AS rows, sum(coalesce(n.units, 0) - coalesce(o.units, 0)) AS units_change
+FROM ({_OLD} SELECT {columns} FROM {table}_c) o FULL JOIN ({_NEW} SELECT {columns} FROM {table}_c) n USING ({keys})
+WHERE o.there IS NULL OR n.there IS NULL OR o.rest IS DISTINCT FROM n.rest GROUP BY ALL"""
+
+
+REFRESH_CHANGES_SQL = "\nUNION ALL\n".join(
+    (
+        _changes("transaction", "recorded_on", "quantity", "transaction_id, product_id", "a := recorded_on, b := quantity, c := price, d := price_full, e := order_type_id"),
+        _changes("stock", "available_on", "available_quantity", "available_on, product_id, pos", "a := available_quantity, b := cost_per_item"),
+    )
+)
+STOCK_ISO_DATES_SQL = f"""SELECT available_on, product_id, pos,
+       CASE WHEN o.q IS NULL THEN 'added' WHEN n.q IS NULL THEN 'removed' ELSE 'changed' END AS change, o.q, n.q, o.c, n.c
+FROM ({CLEAN_LAYER} SELECT available_on, product_id, pos, available_quantity AS q, cost_per_item AS c FROM stock_c) o
+FULL JOIN ({_clean_layer(iso_dates=True)[0]} SELECT available_on, product_id, pos, available_quantity AS q, cost_per_item AS c FROM stock_c) n
+USING (available_on, product_id, pos)
+WHERE o.q IS DISTINCT FROM n.q OR o.c IS DISTINCT FROM n.c"""

@@ -40,10 +40,11 @@ RAW_COLUMNS = {
         "price_full",
         "order_type_id",
     ),
+    "goods_received": ("delivery_id", "received_on", "product_id", "pos", "received_quantity", "cost_per_item"),
 }
 
 # Tables that carry a landing time.
-LANDED = {"stock", "transaction"}
+LANDED = {"stock", "transaction", "goods_received"}
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -83,6 +84,14 @@ CLEAN = {
         ("price_full", MONEY),
         ("order_type_id", S),
     ),
+    "goods_received": struct(
+        ("delivery_id", S),
+        ("received_on", D),
+        ("product_id", I),
+        ("pos", S),
+        ("received_quantity", I),
+        ("cost_per_item", MONEY),
+    ),
     "error": struct(("data", S), ("error", S), ("table_name", S)),
 }
 
