@@ -349,10 +349,9 @@ def clean_goods_received(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables = clean_tables(spark, raw_dir)
     cleaned = cleaning.clean_goods_received(read_raw(spark, raw_dir, "goods_received"), tables["product"], tables["pos"])
     run = Run(spark, scratch_dir(spark, "goods-received"), "current")
-    run.write("dds", "goods_received", cleaned.combined(), split="kind", counted="clean")
-    cleaned.release()
-    rows = run.read_part("dds", "goods_received", "kind", "clean", schemas.clean_schema("goods_received"))
-    return conform(rows, schemas.CLEAN["goods_received"])
+    clean = run.write("dds", "goods_received", cleaned.with_lineage())
+    run.write("removed", "goods_received", cleaned.removed(clean))
+    return conform(clean, schemas.CLEAN["goods_received"])
 
 
 def stock_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -368,7 +367,7 @@ def gross_margin_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 def net_revenue_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables = clean_tables(spark, raw_dir)
     raw = read_raw(spark, raw_dir, "transaction")
-    returns = cleaning.clean_transaction(raw, tables["product"], tables["transaction_pos"], returns=True, reuse=False)
+    returns = cleaning.clean_transaction(raw, tables["product"], tables["transaction_pos"], returns=True)
     return supply.net_revenue_month(lines(spark, raw_dir), marts.sales_lines(tables | {"transaction": returns.declared()}))
 
 
@@ -388,8 +387,8 @@ def refresh_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     def version(table: str, until: dt.datetime) -> DataFrame:
         landed = read_raw(spark, raw_dir, table).filter(F.col("loaded_at") <= F.lit(until))
         if table == "stock":
-            return cleaning.clean_stock(landed, tables["product"], tables["pos"], reuse=False).declared()
-        return cleaning.clean_transaction(landed, tables["product"], tables["transaction_pos"], reuse=False).declared()
+            return cleaning.clean_stock(landed, tables["product"], tables["pos"]).declared()
+        return cleaning.clean_transaction(landed, tables["product"], tables["transaction_pos"]).declared()
 
     return changes.refresh_changes({t: (version(t, REFRESHES[0]), version(t, REFRESHES[1])) for t in ("transaction", "stock")})
 
@@ -397,7 +396,7 @@ def refresh_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stock_iso_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables = clean_tables(spark, raw_dir)
     raw = read_raw(spark, raw_dir, "stock")
-    wider = cleaning.clean_stock(raw, tables["product"], tables["pos"], accept_iso_dates=True, reuse=False)
+    wider = cleaning.clean_stock(raw, tables["product"], tables["pos"], accept_iso_dates=True)
     return changes.stock_changes(tables["stock"], wider.declared())
 
 

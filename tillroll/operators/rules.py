@@ -22,9 +22,12 @@ How the plan is shaped:
   before the shuffle, so no task receives a third of the table because one key
   holds it.  The later rows of such a step are found with an anti-join on
   ``src_row``, which is unique and therefore evenly spread.
-* The survivors of each segment are persisted, because both the next step and
-  a rejected piece read them; the clean rows and all pieces are then written
-  by one job (:meth:`Cleaned.combined`) and the persisted rows released.
+* In chains with several keep-first steps (the dimension tables) the survivors
+  of each segment are persisted until clean rows and rejects are written,
+  because both the next step and a rejected piece read them.
+* Fact tables persist nothing.  Their checks form one segment, followed by
+  :func:`first_rows`.  The removed rows are found afterwards from the stored
+  clean rows, by ``src_row`` alone (:func:`not_kept`).
 """
 
 from __future__ import annotations
@@ -51,13 +54,19 @@ class Cleaned:
     columns plus ``src_row`` and, for facts, ``loaded_at``).  ``rejects`` has the
     :data:`tillroll.schemas.REJECTS` layout: one row per removed source row at
     the step where it left, plus one row per warning (``dropped`` false).
+    ``removed`` makes them from the clean rows; pass it the stored ones where
+    they are already written, so that they are not computed again.
     """
 
     table: str
     clean: DataFrame
-    rejects: DataFrame
+    removed: Callable[[DataFrame], DataFrame]
     kept: list[DataFrame] = field(default_factory=list)
 
+    @property
+    def rejects(self) -> DataFrame:
+        return self.removed(self.clean)
+
     def release(self) -> None:
         """Free intermediate rows persisted while cleaning (call after writing)."""
         for df in self.kept:
@@ -78,17 +87,6 @@ class Cleaned:
         """Logged rejections and warnings in the error table's layout."""
         return self.rejects.filter("logged").select("data", "error", "table_name")
 
-    def combined(self) -> DataFrame:
-        """Clean rows and rejects in one frame, told apart by ``kind``.
-
-        Writing this one frame (partitioned by ``kind``) computes the clean rows
-        and every rejected piece in a single job, so the chain's shuffles run
-        once and are shared by all branches.
-        """
-        clean = self.with_lineage().withColumn("kind", F.lit("clean"))
-        rejects = self.rejects.withColumn("kind", F.lit("reject"))
-        return clean.unionByName(rejects, allowMissingColumns=True)
-
 
 def conform(df: DataFrame, schema) -> DataFrame:
     """Select a table's declared columns, in order, cast to their declared types."""
@@ -99,6 +97,53 @@ def empty_rejects(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.REJECTS)
 
 
+# Rule name of rows that leave because an earlier row has the same key or the same values.
+REPEATED = "repeated"
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row with the lowest ``src_row`` of each key; NULL key parts compare equal."""
+    first = F.min_by(F.struct(*rows.columns), F.col("src_row"))
+    return rows.groupBy(*keys).agg(first.alias("_first")).select("_first.*")
+
+
+def label_once(failed: DataFrame) -> DataFrame:
+    """Failed rows, of which only the first of identical source rows (``_row``) keeps its label.
+
+    The later copies leave silently as repeats.
+    """
+    firsts = failed.groupBy("_row").agg(F.min("src_row").alias("src_row")).withColumn("_first", F.lit(True))
+    first = F.col("_first").isNotNull()
+    return failed.drop("_row").join(firsts.drop("_row"), "src_row", "left").select(
+        "table_name",
+        "src_row",
+        F.when(first, F.col("rule")).otherwise(F.lit(REPEATED)).alias("rule"),
+        F.when(first, F.col("error")).alias("error"),
+        (first & F.col("logged")).alias("logged"),
+        "dropped",
+        F.when(first, F.col("data")).alias("data"),
+    )
+
+
+def not_kept(passed: DataFrame, clean: DataFrame) -> DataFrame:
+    """Rows of ``passed`` that are not among the clean rows."""
+    return passed.join(clean.select("src_row"), "src_row", "left_anti")
+
+
+def silent_rejects(table: str, rows: DataFrame, rule: Column) -> DataFrame:
+    """Rejects without a label, one per row."""
+    nothing = F.lit(None).cast("string")
+    return rows.select(
+        F.lit(table).alias("table_name"),
+        F.col("src_row").cast("bigint").alias("src_row"),
+        rule.alias("rule"),
+        nothing.alias("error"),
+        F.lit(False).alias("logged"),
+        F.lit(True).alias("dropped"),
+        nothing.alias("data"),
+    )
+
+
 class RuleChain:
     """Applies a table's cleaning steps in order.
 
@@ -110,10 +155,12 @@ class RuleChain:
     it logs, the rendered row); the segment's end resolves the first failing
     step with one flat ``CASE``.  Column expressions given to ``with_columns``
     must be safe on any input (guarded parses), as they are evaluated for every
-    row of the segment.
+    row of the segment.  Rejects also hold the columns named in ``carry``.
     """
 
-    def __init__(self, table: str, rows: DataFrame, render: Sequence[str], *, reuse: bool = True):
+    def __init__(
+        self, table: str, rows: DataFrame, render: Sequence[str], *, reuse: bool = True, carry: Sequence[str] = ()
+    ):
         self.table = table
         self.render = list(render)
         self.pieces: list[DataFrame] = []
@@ -121,6 +168,7 @@ class RuleChain:
         self._steps: list[tuple[str, str, str | None, str | None]] = []  # (kind, rule, label, column prefix)
         self._n = 0
         self.reuse = reuse
+        self.carry = list(carry)
         self.kept: list[DataFrame] = []
 
     # -- recording -----------------------------------------------------------------
@@ -133,6 +181,7 @@ class RuleChain:
             error.isNotNull().alias("logged"),
             F.lit(dropped).alias("dropped"),
             data.cast("string").alias("data"),
+            *self.carry,
         )
 
     def _close(self) -> DataFrame:
@@ -236,10 +285,7 @@ class RuleChain:
         The later rows leave, logged under ``error`` when it is given.
         """
         alive = self._close()
-        cols = alive.columns
-        survivors = (
-            alive.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col("src_row")).alias("_first")).select("_first.*")
-        )
+        survivors = first_rows(alive, keys)
         later = alive.join(survivors.select("src_row"), "src_row", "left_anti")
         label = F.lit(error) if error is not None else F.lit(None)
         data = render_row(self.render) if error is not None else F.lit(None)
@@ -269,4 +315,4 @@ class RuleChain:
         alive = self._close()
         pieces = [p for p in self.pieces]
         rejects = reduce(DataFrame.unionByName, pieces) if pieces else empty_rejects(alive.sparkSession)
-        return Cleaned(self.table, alive, rejects, list(self.kept))
+        return Cleaned(self.table, alive, lambda clean: rejects, list(self.kept))

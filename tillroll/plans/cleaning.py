@@ -13,6 +13,8 @@ signed decimal with an optional exponent; integers must also fit 32 bits.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,15 @@ from tillroll.functions.text import (
     sale_date,
     serial_day,
 )
-from tillroll.operators.rules import Cleaned, RuleChain
+from tillroll.operators.rules import (
+    REPEATED,
+    Cleaned,
+    RuleChain,
+    first_rows,
+    label_once,
+    not_kept,
+    silent_rejects,
+)
 from tillroll.schemas import RAW_COLUMNS
 
 # Error labels written to the error table, by meaning.
@@ -131,40 +141,58 @@ def clean_product(
     chain.keep_first("repeated_name_brand", ["name_short", "brand_id"], error=DUPLICATE_NAME_BRAND)
     chain.apply(_swap("product_id", "name_short"))
     chain.keep_first("repeated_id", ["product_id"], error=DUPLICATE_ID)
-    _non_negative_int(chain, "bad_product_id", "product_id", bad_format("product_id"))
-    chain.warn("negative_category_id", number_value("category_id") < 0, error=bad_format("category_id"))
-    _non_negative_int(chain, "bad_pricing_line_id", "pricing_line_id", bad_format("pricing_line_id"))
-    _non_negative_int(chain, "bad_brand_id", "brand_id", bad_format("brand_id"))
+    codes = ("product_id", "pricing_line_id", "brand_id")
+    for code in codes:
+        value = number_value(code)
+        chain.drop(f"bad_{code}", ~(value >= 0) | value.isNull(), error=bad_format(code), logged=value < 0)
+        if code == "product_id":
+            chain.warn("negative_category_id", number_value("category_id") < 0, error=bad_format("category_id"))
     chain.drop("numeric_name", number_value("name_short") >= 0, error=bad_format("name_short"))
+    chain.drop("not_int32", reduce(or_, [int32_value(code).isNull() for code in codes]))
+    chain.with_columns(**{code: int32_value(code) for code in codes})
     chain.require("unknown_brand", brand.select("brand_id"), ["brand_id"])
     chain.keep_first("repeated_int_id", ["product_id"])
     chain.with_columns(name_short=default_label("name_short", settings.default_label))
     return chain.result()
 
 
-def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame, *, accept_iso_dates: bool = False, reuse: bool = True) -> Cleaned:
+def _known(parents: DataFrame, key: str, **columns) -> DataFrame:
+    """Keys of a clean parent table as ``_<key>``, with a flag ``_known_<key>`` and further columns."""
+    more = [c.alias(name) for name, c in columns.items()]
+    return parents.select(F.col(key).alias(f"_{key}"), F.lit(True).alias(f"_known_{key}"), *more)
+
+
+def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame, *, accept_iso_dates: bool = False) -> Cleaned:
     """Daily stock snapshots keyed by (day, product, store).
 
     Days are spreadsheet day numbers; quantities are rounded half to even after
     the non-negative check; costs must be positive and keep four decimals.
     ``product`` and ``pos`` are the clean tables.  With ``accept_iso_dates``,
-    days written as a date also count.  Pass ``reuse=False`` when only the clean
-    rows are wanted, so that nothing is cached for the rejects.
+    days written as a date also count.
+
+    The first row of a day, product text and store is chosen before the later
+    checks, so a bad first row removes the good ones behind it.
     """
-    chain = RuleChain("stock", raw, RAW_COLUMNS["stock"], reuse=reuse)
-    chain.keep_first("exact_repeat", list(RAW_COLUMNS["stock"]))
+    columns = list(RAW_COLUMNS["stock"])
+    days = RuleChain("stock", raw.withColumn("_row", F.struct(*columns)), columns, reuse=False, carry=["_row"])
     day = serial_day("available_on")
     if accept_iso_dates:
         day = F.coalesce(day, sale_date("available_on"))
-    chain.drop("bad_day", day.isNull(), error=bad_format("available_on"), logged=number_value("available_on") < 0)
-    chain.with_columns(available_on=day)
-    chain.keep_first("repeated_day_product_store", ["available_on", "product_id", "pos"])
+    days.drop("bad_day", day.isNull(), error=bad_format("available_on"), logged=number_value("available_on") < 0)
+    days.with_columns(available_on=day)
+    dated = days.result()
+    passed = dated.clean.drop("_row")
+
+    firsts = first_rows(passed, ["available_on", "product_id", "pos"]).withColumn("_product_id", int32_value("product_id"))
+    firsts = firsts.join(_known(product, "product_id"), "_product_id", "left")
+    firsts = firsts.withColumn("_pos", F.col("pos")).join(_known(pos, "pos"), "_pos", "left")
+    chain = RuleChain("stock", firsts, columns, reuse=False)
     pid = int32_value("product_id")
     chain.drop("bad_product_id", pid.isNull() | (pid < 0))
-    chain.with_columns(product_id=int32_value("product_id"))
+    chain.with_columns(product_id=pid)
     qty = number_value("available_quantity")
     chain.drop("bad_quantity", ~(qty >= 0) | qty.isNull() | rounded_int(qty).isNull())
-    chain.with_columns(available_quantity=rounded_int(number_value("available_quantity")))
+    chain.with_columns(available_quantity=rounded_int(qty))
     cost = number_value("cost_per_item")
     chain.drop(
         "bad_cost",
@@ -173,10 +201,28 @@ def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame, *, accept_is
         logged=cost <= 0,
     )
     chain.with_columns(cost_per_item=money_value("cost_per_item"))
-    chain.require("unknown_product", product.select("product_id"), ["product_id"], error=MISSING_PRODUCT)
-    chain.require("unknown_store", pos.select("pos"), ["pos"], error=MISSING_STORE)
-    chain.keep_first("repeated_key", ["available_on", "product_id", "pos"])
-    return chain.result()
+    chain.drop("unknown_product", F.col("_known_product_id").isNull(), error=MISSING_PRODUCT)
+    chain.drop("unknown_store", F.col("_known_pos").isNull(), error=MISSING_STORE)
+    checked = chain.result()
+
+    def removed(clean: DataFrame) -> DataFrame:
+        failed = checked.rejects
+        late = not_kept(not_kept(passed.select("src_row"), clean), failed)
+        return label_once(dated.rejects).unionByName(failed).unionByName(silent_rejects("stock", late, F.lit(REPEATED)))
+
+    typed = checked.clean.drop("_product_id", "_known_product_id", "_pos", "_known_pos")
+    return Cleaned("stock", first_rows(typed, ["available_on", "product_id", "pos"]), removed)
+
+
+def _first_good_row(chain: RuleChain, keys: list[str]) -> Cleaned:
+    """The first row per key of those that passed a chain of silent checks."""
+    checked = chain.result()
+
+    def removed(clean: DataFrame) -> DataFrame:
+        late = not_kept(checked.clean.select("src_row"), clean)
+        return checked.rejects.unionByName(silent_rejects(chain.table, late, F.lit(REPEATED)))
+
+    return Cleaned(chain.table, first_rows(checked.clean, keys), removed)
 
 
 def clean_transaction_pos(raw: DataFrame, pos: DataFrame) -> Cleaned:
@@ -185,13 +231,12 @@ def clean_transaction_pos(raw: DataFrame, pos: DataFrame) -> Cleaned:
     ``pos`` is the clean store table.  '' and 'NULL' are ordinary receipt ids
     here.  Nothing is logged.
     """
-    chain = RuleChain("transaction_pos", raw, RAW_COLUMNS["transaction_pos"])
-    chain.keep_first("exact_repeat", ["transaction_id", "pos"])
+    rows = raw.withColumn("_pos", F.col("pos")).join(_known(pos, "pos"), "_pos", "left")
+    chain = RuleChain("transaction_pos", rows, RAW_COLUMNS["transaction_pos"], reuse=False)
     chain.drop("missing_store", F.col("pos").isNull() | (F.col("pos") == "None"))
-    chain.require("unknown_store", pos.select("pos"), ["pos"])
+    chain.drop("unknown_store", F.col("_known_pos").isNull())
     chain.drop("null_receipt", F.col("transaction_id").isNull())
-    chain.keep_first("repeated_receipt", ["transaction_id"])
-    return chain.result()
+    return _first_good_row(chain, ["transaction_id"])
 
 
 def clean_goods_received(raw: DataFrame, product: DataFrame, pos: DataFrame) -> Cleaned:
@@ -201,7 +246,9 @@ def clean_goods_received(raw: DataFrame, product: DataFrame, pos: DataFrame) ->
     one.  Nothing is logged; every removed line is among the rejects with the
     rule it failed.  ``product`` and ``pos`` are the clean tables.
     """
-    chain = RuleChain("goods_received", raw, RAW_COLUMNS["goods_received"])
+    rows = raw.withColumns({"_product_id": int32_value("product_id"), "_pos": F.col("pos")})
+    rows = rows.join(_known(product, "product_id"), "_product_id", "left").join(_known(pos, "pos"), "_pos", "left")
+    chain = RuleChain("goods_received", rows, RAW_COLUMNS["goods_received"], reuse=False)
     delivery = F.col("delivery_id")
     chain.drop("empty_delivery", delivery.isNull() | delivery.isin("", "NULL"))
     chain.drop("bad_day", serial_day("received_on").isNull())
@@ -211,28 +258,26 @@ def clean_goods_received(raw: DataFrame, product: DataFrame, pos: DataFrame) ->
     chain.drop("bad_quantity", ~(units > 0) | units.isNull() | rounded_int(units).isNull())
     cost = number_value("cost_per_item")
     chain.drop("bad_cost", ~(cost > 0) | cost.isNull() | money_value("cost_per_item").isNull())
+    chain.drop("unknown_product", F.col("_known_product_id").isNull())
+    chain.drop("unknown_store", F.col("_known_pos").isNull())
     chain.with_columns(
         received_on=serial_day("received_on"),
         product_id=pid,
         received_quantity=rounded_int(units),
         cost_per_item=money_value("cost_per_item"),
     )
-    chain.require("unknown_product", product.select("product_id"), ["product_id"])
-    chain.require("unknown_store", pos.select("pos"), ["pos"])
-    chain.keep_first("repeated_line", ["delivery_id", "product_id"])
-    return chain.result()
+    return _first_good_row(chain, ["delivery_id", "product_id"])
 
 
-def clean_transaction(raw: DataFrame, product: DataFrame, links: DataFrame, *, returns: bool = False, reuse: bool = True) -> Cleaned:
-    """Receipt lines: the typed sales fact, one row per (receipt, product).
+def check_transactions(raw: DataFrame, product: DataFrame, *, returns: bool = False) -> Cleaned:
+    """The checks of a receipt line that need no other line: good lines, typed, and the failed ones.
 
-    ``product`` is the clean product table (its id and name are used) and
-    ``links`` the clean receipt-to-store table.  With ``returns``, lines of
-    negative quantity are kept instead of the sales.  Pass ``reuse=False`` when
-    only the clean rows are wanted, so that nothing is cached for the rejects.
+    Failed lines carry their source values as ``_row``.
     """
-    chain = RuleChain("transaction", raw, RAW_COLUMNS["transaction"], reuse=reuse)
-    chain.keep_first("exact_repeat", list(RAW_COLUMNS["transaction"]))
+    columns = list(RAW_COLUMNS["transaction"])
+    rows = raw.withColumns({"_row": F.struct(*columns), "_product_id": int32_value("product_id")})
+    rows = rows.join(_known(product, "product_id", _product_name=F.col("name_short")), "_product_id", "left")
+    chain = RuleChain("transaction", rows, columns, reuse=False, carry=["_row"])
     tid = F.col("transaction_id")
     chain.drop("empty_receipt", tid.isNull() | tid.isin("", "NULL"), error=EMPTY_RECEIPT, logged=tid.isin("", "NULL"))
     _non_negative_int(chain, "bad_product_id", "product_id", bad_format("product_id"))
@@ -255,15 +300,32 @@ def clean_transaction(raw: DataFrame, product: DataFrame, links: DataFrame, *, r
             logged=value <= 0,
         )
         chain.with_columns(**{money: money_value(money)})
-    names = product.select("product_id", F.col("name_short").alias("_product_name"), F.lit(True).alias("_known"))
-    chain.lookup(names, ["product_id"])
-    chain.drop("unknown_product", F.col("_known").isNull(), error=MISSING_PRODUCT)
+    chain.drop("unknown_product", F.col("_known_product_id").isNull(), error=MISSING_PRODUCT)
     name = F.col("_product_name")
     chain.drop("unnamed_product", name.isNull() | (name == "None"))
-    chain.apply(lambda df: df.drop("_product_name", "_known"))
-    chain.keep_first("repeated_line", ["transaction_id", "product_id"])
-    chain.require("unlinked_receipt", links.select("transaction_id"), ["transaction_id"])
-    return chain.result()
+    checked = chain.result()
+    good = checked.clean.drop("_row", "_product_id", "_known_product_id", "_product_name")
+    return Cleaned("transaction", good, checked.removed)
+
+
+def clean_transaction(raw: DataFrame, product: DataFrame, links: DataFrame, *, returns: bool = False) -> Cleaned:
+    """Receipt lines: the typed sales fact, one row per (receipt, product).
+
+    ``product`` is the clean product table (its id and name are used) and
+    ``links`` the clean receipt-to-store table.  With ``returns``, lines of
+    negative quantity are kept instead of the sales.
+    """
+    checked = check_transactions(raw, product, returns=returns)
+    receipts = links.select("transaction_id")
+    clean = first_rows(checked.clean, ["transaction_id", "product_id"]).join(receipts, "transaction_id", "left_semi")
+
+    def removed(clean: DataFrame) -> DataFrame:
+        late = not_kept(checked.clean.select("src_row", "transaction_id"), clean)
+        late = late.join(receipts.withColumn("_linked", F.lit(True)), "transaction_id", "left")
+        rule = F.when(F.col("_linked"), F.lit(REPEATED)).otherwise(F.lit("unlinked_receipt"))
+        return label_once(checked.rejects).unionByName(silent_rejects("transaction", late, rule))
+
+    return Cleaned("transaction", clean, removed)
 
 
 @dataclass

@@ -1,8 +1,7 @@
 """Building and storing the clean layer table by table, parents first.
 
-Each table's clean rows and rejected rows are written by one job, partitioned
-by ``kind``, so the cleaning chain runs once for both.  Children are cleaned
-against the stored parents.  That bounds every plan to one table's own steps,
+A table's clean rows are written first; its removed rows are then found with
+the help of the stored ones.  Children are cleaned against the stored parents.  That bounds every plan to one table's own steps,
 lets a stopped load resume at the first table not yet written, and means a lost
 executor costs at most the current table's work.
 """
@@ -18,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import Settings
 from tillroll.operators.rules import REJECT_COLUMNS, Cleaned, conform
 from tillroll.plans import cleaning
-from tillroll.schemas import CLEAN, CLEAN_ORDER, REJECTS, clean_schema
+from tillroll.schemas import CLEAN, CLEAN_ORDER
 from tillroll.sources.warehouse import Run
 
 LAYER = "dds"
-SPLIT = "kind"
+REMOVED = "removed"
 
 
 @dataclass
@@ -57,12 +56,8 @@ def clean_table(table: str, raw: dict[str, DataFrame], parents: dict[str, DataFr
     raise ValueError(table)
 
 
-def _clean_part(spark: SparkSession, run: Run, table: str) -> DataFrame:
-    return run.read_part(LAYER, table, SPLIT, "clean", clean_schema(table))
-
-
 def _rejects(spark: SparkSession, run: Run) -> DataFrame:
-    parts = [run.read_part(LAYER, table, SPLIT, "reject", REJECTS).select(*REJECT_COLUMNS) for table in CLEAN_ORDER]
+    parts = [spark.read.parquet(run.table_path(REMOVED, table)).select(*REJECT_COLUMNS) for table in CLEAN_ORDER]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -79,10 +74,11 @@ def build_and_store(raw: dict[str, DataFrame], run: Run, settings: Settings = Se
     def build(table: str) -> DataFrame:
         result = clean_table(table, raw, stored, settings)
         try:
-            run.write(LAYER, table, result.combined(), split=SPLIT, counted="clean")
+            clean = run.write(LAYER, table, result.with_lineage())
+            run.write(REMOVED, table, result.removed(clean))
+            return clean
         finally:
             result.release()
-        return _clean_part(spark, run, table)
 
     with ThreadPoolExecutor(max_workers=max(len(w) for w in WAVES)) as pool:
         for wave in WAVES:
@@ -99,5 +95,5 @@ def row_counts(run: Run) -> dict[str, int]:
 
 
 def read_stored(spark: SparkSession, run: Run) -> StoredLayer:
-    tables = {t: _clean_part(spark, run, t) for t in CLEAN_ORDER}
+    tables = {t: spark.read.parquet(run.table_path(LAYER, t)) for t in CLEAN_ORDER}
     return StoredLayer(tables, _rejects(spark, run), spark.read.parquet(run.table_path(LAYER, "error")), row_counts(run))

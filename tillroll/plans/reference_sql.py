@@ -80,6 +80,7 @@ class _Chain:
         self.ctes: list[str] = []
         self.rejects: list[str] = []
         self.n = 0
+        self.first_copy = "true"
 
     def _next(self) -> str:
         self.n += 1
@@ -90,14 +91,23 @@ class _Chain:
         return f"concat_ws(' ', {parts})"
 
     def _reject(self, rule: str, error: str | None, logged: str, where: str, dropped: bool = True, source: str | None = None) -> None:
-        err = f"CASE WHEN {logged} THEN {_q(error)} END" if error else "CAST(NULL AS VARCHAR)"
-        log = logged if error else "false"
+        log = f"({logged} AND {self.first_copy})" if error else "false"
+        err = f"CASE WHEN {log} THEN {_q(error)} END" if error else "CAST(NULL AS VARCHAR)"
         self.rejects.append(
-            f"SELECT {_q(self.table)} AS table_name, CAST(src_row AS BIGINT) AS src_row, {_q(rule)} AS rule, "
+            f"SELECT {_q(self.table)} AS table_name, CAST(src_row AS BIGINT) AS src_row, "
+            f"CASE WHEN {self.first_copy} THEN {_q(rule)} ELSE 'repeated' END AS rule, "
             f"{err} AS error, {log} AS logged, {str(dropped).lower()} AS dropped, "
             f"CASE WHEN {log} THEN {self._data()} END AS data FROM {source or self.cur} {where}"
         )
 
+    def label_once(self, cols: list[str]) -> None:
+        """Of identical source rows that fail a later step, only the first is labelled."""
+        nxt = self._next()
+        copy = f"row_number() OVER (PARTITION BY {', '.join(cols)} ORDER BY src_row)"
+        self.ctes.append(f"{nxt} AS (SELECT *, {copy} AS copy_no FROM {self.cur})")
+        self.cur = nxt
+        self.first_copy = "copy_no = 1"
+
     def drop(self, rule: str, fail: str, error: str | None = None, logged: str | None = None) -> None:
         f = f"coalesce(({fail}), false)"
         log = "true" if logged is None else f"coalesce(({logged}), false)"
@@ -129,6 +139,9 @@ class _Chain:
         self.drop(rule, f"NOT ({_num(column)} >= 0) OR {_num(column)} IS NULL OR {_int32(column)} IS NULL", error, f"{_num(column)} < 0")
         self.replace(**{column: _int32(column)})
 
+    def non_negative(self, column: str, error: str) -> None:
+        self.drop(f"bad_{column}", f"NOT ({_num(column)} >= 0) OR {_num(column)} IS NULL", error, f"{_num(column)} < 0")
+
     def swap(self, a: str, b: str) -> None:
         cond = f"(NOT {_digits(a)} AND {_digits(b)})"
         self.replace(**{a: f"CASE WHEN {cond} THEN {b} ELSE {a} END", b: f"CASE WHEN {cond} THEN {a} ELSE {b} END"})
@@ -191,11 +204,14 @@ def _clean_layer(
     product.keep_first("repeated_name_brand", ["name_short", "brand_id"], "дубликат name_short, brand_id")
     product.swap("product_id", "name_short")
     product.keep_first("repeated_id", ["product_id"], "дубликат id")
-    product.non_negative_int("bad_product_id", "product_id", "неверный формат product_id")
+    product.non_negative("product_id", "неверный формат product_id")
     product.warn("negative_category_id", f"{_num('category_id')} < 0", "неверный формат category_id")
-    product.non_negative_int("bad_pricing_line_id", "pricing_line_id", "неверный формат pricing_line_id")
-    product.non_negative_int("bad_brand_id", "brand_id", "неверный формат brand_id")
+    product.non_negative("pricing_line_id", "неверный формат pricing_line_id")
+    product.non_negative("brand_id", "неверный формат brand_id")
     product.drop("numeric_name", f"{_num('name_short')} >= 0", "неверный формат name_short")
+    codes = ("product_id", "pricing_line_id", "brand_id")
+    product.drop("not_int32", " OR ".join(f"{_int32(c)} IS NULL" for c in codes))
+    product.replace(**{c: _int32(c) for c in codes})
     product.require("unknown_brand", "brand_id", "brand_c", "brand_id")
     product.keep_first("repeated_int_id", ["product_id"])
     product.replace(name_short=_label("name_short"))
@@ -203,14 +219,14 @@ def _clean_layer(
 
     cols = ["available_on", "product_id", "pos", "available_quantity", "cost_per_item"]
     stock = _Chain("stock", stocks, cols)
-    stock.keep_first("exact_repeat", cols)
+    stock.label_once(cols)
     if iso_dates:
         day = f"coalesce({_serial_day('available_on')}, {_sale_date('available_on')})"
         stock.drop("bad_day", f"{day} IS NULL")
         stock.replace(available_on=day)
     else:
         _stock_days(stock)
-    stock.keep_first("repeated_day_product_store", ["available_on", "product_id", "pos"])
+    stock.keep_first("repeated", ["available_on", "product_id", "pos"])
     stock.drop("bad_product_id", f"{_int32('product_id')} IS NULL OR {_int32('product_id')} < 0")
     stock.replace(product_id=_int32("product_id"))
     q = _num("available_quantity")
@@ -222,20 +238,19 @@ def _clean_layer(
     stock.replace(cost_per_item=_money("cost_per_item"))
     stock.require("unknown_product", "product_id", "product_c", "product_id", "продукта не существует")
     stock.require("unknown_store", "pos", "pos_c", "pos", "магазина не существует")
-    stock.keep_first("repeated_key", ["available_on", "product_id", "pos"])
+    stock.keep_first("repeated", ["available_on", "product_id", "pos"])
     stock.done("stock_c")
 
     links = _Chain("transaction_pos", "transaction_pos_raw", ["transaction_id", "pos"])
-    links.keep_first("exact_repeat", ["transaction_id", "pos"])
     links.drop("missing_store", "pos IS NULL OR pos = 'None'")
     links.require("unknown_store", "pos", "pos_c", "pos")
     links.drop("null_receipt", "transaction_id IS NULL")
-    links.keep_first("repeated_receipt", ["transaction_id"])
+    links.keep_first("repeated", ["transaction_id"])
     links.done("transaction_pos_c")
 
     cols = ["transaction_id", "product_id", "recorded_on", "quantity", "price", "price_full", "order_type_id"]
     tx = _Chain("transaction", transactions, cols)
-    tx.keep_first("exact_repeat", cols)
+    tx.label_once(cols)
     tx.drop("empty_receipt", "transaction_id IS NULL OR transaction_id IN ('', 'NULL')", "пустое значение transaction_id", "transaction_id IN ('', 'NULL')")
     tx.non_negative_int("bad_product_id", "product_id", "неверный формат product_id")
     tx.drop("bad_recorded_on", f"NOT (recorded_on IS NULL OR recorded_on = '') AND {_sale_date('recorded_on')} IS NULL")
@@ -252,8 +267,9 @@ def _clean_layer(
     tx.require("unknown_product", "product_id", "product_c", "product_id", "продукта не существует")
     name = "(SELECT p.name_short FROM product_c p WHERE p.product_id = {cur}.product_id)"
     tx.drop("unnamed_product", f"{name.format(cur=tx.cur)} IS NULL OR {name.format(cur=tx.cur)} = 'None'")
-    tx.keep_first("repeated_line", ["transaction_id", "product_id"])
+    tx.first_copy = "true"
     tx.require("unlinked_receipt", "transaction_id", "transaction_pos_c", "transaction_id")
+    tx.keep_first("repeated", ["transaction_id", "product_id"])
     tx.done("transaction_c")
 
     for chain in (pos, brand, category, product, stock, links, tx):

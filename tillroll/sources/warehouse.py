@@ -22,11 +22,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tillroll.schemas import CLEAN, clean_schema
-
 WAREHOUSE_CONF = "tillroll.warehouse.dir"
 
 
@@ -58,12 +55,6 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
-
-
 class Run:
     """One run of a job writing tables under ``<root>/runs/<run_id>``."""
 
@@ -85,30 +76,20 @@ class Run:
     def is_done(self, layer: str, table: str) -> bool:
         return exists(self.spark, self._marker_path(layer, table))
 
-    def write(self, layer: str, table: str, df: DataFrame, *, split: str | None = None, counted: str | None = None) -> DataFrame:
+    def write(self, layer: str, table: str, df: DataFrame) -> DataFrame:
         """Write a table (replacing any partial attempt) unless an earlier attempt committed.
 
-        With ``split`` the table is partitioned by that column and the marker
-        counts only the ``counted`` part.  Returns the table as read back from
-        storage, which also cuts the lineage of everything built on it; a split
-        table's parts are read with ``read_part``.
+        Returns the table as read back from storage, which also cuts the lineage
+        of everything built on it.
         """
         path = self.table_path(layer, table)
         if not self.is_done(layer, table):
-            writer = df.write.mode("overwrite")
-            if split:
-                writer = writer.partitionBy(split)
-            writer.parquet(path)
-            counted_path = f"{path}/{split}={counted}" if split else path
-            # Spark writes no folder for a part without rows.
-            rows = self.spark.read.parquet(counted_path).count() if not split or exists(self.spark, counted_path) else 0
-            marker = self.spark.createDataFrame([(rows, dt.datetime.now())], "rows bigint, written_at timestamp")
+            df.write.mode("overwrite").parquet(path)
+            marker = self.spark.createDataFrame(
+                [(self.spark.read.parquet(path).count(), dt.datetime.now())], "rows bigint, written_at timestamp"
+            )
             marker.write.mode("overwrite").parquet(self._marker_path(layer, table))
-        return self.spark.createDataFrame([], df.schema) if split else self.spark.read.parquet(path)
-
-    def read_part(self, layer: str, table: str, split: str, part: str, schema: T.StructType) -> DataFrame:
-        """One part of a split table, with the columns of ``schema``; empty if no row fell into it."""
-        return _read_or_empty(self.spark, f"{self.table_path(layer, table)}/{split}={part}", schema)
+        return self.spark.read.parquet(path)
 
     def markers(self) -> DataFrame:
         return (
@@ -152,8 +133,4 @@ def read_published(spark: SparkSession, root: str, layer: str, table: str) -> Da
     rows = manifest.filter((F.col("layer") == layer) & (F.col("table_name") == table)).select("run_id").collect()
     if not rows:
         raise FileNotFoundError(f"{layer}.{table} is not published under {root}")
-    path = f"{root.rstrip('/')}/runs/{rows[0].run_id}/{layer}/{table}"
-    if layer == "dds" and table in CLEAN:
-        # Clean tables are stored beside their rejected rows; readers see the clean part.
-        return _read_or_empty(spark, f"{path}/kind=clean", clean_schema(table))
-    return spark.read.parquet(path)
+    return spark.read.parquet(Run(spark, root, rows[0].run_id).table_path(layer, table))
