@@ -440,7 +440,9 @@ def _fact_inputs(spark: SparkSession, raw_dir: str):
 
 def upsert_transactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw, product, links = _fact_inputs(spark, raw_dir)
-    merged, _ = incremental.upsert_transactions(raw, product, links, UPSERT_T0, UPSERT_T1)
+    folder = scratch_dir(spark, "upsert")
+    incremental.upsert_transactions(raw, product, links, folder, None, UPSERT_T0)
+    merged = incremental.upsert_transactions(raw, product, links, folder, UPSERT_T0, UPSERT_T1)
     return conform(merged, schemas.CLEAN["transaction"])
 
 
