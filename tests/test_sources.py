@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import tempfile
 
 from tillroll.plans.cleaning import clean_pos
+from tillroll.plans import jobs
+from tillroll.sources.warehouse import read_published
 from tillroll.sources.raw import read_csv_extract
 
 
@@ -35,3 +39,20 @@ def test_store_file_round_trip(spark):
     ]
     clean = sorted((r.pos, r.pos_name) for r in clean_pos(raw).clean.collect())
     assert clean == [("ТТ-001", "Стройдвор Северный"), ("ТТ-002", ""), ("ТТ-003", None), ("ТТ-041 ", "Стройдвор Пристань")]
+
+
+def test_customer_files_keep_order_and_a_bad_record_changes_nothing(spark, tmp_path):
+    # Made-up files: the second continues the first, and the bad link record has three fields.
+    stores, links, bad = tmp_path / "stores", tmp_path / "links", tmp_path / "bad"
+    for folder in (stores, links, bad):
+        folder.mkdir()
+    (stores / "1.csv").write_text('pos,pos_name\nS1,"North, ""old"" \nhall"\nS2,South\n')
+    (links / "a.csv").write_text("transaction_id,pos\nT1,S2\n")
+    (links / "b.csv").write_text('transaction_id,pos\nT1,S1\n"",S1\n,S1\n' + "".join(f"X{i},S1\n" for i in range(50)))
+    (bad / "a.csv").write_text("transaction_id,pos\nT9,S1\nT8,S1,S2\n")
+    root = str(tmp_path / "warehouse")
+    rows = {r.transaction_id: (r.pos, r.pos_name) for r in jobs.load_customer_files(spark, str(stores), str(links), root).collect()}
+    assert rows["T1"] == ("S2", "South") and rows[""] == ("S1", 'North, "old" \nhall') and len(rows) == 52
+    with pytest.raises(Exception, match="MALFORMED"):
+        jobs.load_customer_files(spark, str(stores), str(bad), root)
+    assert read_published(spark, root, "customer", "transaction_pos").count() == 52

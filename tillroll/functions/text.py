@@ -3,6 +3,8 @@
 All of them are built-in Spark expressions (no Python UDFs), so they run inside
 whole-stage code generation.  Every parse is guarded by a regular expression and
 uses ``try_cast``, so malformed text gives NULL instead of failing under ANSI mode.
+A parse names its column as few times as it can, because filters evaluate every
+mention anew; casts ignore surrounding white space by themselves.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ DIGITS = r"\A[0-9]+\z"
 # white space ignored.  'NaN', '1,5', '1 200' and '' are not numbers.
 NUMBER = r"\A\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
 INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
-# yyyy-MM-dd, optionally followed by ' ' or 'T' and HH:mm:ss with an optional fraction.
-SALE_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})([ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?)?\z"
+# yyyy-MM-dd, optionally followed by ' ' or 'T' and a valid HH:mm:ss with an optional fraction.
+SALE_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?)?\z"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -34,11 +36,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def stripped(c: str | Column) -> Column:
-    """Text without surrounding white space (tabs and newlines included)."""
-    return F.regexp_replace(col(c), r"\A\s+|\s+\z", "")
-
-
 def is_digits(c: str | Column) -> Column:
     """True for a non-empty run of ASCII digits; NULL text gives False."""
     return F.coalesce(col(c).rlike(DIGITS), F.lit(False))
@@ -50,18 +47,17 @@ def is_number(c: str | Column) -> Column:
 
 def number_value(c: str | Column) -> Column:
     """The numeric value of text that is a number, else NULL."""
-    return F.when(is_number(c), stripped(c).try_cast("double"))
+    return F.when(is_number(c), col(c).try_cast("double"))
 
 
 def int32_value(c: str | Column) -> Column:
     """The value of text that is an integer within 32 bits, else NULL."""
-    wide = F.when(F.coalesce(col(c).rlike(INTEGER), F.lit(False)), stripped(c).try_cast("bigint"))
-    return F.when(wide.between(INT32_MIN, INT32_MAX), wide.cast("int"))
+    return F.when(col(c).rlike(INTEGER), col(c).try_cast("int"))
 
 
 def money_value(c: str | Column) -> Column:
     """Text that is a number, kept to four decimals; NULL if not a number or too large."""
-    return F.when(is_number(c), stripped(c).try_cast("decimal(18,4)"))
+    return F.when(is_number(c), col(c).try_cast("decimal(18,4)"))
 
 
 def rounded_int(value: Column) -> Column:
@@ -84,21 +80,13 @@ def sale_date(c: str | Column) -> Column:
     The calendar date must exist and the time of day must be valid.
     """
     c = col(c)
-    m = F.coalesce(c.rlike(SALE_TIME), F.lit(False))
-    day = F.try_to_date(F.regexp_extract(c, SALE_TIME, 1), "yyyy-MM-dd")
-    has_time = F.regexp_extract(c, SALE_TIME, 2) != ""
-    hh = F.regexp_extract(c, SALE_TIME, 3).try_cast("int")
-    mm = F.regexp_extract(c, SALE_TIME, 4).try_cast("int")
-    ss = F.regexp_extract(c, SALE_TIME, 5).try_cast("int")
-    time_ok = ~has_time | ((hh <= 23) & (mm <= 59) & (ss <= 59))
-    return F.when(m & time_ok, day)
+    return F.when(c.rlike(SALE_TIME), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def sale_hour(c: str | Column) -> Column:
     """Hour written in a valid sale time, NULL when the text has no time of day."""
     c = col(c)
-    has_time = F.coalesce(c.rlike(SALE_TIME), F.lit(False)) & (F.regexp_extract(c, SALE_TIME, 2) != "")
-    return F.when(has_time, F.regexp_extract(c, SALE_TIME, 3).try_cast("int"))
+    return F.when(c.rlike(SALE_TIME), F.substring(c, 12, 2).try_cast("int"))
 
 
 def default_label(c: str | Column, label: str) -> Column:

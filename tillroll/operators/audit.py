@@ -25,14 +25,13 @@ def key_text(keys: Sequence[str]):
 def key_violations(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     """One row per key value held by several rows ('repeated') or with a NULL part ('null key')."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.first(any_null).alias("_null"))
-    repeated = counted.filter("rows > 1").select(
-        F.lit(table).alias("table_name"), key_text(keys).alias("key_value"), "rows", F.lit("repeated").alias("problem")
+    problems = F.array_compact(
+        F.array(F.when(F.col("rows") > 1, F.lit("repeated")), F.when(any_null, F.lit("null key")))
     )
-    null_key = counted.filter("_null").select(
-        F.lit(table).alias("table_name"), key_text(keys).alias("key_value"), "rows", F.lit("null key").alias("problem")
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.select(
+        F.lit(table).alias("table_name"), key_text(keys).alias("key_value"), "rows", F.explode(problems).alias("problem")
     )
-    return repeated.unionByName(null_key)
 
 
 def orphan_count(

@@ -23,6 +23,7 @@ from tillroll.config import Settings
 from tillroll.functions.text import (
     default_label,
     int32_value,
+    is_true,
     is_digits,
     money_value,
     number_value,
@@ -78,9 +79,7 @@ def _non_negative_int(chain: RuleChain, rule: str, column: str, error: str | Non
     Negative numbers are logged under ``error`` (when given); any other failure
     leaves silently.
     """
-    value = number_value(column)
-    as_int = int32_value(column)
-    chain.drop(rule, ~(value >= 0) | value.isNull() | as_int.isNull(), error=error, logged=value < 0)
+    chain.drop(rule, ~is_true(int32_value(column) >= 0), error=error, logged=number_value(column) < 0)
     chain.with_columns(**{column: int32_value(column)})
 
 
@@ -188,15 +187,15 @@ def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame, *, accept_is
     firsts = firsts.withColumn("_pos", F.col("pos")).join(_known(pos, "pos"), "_pos", "left")
     chain = RuleChain("stock", firsts, columns, reuse=False)
     pid = int32_value("product_id")
-    chain.drop("bad_product_id", pid.isNull() | (pid < 0))
+    chain.drop("bad_product_id", ~is_true(pid >= 0))
     chain.with_columns(product_id=pid)
     qty = number_value("available_quantity")
-    chain.drop("bad_quantity", ~(qty >= 0) | qty.isNull() | rounded_int(qty).isNull())
+    chain.drop("bad_quantity", ~is_true((qty >= 0) & rounded_int(qty).isNotNull()))
     chain.with_columns(available_quantity=rounded_int(qty))
     cost = number_value("cost_per_item")
     chain.drop(
         "bad_cost",
-        ~(cost > 0) | cost.isNull() | money_value("cost_per_item").isNull(),
+        ~is_true((cost > 0) & money_value("cost_per_item").isNotNull()),
         error=bad_format("cost_per_item"),
         logged=cost <= 0,
     )
@@ -253,11 +252,11 @@ def clean_goods_received(raw: DataFrame, product: DataFrame, pos: DataFrame) ->
     chain.drop("empty_delivery", delivery.isNull() | delivery.isin("", "NULL"))
     chain.drop("bad_day", serial_day("received_on").isNull())
     pid = int32_value("product_id")
-    chain.drop("bad_product_id", pid.isNull() | (pid < 0))
+    chain.drop("bad_product_id", ~is_true(pid >= 0))
     units = number_value("received_quantity")
-    chain.drop("bad_quantity", ~(units > 0) | units.isNull() | rounded_int(units).isNull())
+    chain.drop("bad_quantity", ~is_true((units > 0) & rounded_int(units).isNotNull()))
     cost = number_value("cost_per_item")
-    chain.drop("bad_cost", ~(cost > 0) | cost.isNull() | money_value("cost_per_item").isNull())
+    chain.drop("bad_cost", ~is_true((cost > 0) & money_value("cost_per_item").isNotNull()))
     chain.drop("unknown_product", F.col("_known_product_id").isNull())
     chain.drop("unknown_store", F.col("_known_pos").isNull())
     chain.with_columns(
@@ -295,7 +294,7 @@ def check_transactions(raw: DataFrame, product: DataFrame, *, returns: bool = Fa
         value = number_value(money)
         chain.drop(
             f"bad_{money}",
-            ~(value > 0) | value.isNull() | money_value(money).isNull(),
+            ~is_true((value > 0) & money_value(money).isNotNull()),
             error=bad_format(money),
             logged=value <= 0,
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,13 +45,13 @@ def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 def read_csv_extract(
     spark: SparkSession, path: str, table: str, *, row_number_column: str | None = None
 ) -> DataFrame:
-    """A customer CSV file (header line skipped) with the table's declared text columns.
+    """A customer CSV file, or a folder of them, with the table's declared text columns.
 
-    An unquoted empty field is NULL and a quoted empty field is ''.  The row
-    order is taken from ``row_number_column`` when the file carries one.
-    Otherwise rows are numbered in file order, which is well defined for a
-    single file: Spark reads its splits in offset order and numbers rows
-    within each split in order.
+    Every file starts with a header line.  An unquoted empty field is NULL and a
+    quoted empty field is ''; quoted values may hold commas, line breaks and
+    doubled quotes.  A record with too few or too many fields stops the read.
+    The row order is taken from ``row_number_column`` when the files carry one.
+    Otherwise it is that of the records, files in name order.
     """
     columns = list(RAW_COLUMNS[table])
     fields = [T.StructField(c, T.StringType(), True) for c in columns]
@@ -61,17 +61,23 @@ def read_csv_extract(
         spark.read.schema(T.StructType(fields))
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
-        .option("multiLine", False)
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
         .csv(path)
     )
-    order = (
-        F.col(row_number_column).try_cast("bigint")
-        if row_number_column
-        else F.monotonically_increasing_id()
+    if row_number_column:
+        return df.select(*columns, F.col(row_number_column).try_cast("bigint").alias("src_row"))
+    # One task reads a whole file, so the low 33 bits of the generated ids follow its records.
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("_file"))
+    files = files.withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("bigint"))
+    rows = df.select(
+        *columns, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id")
     )
-    return df.select(*columns, order.alias("src_row"))
+    position = F.shiftleft("_number", 33) + F.col("_id").bitwiseAND(F.lit(2**33 - 1))
+    return rows.join(files, "_file").select(*columns, position.alias("src_row"))
 
 
 def read_jdbc_extract(
