@@ -4,18 +4,17 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tillroll.llm.suffix_tree import SuffixTree, learn, scores, token_hashes
+from tillroll.llm.suffix_tree import learn, pair_hashes, predict, scores, token_hashes, tree_nodes
 
 
-def test_baseline_is_exact_whether_words_are_common_or_joined(documents):
+def test_baseline_is_exact_whatever_the_tree_holds(documents):
     texts = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "")) + ["\n"] for r in documents.collect()}
     counts = Counter(w for k, t in texts.items() if k % 4 for w in t)
     n, v = counts.total(), len(counts)
-    for share in (1e-6, 0.01):
-        for r in scores(documents, F.col("doc_id") % 4 == 0, least_share=share).collect():
+    for least in (2, 30):
+        for r in scores(documents, F.col("doc_id") % 4 == 0, least_count=least).collect():
             tokens = texts[r.doc_id]
             assert r.held_out == (r.doc_id % 4 == 0)
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in counts for w in tokens), n)
@@ -43,41 +42,55 @@ def _texts(seed: int, n: int) -> list[str]:
     return [" ".join(pick.choice(["a b", "b a c", "c", "d d"]) for _ in range(30)) for _ in range(n)]
 
 
-def _tree(spark, texts: list[str], parts: int, least_share: float) -> tuple[SuffixTree, Counter]:
+def _levels(spark, texts: list[str], parts: int, least_count: int):
     words = Counter(t for text in texts for t in token_hashes(text).tolist())
-    common = {w: n for w, n in words.items() if n >= least_share * words.total()}
-    table = pa.table({"what": pa.array(common.keys(), pa.int64()), "n": pa.array(common.values(), pa.int64())})
-    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts)
-    return learn(rows, table, words.total(), least_share), words
+    vocabulary = spark.createDataFrame(list(words.items()), "what long, n long")
+    rows = spark.createDataFrame([(bytearray(token_hashes(t).tobytes()),) for t in texts], "tokens binary").repartition(parts)
+    return vocabulary, learn(rows, vocabulary, words.total(), least_count=least_count), words
 
 
 def test_sequences_are_counted_exactly_however_texts_are_spread(spark):
-    """Every sequence above the least share is there with its full count, and no other."""
+    """Every sequence from the least count on is there with its full count, and no other."""
     texts = _texts(8, 40)
     tokens = [[*text.split(), "\n"] for text in texts]
-    total = sum(map(len, tokens))
-    for parts, share in ((1, 0.01), (7, 0.01), (7, 1e-6)):
-        tree, _ = _tree(spark, texts, parts, share)
-        for size, (numbers, _, _) in enumerate(tree.levels, 2):
+    for parts, least in ((1, 20), (7, 20), (7, 2)):
+        _, levels, _ = _levels(spark, texts, parts, least)
+        for size, level in enumerate(levels, 2):
             seen = Counter(tuple(t[i : i + size]) for t in tokens for i in range(len(t) - size + 1))
-            assert len(numbers.keys) == sum(n >= max(2, share * total) for n in seen.values())
-        assert sorted(tree.n.tolist()) == sorted(n for n in seen.values() if n >= max(2, share * total))
+            assert sorted(r.n for r in level.collect()) == sorted(n for n in seen.values() if n >= least)
 
 
 def test_probabilities_add_up(spark):
     """After any context, the known words and the unknown one together have probability one."""
     discount = 0.75
-    tree, words = _tree(spark, _texts(5, 20), 3, 1e-6)
-    assert all(own.any() for _, _, own in tree.levels[:2])
+    vocabulary, levels, words = _levels(spark, _texts(5, 20), 3, 2)
+    assert all(level.filter("own > 0").count() for level in levels[:2])
+    what, own_chance, given = (np.array(c) for c in zip(*sorted((r.what, r.own, r.given) for r in tree_nodes(vocabulary, levels).collect())))
     for context in ("", "a", "b a", "c a b", "d d d", "unheard"):
         own = token_hashes(context)[:-1]
         total = 0.0
-        for what, n in [*words.items(), (12345, discount * (len(words) + 1))]:
-            a, b = tree.predict(np.append(own, what))
+        for token, n in [*words.items(), (12345, discount * (len(words) + 1))]:
+            a, b = predict(np.append(own, token), what, own_chance, given)
             total += a[-1] + b[-1] * (n - discount) / words.total()
         assert math.isclose(total, 1, rel_tol=1e-9)
 
 
+def test_rare_sequences_count_in_a_large_corpus(spark):
+    """Four occurrences among six million tokens are enough to predict a word."""
+    filler = spark.range(300).selectExpr("id AS doc_id", "repeat('so it goes on ', 5000) AS text")
+    rare = spark.createDataFrame([(1000 + i, "quartz anvil" if i < 5 else f"anvil other{i}") for i in range(9)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in scores(filler.unionAll(rare), F.col("doc_id") == 1004).filter("doc_id >= 1000").collect()}
+    assert rows[1004].train_tokens > 6_000_000
+    assert rows[1004].score > -8  # about -6 for the first word, and little for the second and the end
+
+
+def test_pair_hashes_are_those_of_spark(spark):
+    pairs = np.random.default_rng(4).integers(-(1 << 63), (1 << 63) - 1, (50, 2))
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs.tolist())], "i int, a long, b long")
+    got = [r.h for r in rows.select("i", F.xxhash64("a", "b").alias("h")).orderBy("i").collect()]
+    assert got == pair_hashes(pairs[:, 0].copy(), pairs[:, 1].copy()).tolist()
+
+
 def test_no_rows_and_nothing_to_learn_from(documents, no_documents):
     assert scores(no_documents, F.lit(False)).count() == 0
     rows = scores(documents, F.lit(True)).collect()

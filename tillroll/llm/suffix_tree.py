@@ -1,12 +1,16 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The tree predicts a text's next word from the longest run of words before it
-that earned a state of its own.  A run earns one when it is frequent and some
-word follows it clearly more often than it follows the run's next shorter
-suffix.  A state knows those words; the rest of its probability goes to what the
+that earned a state of its own.  A run earns one when some word follows it
+repeatedly and clearly more often than it follows the run's next shorter suffix.
+A state knows those words; the rest of its probability goes to what the
 shorter suffix predicts, down to each word's own frequency.  Words that the
 training texts never had count as one unknown word.
 
+The tree grows with the training texts, so it is a table that no task holds
+whole.  Texts are scored in batches, each with the part of the tree that its own
+sequences ask for.
+
 Beside it stands the plain baseline: each word's own frequency, plus one.
 """
 
@@ -17,6 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +31,10 @@ from tillroll.llm.common import column_type, stored, words
 END = b"\n"
 #: Longest context, in words.
 DEPTH = 3
-_BATCH_TOKENS, _SCORED_TOKENS = 4_000_000, 200_000
+_COUNTED_TOKENS, _SCORED_TOKENS = 4_000_000, 500_000
 _END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64)
+#: A filter has 64 bits in each of so many numbers.
+_FILTER_BITS = 21
 
 
 def token_hashes(text: str | None) -> np.ndarray:
@@ -36,145 +43,139 @@ def token_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
 
 
-class Lookup:
-    """Values by 64-bit key, with a table of key bits that settles most misses."""
+def _mixed(value: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
+    a, b, c = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
+    h = value * b
+    h = (h << np.uint64(31) | h >> np.uint64(33)) * a
+    h ^= seed + np.uint64(0x27D4EB2F165667C5 + 8)
+    h = (h << np.uint64(27) | h >> np.uint64(37)) * a + np.uint64(0x85EBCA77C2B2AE63)
+    h = (h ^ h >> np.uint64(33)) * b
+    h = (h ^ h >> np.uint64(29)) * c
+    return h ^ h >> np.uint64(32)
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self.keys & 0x3FFFFF] = True
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the keys that are there, and their values."""
-        at = np.flatnonzero(self.maybe[keys & 0x3FFFFF])
-        place = np.searchsorted(self.keys, keys[at])
-        place[place == len(self.keys)] = 0
-        there = self.keys[place] == keys[at] if len(self.keys) else np.zeros(0, bool)
-        return at[there], self.values[place[there]]
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for two columns of longs."""
+    return _mixed(second.view(np.uint64), _mixed(first.view(np.uint64), np.uint64(42))).view(np.int64)
 
 
-class SuffixTree:
-    """Frequent words, and the frequent sequences of two to four words made of them.
+def sequences(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For two words and more: where sequences end, their keys, and those of their contexts and suffixes.
 
-    A sequence's key is made of two numbers: that of its context (the sequence
-    without its last word) among those one word shorter, and that of its last
-    word.  The tree grows by one word at a time from exact counts.  A word
-    becomes known to a context if the evidence that it follows more often than
-    the next shorter context predicts is at least ``least_gain`` times log2 of
-    the training tokens, in bits.
+    A context is the sequence without its last word, a suffix the one without
+    its first.  The two make up its key.  No sequence crosses the end of a text.
     """
+    at, keys = np.arange(len(tokens)), tokens
+    for _ in range(DEPTH):
+        follows = np.flatnonzero((at[1:] == at[:-1] + 1) & (tokens[at[:-1]] != _END_HASH))
+        at, context, suffix = at[follows + 1], keys[follows], keys[follows + 1]
+        keys = pair_hashes(context, suffix)
+        yield at, keys, context, suffix
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """Bits of the keys in ``what``, of one size however many there are; it only ever lets too many pass."""
+    low = F.col("what").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
+    bit = F.expr(f"shiftleft(1L, int(shiftright(what, {_FILTER_BITS}) & 63))")
+    found = keys.groupBy(low.alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(1 << _FILTER_BITS, np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
 
-    def __init__(self, kinds: np.ndarray, n: np.ndarray, n_train: int, *, discount: float = 0.75, least_gain: float = 1.0):
-        self.words = Lookup(kinds, np.arange(len(kinds)))
-        self.discount, self.least_bits = discount, least_gain * np.log2(max(n_train, 2))
-        #: Per length: numbers by key, what each context leaves to shorter ones, and each sequence's own probability.
-        self.levels: list[tuple[Lookup, np.ndarray, np.ndarray]] = []
-        self.n, self.chance, self.suffix = n, n / max(n_train, 1), np.zeros(len(n), np.int64)
-
-    def grow(self, keys: np.ndarray, n: np.ndarray) -> None:
-        """Add the frequent sequences that are one word longer than the longest so far."""
-        context, last = np.divmod(keys, max(len(self.words.keys), 1))
-        suffix = last
-        if self.levels:
-            shorter = self.suffix[context] * len(self.words.keys) + last
-            suffix = self.levels[-1][0].find(shorter)[1]
-        times = self.n[context]
-        chance = n / times
-        known = n * np.log2(chance / self.chance[suffix]) >= self.least_bits
-        own = np.where(known, (n - self.discount) / times, 0.0)
-        rest = 1 - np.bincount(context, own, len(self.n))
-        self.levels.append((Lookup(keys, np.arange(len(keys))), rest, own))
-        self.n, self.chance, self.suffix = n, chance, suffix
-
-    def _words(self, tokens: np.ndarray) -> np.ndarray:
-        last = np.full(len(tokens), -1)
-        at, number = self.words.find(tokens)
-        last[at] = number
-        return last
-
-    def _longer(self, tokens: np.ndarray, last: np.ndarray, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's context, the tokens whose context and suffix are both frequent, and the keys they form."""
-        context = np.full(len(tokens), -1)
-        context[1:] = np.where(tokens[:-1] == _END_HASH, -1, sequence[:-1])
-        at = np.flatnonzero((context >= 0) & (sequence >= 0))
-        return context, at, context[at] * len(self.words.keys) + last[at]
-
-    def _walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the numbers of the sequences that end at each token and of their contexts; -1 if rare."""
-        last = sequence = self._words(tokens)
-        yield last, sequence
-        for numbers, _, _ in self.levels:
-            context, at, keys = self._longer(tokens, last, sequence)
-            found, number = numbers.find(keys)
-            sequence = np.full(len(tokens), -1)
-            sequence[at[found]] = number
-            yield context, sequence
-
-    def candidates(self, tokens: np.ndarray) -> np.ndarray:
-        """Keys of all sequences one word longer than the longest so far that can be frequent."""
-        *_, (_, sequence) = self._walk(tokens)
-        return self._longer(tokens, self._words(tokens), sequence)[2]
-
-    def predict(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, a and b such that its probability is a + b times that of its own frequency."""
-        a, b, steps = np.zeros(len(tokens)), np.ones(len(tokens)), self._walk(tokens)
-        next(steps)
-        for (context, sequence), (_, rest, own) in zip(steps, self.levels):
-            at = np.flatnonzero(context >= 0)
-            left = rest[context[at]]
-            a[at] *= left
-            b[at] *= left
-            at = np.flatnonzero(sequence >= 0)
-            a[at] += own[sequence[at]]
-        return a, b
-
-
-def _count(keys_of: Callable[[np.ndarray], np.ndarray]):
-    """Counts the keys that a task's tokens give, many texts at a time."""
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return bits[keys & ((1 << _FILTER_BITS) - 1)] >> (keys >> _FILTER_BITS & 63) & 1 == 1
+
+
+def _counts(texts: DataFrame, keys_of: Callable[[np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """Counts the keys that the texts' tokens give, many texts at a time; the first of ``keys_of`` tells them apart."""
 
     def counted(seen: list[np.ndarray]) -> pa.RecordBatch:
-        what, n = np.unique(keys_of(np.concatenate(seen)), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(what), pa.array(n.astype(np.int64))], names=["what", "n"])
+        keys, *parts = keys_of(np.concatenate(seen))
+        what, first, n = np.unique(keys, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([*(pa.array(p[first]) for p in parts or [keys]), pa.array(n.astype(np.int64))], names=[*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, size = [], 0
         for batch in batches:
-            for text in batch.column(0):
-                seen.append(token_hashes(text.as_py()))
+            for tokens in batch.column(0):
+                seen.append(np.frombuffer(tokens.as_py(), np.int64))
                 size += len(seen[-1])
-                if size >= _BATCH_TOKENS:
+                if size >= _COUNTED_TOKENS:
                     yield counted(seen)
                     seen, size = [], 0
         if seen:
             yield counted(seen)
 
-    return run
+    return texts.select("tokens").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def _counts(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    return texts.mapInArrow(_count(keys_of), "what long, n long").groupBy("what").agg(F.sum("n").alias("n"))
+def learn(training: DataFrame, vocabulary: DataFrame, n_train: int, *, least_count: int = 2, discount: float = 0.75, least_gain: float = 1.0) -> list[DataFrame]:
+    """Count the sequences of two words, three and so on, reading the tokens once for each length.
 
+    All sequences that occur ``least_count`` times are there, with exact counts.
+    A word becomes known to a context (``own`` is over 0) if the evidence that
+    it follows more often than the next shorter context predicts is at least
+    ``least_gain`` times log2 of the training tokens, in bits.
+    """
+    spark, levels = training.sparkSession, []
+    shorter = vocabulary.filter(F.col("n") >= least_count).withColumn("chance", F.col("n") / F.lit(max(n_train, 1)))
+    n, chance = F.col("n"), F.col("n") / F.col("times")
+    for length in range(DEPTH):
+        # A sequence is at most as frequent as its context and its suffix.
+        sent = spark.sparkContext.broadcast(_filter(shorter))
+
+        def candidates(tokens: np.ndarray, length: int = length, sent=sent) -> list[np.ndarray]:
+            *_, (_, keys, context, suffix) = (s for _, s in zip(range(length + 1), sequences(tokens)))
+            at = np.flatnonzero(_passes(sent.value, context) & _passes(sent.value, suffix))
+            return [keys[at], context[at], suffix[at]]
+
+        counted = _counts(training, candidates, ["context", "suffix"]).filter(n >= least_count)
+        known = n * F.log2(chance / F.col("expected")) >= least_gain * float(np.log2(max(n_train, 2)))
+        level = (
+            counted.join(shorter.select(F.col("what").alias("context"), F.col("n").alias("times")), "context")
+            .join(shorter.select(F.col("what").alias("suffix"), F.col("chance").alias("expected")), "suffix")
+            .select(F.xxhash64("context", "suffix").alias("what"), "context", "n", chance.alias("chance"), F.when(known, (n - discount) / F.col("times")).otherwise(0.0).alias("own"))
+        )
+        shorter = stored(level, "sequences")
+        levels.append(shorter)
+        sent.unpersist()
+    return levels
+
+
+def tree_nodes(vocabulary: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """One row per word or sequence: its count as a word, its own probability, and what it gives to the words it knows."""
+    none = F.lit(0.0)
+    nodes = vocabulary.select("what", "n", none.alias("own"), none.alias("given"))
+    for level in levels:
+        known = level.filter("own > 0")
+        nodes = nodes.unionAll(known.select("what", F.lit(0).cast("long"), "own", none))
+        nodes = nodes.unionAll(known.groupBy("context").agg(F.sum("own").alias("given")).select("context", F.lit(0).cast("long"), none, "given"))
+    return nodes.groupBy("what").agg(*(F.sum(c).alias(c) for c in ("n", "own", "given")))
 
-def learn(texts: DataFrame, common: pa.Table, n_train: int, least_share: float, **options: float) -> SuffixTree:
-    """Grow a tree by one word at a time, reading the texts once for each.
 
-    A sequence is at most as frequent as its context and its suffix, so only
-    those made of frequent ones are counted, and those exactly.  The driver
-    receives at most 1 / ``least_share`` sequences of each length.
+def predict(tokens: np.ndarray, what: np.ndarray, own: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, a and b such that its probability is a + b times that of its own frequency.
+
+    ``what`` is sorted and has all nodes that the tokens' sequences need.
     """
-    tree = SuffixTree(common["what"].to_numpy(), common["n"].to_numpy(), n_train, **options)
-    for _ in range(DEPTH):
-        sent = texts.sparkSession.sparkContext.broadcast(tree)
-        counts = _counts(texts, lambda tokens: sent.value.candidates(tokens))
-        frequent = counts.filter(F.col("n") >= max(2, least_share * n_train)).toArrow()
-        tree.grow(frequent["what"].to_numpy(), frequent["n"].to_numpy())
-        sent.unpersist()
-    return tree
+
+    def found(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        if not len(what):
+            return np.zeros(len(keys))
+        place = np.minimum(np.searchsorted(what, keys), len(what) - 1)
+        return np.where(what[place] == keys, values[place], 0.0)
+
+    a, b = np.zeros(len(tokens)), np.ones(len(tokens))
+    for at, keys, context, _ in sequences(tokens):
+        rest = 1 - found(context, given)
+        a[at] = a[at] * rest + found(keys, own)
+        b[at] *= rest
+    return a, b
 
 
 def scores(
-    docs: DataFrame, held_out: Column, *, least_share: float = 1e-6, discount: float = 0.75, key: str = "doc_id", text: str = "text", **tree: float
+    docs: DataFrame, held_out: Column, *, least_count: int = 2, discount: float = 0.75, key: str = "doc_id", text: str = "text", **tree: float
 ) -> DataFrame:
     """Score every whole text by a suffix tree and a word baseline, both learnt from the texts not held out.
 
@@ -184,85 +185,77 @@ def scores(
     log10 probability of the tokens; by its own frequency, a known word has
     (c - ``discount``) / N and the unknown word has what the known ones gave up.
 
-    Words are counted by 64-bit hashes.  Words and sequences that make up at
-    least ``least_share`` of the training tokens, so at most 1 / ``least_share``
-    of each length, go to every task; counts of rarer words are joined.  A
-    missing text is an empty one, and repeated rows are learnt and scored as
-    often as they occur.
+    Words are counted by 64-bit hashes.  The tree has every sequence that
+    occurs ``least_count`` times and says something new, at any size of the
+    input.  A missing text is an empty one, and repeated rows are learnt and
+    scored as often as they occur.
     """
-    spark = docs.sparkSession
-    held_out = F.coalesce(held_out, F.lit(False))
-    training = docs.filter(~held_out).select(text)
-    vocabulary = stored(_counts(training, lambda tokens: tokens), "vocabulary")
+    spark, kind = docs.sparkSession, column_type(docs, key)
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            lots, tokens = [], []
+            for value in batch.column(2):
+                tokens.append(token_hashes(value.as_py()).tobytes())
+                lots.append(lot)
+                size += len(tokens[-1]) // 8
+                if size >= _SCORED_TOKENS:
+                    lot, size = lot + 1, 0
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lots, pa.int64()), pa.array(tokens, pa.binary())], names=["id", "held_out", "lot", "tokens"])
+
+    rows = docs.select(key, F.coalesce(held_out, F.lit(False)).alias("held_out"), text)
+    texts = stored(rows.mapInArrow(tokenise, f"id {kind}, held_out boolean, lot long, tokens binary"), "tokens")
+    training = texts.filter("NOT held_out")
+    vocabulary = stored(_counts(training, lambda tokens: [tokens], ["what"]), "vocabulary")
     n_train, n_kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unknown = max(discount * n_kinds, 1.0)
-    common = vocabulary.filter(F.col("n") >= least_share * n_train).toArrow()
-    sent = spark.sparkContext.broadcast(
-        (learn(training, common, n_train, least_share, discount=discount, **tree), Lookup(common["what"].to_numpy(), common["n"].to_numpy()))
-    )
+    nodes = stored(tree_nodes(vocabulary, learn(training, vocabulary, n_train, least_count=least_count, discount=discount, **tree)), "tree")
+    sent = spark.sparkContext.broadcast(_filter(nodes))
 
-    def together(texts: pa.RecordBatch, seen: list[np.ndarray]) -> pa.RecordBatch:
-        model, frequency = sent.value
-        tokens, starts = np.concatenate(seen), np.cumsum([0, *map(len, seen[:-1])])
-        a, b = model.predict(tokens)
-        more = n_train * a / b
-        at, c = frequency.find(tokens)
-        rare, base, own = np.ones(len(tokens), np.int64), np.zeros(len(tokens)), np.log10(b)
-        rare[at] = 0
-        base[at] = np.log10(c + 1.0)
-        own[at] += np.log10(c - discount + more[at])
-        unknown_at, n_rare = np.flatnonzero(rare), np.add.reduceat(rare, starts)
-        lists = pa.array(np.cumsum([0, *n_rare]), pa.int32())
-        lengths = np.diff([*starts, len(tokens)])
-        sums = lengths, lengths - n_rare, np.add.reduceat(base, starts), np.add.reduceat(own, starts)
-        rest = (pa.ListArray.from_arrays(lists, pa.array(v[unknown_at], t)) for v, t in ((tokens, pa.int64()), (more, pa.float32())))
-        return pa.RecordBatch.from_arrays([texts.column(0), texts.column(2), *map(pa.array, sums), *rest], names=names)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def asked(lot: int, seen: list[np.ndarray]) -> pa.RecordBatch:
+            tokens = np.concatenate(seen)
+            keys = np.unique(np.concatenate([tokens, *(k for _, k, _, _ in sequences(tokens))]))
+            keys = keys[_passes(sent.value, keys)]
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), lot)), pa.array(keys)], names=["lot", "what"])
+
+        lot, seen = None, []
         for batch in batches:
-            seen, size, first = [], 0, 0
-            for row, text in enumerate(batch.column(1), 1):
-                seen.append(token_hashes(text.as_py()))
-                size += len(seen[-1])
-                if size >= _SCORED_TOKENS or row == batch.num_rows:
-                    yield together(batch.slice(first, len(seen)), seen)
-                    seen, size, first = [], 0, row
-
-    names = ["id", "held_out", "n_tokens", "n_known", "log_base", "log_score", "rare", "more"]
-    scored = docs.select(key, text, held_out.alias("held_out")).mapInArrow(
-        score,
-        f"id {column_type(docs, key)}, held_out boolean, n_tokens long, n_known long, log_base double, log_score double, rare array<long>, more array<float>",
-    )
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
-    n = F.col("n")
-    rare = (
-        scored.select("row", F.explode(F.arrays_zip("rare", "more")).alias("r"))
-        .select("row", F.col("r.rare").alias("what"), F.col("r.more").alias("more"))
-        .join(vocabulary, "what", "left")
-        .groupBy("row")
-        .agg(
-            F.count(n).alias("rare_known"),
-            F.sum(F.log10(F.coalesce(n, F.lit(0)) + 1.0)).alias("rare_base"),
-            F.sum(F.log10(F.coalesce(n - discount, F.lit(unknown)) + F.col("more"))).alias("rare_score"),
-        )
-    )
+            for now, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if now != lot and seen:
+                    yield asked(lot, seen)
+                    seen = []
+                lot = now
+                seen.append(np.frombuffer(tokens.as_py(), np.int64))
+        if seen:
+            yield asked(lot, seen)
 
-    def total(name: str, more: str) -> Column:
-        return F.col(name) + F.coalesce(F.col(more), F.lit(0))
-
-    def share(size: int) -> Column:
-        return F.col("n_tokens") * F.log10(F.lit(float(max(size, 1))))
-
-    return (
-        scored.drop("rare", "more")
-        .join(rare, "row", "left")
-        .select(
-            F.col("id").alias(key),
-            "held_out",
-            "n_tokens",
-            total("n_known", "rare_known").alias("n_known"),
-            F.lit(n_train).cast("long").alias("train_tokens"),
-            (total("log_base", "rare_base") - share(n_train + n_kinds + 1)).alias("base_score"),
-            (total("log_score", "rare_score") - share(n_train)).alias("score"),
+    def score(own_texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("what")
+        # A lot whose texts were read by two tasks has asked for some nodes twice.
+        what, n, own, given = (answers[c].to_numpy() for c in ("what", "n", "own", "given"))
+        seen = [np.frombuffer(t.as_py(), np.int64) for t in own_texts["tokens"]]
+        tokens, starts = np.concatenate(seen), np.cumsum([0, *map(len, seen[:-1])])
+        a, b = predict(tokens, what, own, given)
+        c = np.zeros(len(tokens), np.int64)
+        if len(what):
+            place = np.minimum(np.searchsorted(what, tokens), len(what) - 1)
+            c = np.where(what[place] == tokens, n[place], 0)
+        frequency = np.where(c > 0, c - discount, unknown)
+        size, lengths = max(n_train, 1), np.diff([*starts, len(tokens)])
+        columns = (
+            lengths,
+            np.add.reduceat((c > 0).astype(np.int64), starts),
+            np.full(len(seen), n_train, np.int64),
+            np.add.reduceat(np.log10((c + 1) / (n_train + n_kinds + 1)), starts),
+            np.add.reduceat(np.log10(a + b * frequency / size), starts),
         )
+        return pa.table([own_texts["id"], own_texts["held_out"], *map(pa.array, columns)], names=["id", "held_out", *names])
+
+    names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    answers = texts.select("lot", "tokens").mapInArrow(ask, "lot long, what long").join(nodes, "what")
+    scored = texts.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(
+        score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
+    return scored.withColumnRenamed("id", key)
