@@ -36,5 +36,16 @@ def test_symbol_soup_is_rejected_and_prose_kept(spark, tokenizers):
     assert kept == set(range(60))
 
 
+def test_texts_that_say_little_for_their_length_are_rejected(spark, tokenizers):
+    """Long texts of few words have more entropy than short good ones, yet too little for their length."""
+    pick = random.Random(2)
+    prose = [a + b for a in "stone river house bread winter story people garden".split() for b in "s ly ful less ness ward like man".split()]
+    rows = [(i, " ".join(pick.sample(prose, 25) if i % 2 else pick.choices(prose, k=600)), "en") for i in range(80)]
+    rows += [(100 + i, " ".join(pick.choice(prose[:24]) for _ in range(600)), "en") for i in range(4)]
+    judged = {r.doc_id: r for r in judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), tokenizers).collect()}
+    assert not any(r.base_failed for r in judged.values())
+    assert {i for i, r in judged.items() if r.kept} == set(range(80))
+
+
 def test_no_rows(no_documents, tokenizers):
     assert judge(no_documents, tokenizers).count() == 0

@@ -5,12 +5,14 @@ vocabulary knows badly (symbol soup, broken encodings) needs more tokens per
 character and falls back to single bytes; text that repeats itself has little
 token entropy.  All three are measured on whole texts, and a text is rejected
 when one of them lies outside the band of its own language, which is taken from
-all texts of that language.  Counts of words, symbols and repetitions come
+all texts of that language.  Entropy rises with length, so it is compared only
+among texts of similar length.  Counts of words, symbols and repetitions come
 along, with two plain limits on them.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
@@ -27,7 +29,9 @@ _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 _FIT = "chars_per_token double, byte_share double, token_entropy double"
 
 #: Least half-width of each measure's band: as a share of the median, and as it is.
-FLOORS = {"chars_per_token": (0.15, 0.0), "byte_share": (0.0, 0.25), "token_entropy": (0.5, 0.0)}
+FLOORS = {"chars_per_token": (0.15, 0.0), "byte_share": (0.0, 0.25)}
+#: The same for entropy, which has no upper limit.
+ENTROPY_FLOOR = 0.05
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -59,13 +63,16 @@ def vocabulary_fit(text: str, ids: list[int]) -> tuple[float | None, float | Non
     return len(text) / len(tokens), float((tokens < 256).mean()), float(-(share * np.log2(share)).sum())
 
 
-def judge(docs: DataFrame, tokenizer: str, *, width: float = 8.0, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, tokenizer: str, *, width: float = 8.0, entropy_width: float = 2.0, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
     """Whether each text is kept, with everything the verdict rests on.
 
     ``base_failed`` is true below 20 words or when over 30% of the words are in
-    repeated runs.  Other texts are kept if every measure lies within ``width``
-    interquartile ranges of its language's median, or within the least widths
-    in ``FLOORS``.  Texts without a language form a group of their own, and a
+    repeated runs.  Other texts are kept if characters per token and the share
+    of single bytes lie within ``width`` interquartile ranges of their
+    language's median, or within the least widths in ``FLOORS``, and if entropy
+    is at most ``entropy_width`` such ranges (or ``ENTROPY_FLOOR``) below the
+    median of the language's texts whose token counts are in the same half of a
+    doubling.  Texts without a language form a group of their own, and a
     missing or empty text fails.  Repeated rows are judged as often as they
     occur.
     """
@@ -76,28 +83,36 @@ def judge(docs: DataFrame, tokenizer: str, *, width: float = 8.0, key: str = "do
 
         def row(lang: str | None, value: str | None) -> tuple:
             value = value or ""
-            return lang or "", *text_counts(value), *vocabulary_fit(value, encode(value))
+            ids = encode(value)
+            return lang or "", int(2 * math.log2(max(len(ids), 1))), *text_counts(value), *vocabulary_fit(value, ids)
 
         return row
 
-    measured = stored(per_row(docs, [key, language, text], f"language string, {_COUNTS}, {_FIT}", make), "quality")
+    measured = stored(per_row(docs, [key, language, text], f"language string, length_class int, {_COUNTS}, {_FIT}", make), "quality")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    bands = (
-        measured.filter(~failed)
-        .groupBy("language")
-        .agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_quartiles") for m in FLOORS))
-    )
-    inside = F.lit(True)
+    good = measured.filter(~failed)
+    bands = good.groupBy("language").agg(*(_quartiles(m) for m in FLOORS))
+    entropies = good.groupBy("language", "length_class").agg(_quartiles("token_entropy"))
+    inside = _lowest(F.col("token_entropy_quartiles"), entropy_width, ENTROPY_FLOOR) <= F.col("token_entropy")
     for m, floor in FLOORS.items():
         inside &= _in_band(F.col(m), F.col(f"{m}_quartiles"), width, *floor)
     return (
         measured.join(bands, "language", "left")
+        .join(entropies, ["language", "length_class"], "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-        .select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *FLOORS)
+        .select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *FLOORS, "token_entropy")
     )
 
 
+def _quartiles(measure: str) -> Column:
+    return F.percentile_approx(measure, [0.25, 0.5, 0.75], 10_000).alias(f"{measure}_quartiles")
+
+
+def _lowest(quartiles: Column, width: float, share: float) -> Column:
+    return quartiles[1] - F.greatest(width * (quartiles[2] - quartiles[0]), share * quartiles[1])
+
+
 def _in_band(value: Column, quartiles: Column, width: float, share: float, least: float) -> Column:
     median = quartiles[1]
     return F.abs(value - median) <= F.greatest(width * (quartiles[2] - quartiles[0]), share * median, F.lit(least))
