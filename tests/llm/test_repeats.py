@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from tillroll.llm import repeats
 from tillroll.llm.repeats import SuffixArrays, remove_repeats, runs
 
 
@@ -41,6 +42,27 @@ def test_equals_a_plain_search(spark, documents, length):
     assert got == plain_removal(texts, length)
 
 
+def test_a_common_passage_does_not_fill_one_bucket(spark, monkeypatch):
+    """Its edges differ from text to text, but are spread over many groups."""
+    pick, search = random.Random(5), repeats._search_bucket
+
+    def watched(length):
+        run = search(length)
+
+        def small(table):
+            assert table.num_rows < 500
+            return run(table)
+
+        return small
+
+    monkeypatch.setattr(repeats, "_search_bucket", watched)
+    passage = "".join(pick.choice("abcdefgh ") for _ in range(300))
+    texts = {i: f"{pick.random()} {pick.choice('xyz')}{passage}{pick.choice('xyz')} {pick.random()}" for i in range(1500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs, buckets=6).collect()}
+    assert got == plain_removal(texts, 100)
+
+
 def test_runs_cover_every_string_once():
     data = random.Random(1).randbytes(5000)
     _, _, start, n = runs(data, 100).T

@@ -7,6 +7,8 @@ equal anchors.  The strings around one anchor follow each other in the text and
 travel as one run.
 
 * Runs that are equal as a whole need no index; only the first of them does.
+* Where a common passage begins and ends, very many runs differ around one
+  anchor.  Their strings are compared one by one, by hashes that spread them.
 * The strings of the others are indexed in each bucket of anchors by a family
   of suffix arrays.  A new batch gets its own array, which is compared with the
   arrays there by a sorted scan, and arrays of similar size are merged, so that
@@ -28,6 +30,8 @@ from tillroll.llm.common import column_type, per_row, stored
 
 _GRAM = 32
 _CHUNK = 1 << 22
+#: An anchor with more runs than this is too common for one bucket.
+_COMMON = 200
 _PLACE = np.uint64((1 << 24) - 1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,6 +130,29 @@ def _search_bucket(length: int, batch_bytes: int = 1 << 19):
     return run
 
 
+def _string_hashes(length: int):
+    """A 128-bit hash of every string of the segments; ``copy`` if it is in the same batch before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("id", "ascending"), ("start", "ascending")])
+            hashes, counts = [], []
+            for segment in batch.column("segment"):
+                data = segment.as_py()
+                counts.append(len(data) - length + 1)
+                hashes += [xxhash.xxh3_128_digest(data[i : i + length]) for i in range(counts[-1])]
+            row = np.repeat(np.arange(len(counts)), counts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum([0, *counts])[:-1], counts)
+            copy = np.ones(len(row), bool)
+            copy[np.unique(np.array(hashes, "V16").view("<u8").reshape(-1, 2), axis=0, return_index=True)[1]] = False
+            start = batch.column("start").to_numpy()[row] + place
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), pa.array(start), pa.array(hashes, pa.binary()), pa.array(copy)], names=["id", "start", "string", "copy"]
+            )
+
+    return run
+
+
 def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """What is left of every text without the bytes of strings that started earlier.
 
@@ -164,19 +191,26 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
         .filter("copy OR of > 1")
         .withColumn("copy", F.col("copy") | (F.row_number().over(equal) > 1))
         .filter("copy OR versions > 1")
-        .select("id", "anchor", "start", "n", "copy"),
+        .select("id", "anchor", "start", "n", "copy", (F.col("of") > _COMMON).alias("common")),
         "repeated-runs",
     )
     again = repeated.filter("copy").select("id", "start", "n")
-    wanted = repeated.filter("NOT copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
-    segments = (
-        texts.join(wanted, "id")
-        .select("id", "text", F.explode("runs").alias("r"))
-        .select("id", F.pmod("r.anchor", F.lit(buckets)).alias("bucket"), "r.start", F.expr(f"substring(text, int(r.start + 1), int(r.n + {length - 1}))").alias("segment"))
-    )
-    partly = segments.groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long, n long")
 
-    removed = again.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
+    def segments(which: str) -> DataFrame:
+        wanted = repeated.filter(f"NOT copy AND {which}").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
+        return (
+            texts.join(wanted, "id")
+            .select("id", "text", F.explode("runs").alias("r"))
+            .select("id", F.pmod("r.anchor", F.lit(buckets)).alias("bucket"), "r.start", F.expr(f"substring(text, int(r.start + 1), int(r.n + {length - 1}))").alias("segment"))
+        )
+
+    partly = segments("NOT common").groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long, n long")
+    strings = segments("common").select("id", "start", "segment").mapInArrow(_string_hashes(length), f"id {kind}, start long, string binary, copy boolean")
+    # As with runs, a batch sends each string to be compared only once.
+    among = Window.partitionBy("string", F.when(F.col("copy"), F.struct("id", "start"))).orderBy("id", "start")
+    singly = strings.withColumn("later", F.row_number().over(among) > 1).filter("copy OR later").select("id", "start", F.lit(1).cast("long").alias("n"))
+
+    removed = again.unionByName(partly).unionByName(singly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
 
     def make():
         def row(data: bytes, repeated: list[dict] | None) -> tuple:
