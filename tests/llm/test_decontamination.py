@@ -1,6 +1,7 @@
+import random
 from collections import Counter
 
-from tillroll.llm.decontamination import leaks
+from tillroll.llm.decontamination import Passages, leaks
 
 ITEMS = ["one two three four five six seven eight nine ten eleven twelve", "Alpha beta, gamma delta epsilon zeta eta theta iota kappa!", "few words", "", None]
 
@@ -47,6 +48,16 @@ def test_exact_and_near_passages(spark, documents):
     assert {(1000, 0), (1001, 1), (1002, 5), (1003, 2)} <= expected.keys()
 
 
+def test_no_passage_at_the_least_similarity_is_missed():
+    """One changed word in the middle of 49 leaves 40 of 50 shingles in common."""
+    pick = random.Random(9)
+    items = [[f"w{pick.randrange(10**9)}" for _ in range(49)] for _ in range(2000)]
+    passages = Passages([(i, " ".join(item)) for i, item in enumerate(items)], 5, 0.8)
+    for i, item in enumerate(items):
+        found = passages.find(" ".join(["before", *item[:24], "changed", *item[25:], "after"]))
+        assert [(key, round(s, 9)) for key, s, *_ in found] == [(i, 0.8)]
+
+
 def test_empty_tables(documents, no_documents):
     items = documents.selectExpr("doc_id AS item_id", "text")
     assert leaks(no_documents, items).count() == 0
