@@ -22,10 +22,9 @@ def test_best_fill_is_the_best_of_all_choices():
 
 @pytest.mark.parametrize("waiting", [20_000, 4])
 def test_every_token_has_one_place(spark, documents, tokenizers, waiting):
-    extra = spark.createDataFrame([(900, "word " * 700), (901, "<|endoftext|> it's  12  \n\n ünder")], "doc_id long, text string")
+    extra = spark.createDataFrame([(900, "word " * 700), (901, "<|endoftext|> it's  12  \n\n ünder"), (902, "one  <|endoftext|><|endoftext|>two <|endoftext")], "doc_id long, text string")
     docs = documents.select("doc_id", "text").unionAll(extra).selectExpr("*", "0 AS start", "0 AS length")
     tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     ids = {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
     at, sequences = defaultdict(int), defaultdict(list)
     for r in sorted(pack(docs, tokenizers, capacity=256, waiting=waiting).collect(), key=lambda r: (r.doc_id, r.start)):

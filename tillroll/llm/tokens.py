@@ -19,18 +19,26 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
-def ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ids from a ``.json`` or ``.tiktoken`` file; special tokens are left out."""
+def ranks(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Token bytes and their ids from a ``.json`` or ``.tiktoken`` file, and the special tokens that a ``.json`` file names."""
     if path.endswith(".json"):
         with open(path, encoding="utf-8") as f:
             data = json.load(f)
-        special = {t["content"] for t in data["added_tokens"]}
+        special = {t["content"]: t["id"] for t in data["added_tokens"]}
         letters = _printable_bytes()
-        return {bytes(letters[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in special}
+        return {bytes(letters[c] for c in token): i for token, i in data["model"]["vocab"].items() if token not in special}, special
     with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}, {}
 
 
 def byte_level(path: str) -> Callable[[str], list[int]]:
-    """A function from text to token ids; names of special tokens in a text are ordinary text."""
-    return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks(path), special_tokens={}).encode_ordinary
+    """A function from text to token ids; the name of a special token in a text gives that token."""
+    tokens, special = ranks(path)
+    encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        if any(name in text for name in special):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+
+    return encode
