@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, packing, quality, repeats, secrets, sharding, simhash, suffix_tree, urls, warc
+from tillroll.llm import decontamination, merkle, packing, quality, repeats, secrets, sharding, simhash, suffix_tree, urls, warc
 from tillroll.sources.warehouse import scratch_dir
 
 #: Verdict, host and path of the url rules.
@@ -75,3 +75,17 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' tokens packed into training sequences of at most 2048."""
     return packing.pack(_table(spark, folder, "documents"), f"{_tokenizers()}/byte_bpe_50k.json", capacity=2048, end_id=1)
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash tree over all documents, each one's proof, and whether a third of them, altered as a trial, still pass."""
+    docs = _table(spark, folder, "documents")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, merkle.row_hash(*columns[:4], F.translate("text", letters, letters.lower())))
+    leaves = docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("key"), merkle.row_hash(*columns).alias("hash"), F.struct("doc_id", altered.alias("altered")).alias("row"))
+    proved = merkle.proofs(leaves)
+    found = merkle.folded(F.coalesce("row.altered", "hash"), F.col("path"))
+    return proved.select(
+        "row.doc_id", F.col("hash").alias("leaf"), "subroot", "root", merkle.siblings_hash(F.col("path")).alias("proof_sha256"), found.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
