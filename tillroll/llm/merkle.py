@@ -40,7 +40,8 @@ def _numbered(leaves: DataFrame) -> DataFrame:
     Leaves are dealt by ranges, counted in each and numbered within it, so that
     no task holds a group.
     """
-    dealt = stored(leaves.repartitionByRange("group", "key", "hash").withColumn("part", F.spark_partition_id()), "leaves")
+    # Stored first: finding the ranges reads all leaves once more.
+    dealt = stored(stored(leaves, "hashes").repartitionByRange("group", "key", "hash").withColumn("part", F.spark_partition_id()), "leaves")
     group = Window.partitionBy("group")
     before = F.sum("count").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     ranges = dealt.groupBy("group", "part").count().select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, merkle, packing, quality, repeats, secrets, sharding, simhash, suffix_tree, urls, warc
+from tillroll.llm import decontamination, merkle, packing, quality, ranking, repeats, secrets, sharding, simhash, suffix_tree, urls, warc
 from tillroll.sources.warehouse import scratch_dir
 
 #: Verdict, host and path of the url rules.
@@ -89,3 +89,8 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select(
         "row.doc_id", F.col("hash").alias("leaf"), "subroot", "root", merkle.siblings_hash(F.col("path")).alias("proof_sha256"), found.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that each benchmark item finds first by its words."""
+    return ranking.top_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=20)
