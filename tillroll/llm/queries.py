@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, merkle, packing, quality, ranking, repeats, secrets, sharding, simhash, suffix_tree, urls, warc
+from tillroll.llm import decontamination, merkle, packing, personal, quality, ranking, repeats, secrets, sharding, simhash, suffix_tree, urls, warc
 from tillroll.sources.warehouse import scratch_dir
 
 #: Verdict, host and path of the url rules.
@@ -94,3 +94,10 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that each benchmark item finds first by its words."""
     return ranking.top_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), keep=20)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails, ip addresses, card and phone numbers in every document, and identifiers found where those usually stand."""
+    found = personal.scan(_table(spark, folder, "documents"))
+    counts = [personal.count_of(kind, F.col("base")).alias(f"n_{kind}") for kind in personal.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(personal.listed(F.col("base")), 256).alias("base_sha256"), personal.listed(F.col("spans")).alias("spans"))
