@@ -3,10 +3,10 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
-from tillroll.llm.suffix_tree import learn, pair_hashes, predict, scores, token_hashes, tree_nodes
+from tillroll.llm import suffix_tree
+from tillroll.llm.suffix_tree import scores
 
 
 def test_baseline_is_exact_whatever_the_tree_holds(documents):
@@ -39,40 +39,58 @@ def test_contexts_predict_held_out_texts(spark):
 
 def _texts(seed: int, n: int) -> list[str]:
     pick = random.Random(seed)
-    return [" ".join(pick.choice(["a b", "b a c", "c", "d d"]) for _ in range(30)) for _ in range(n)]
-
-
-def _levels(spark, texts: list[str], parts: int, least_count: int):
-    words = Counter(t for text in texts for t in token_hashes(text).tolist())
-    vocabulary = spark.createDataFrame(list(words.items()), "what long, n long")
-    rows = spark.createDataFrame([(bytearray(token_hashes(t).tobytes()),) for t in texts], "tokens binary").repartition(parts)
-    return vocabulary, learn(rows, vocabulary, words.total(), least_count=least_count), words
-
-
-def test_sequences_are_counted_exactly_however_texts_are_spread(spark):
-    """Every sequence from the least count on is there with its full count, and no other."""
-    texts = _texts(8, 40)
-    tokens = [[*text.split(), "\n"] for text in texts]
-    for parts, least in ((1, 20), (7, 20), (7, 2)):
-        _, levels, _ = _levels(spark, texts, parts, least)
-        for size, level in enumerate(levels, 2):
-            seen = Counter(tuple(t[i : i + size]) for t in tokens for i in range(len(t) - size + 1))
-            assert sorted(r.n for r in level.collect()) == sorted(n for n in seen.values() if n >= least)
-
-
-def test_probabilities_add_up(spark):
-    """After any context, the known words and the unknown one together have probability one."""
-    discount = 0.75
-    vocabulary, levels, words = _levels(spark, _texts(5, 20), 3, 2)
-    assert all(level.filter("own > 0").count() for level in levels[:2])
-    what, own_chance, given = (np.array(c) for c in zip(*sorted((r.what, r.own, r.given) for r in tree_nodes(vocabulary, levels).collect())))
-    for context in ("", "a", "b a", "c a b", "d d d", "unheard"):
-        own = token_hashes(context)[:-1]
-        total = 0.0
-        for token, n in [*words.items(), (12345, discount * (len(words) + 1))]:
-            a, b = predict(np.append(own, token), what, own_chance, given)
-            total += a[-1] + b[-1] * (n - discount) / words.total()
-        assert math.isclose(total, 1, rel_tol=1e-9)
+    return [" ".join(pick.choice(["a b", "b a c", "c", "d d", "E f é"]) for _ in range(pick.randrange(1, 30))) for _ in range(n)]
+
+
+def _plain_tree(texts: list[list[str]], least_count: int, discount: float):
+    """A function from the words before and a word to its probability, by counting in dictionaries."""
+    n = Counter(w for t in texts for w in t)
+    total = n.total()
+    follows = Counter((tuple(t[i - k : i]), t[i]) for t in texts for i in range(len(t)) for k in (1, 2, 3) if i >= k)
+    times = Counter()
+    for (context, _), seen in follows.items():
+        times[context] += seen
+
+    def chance(context: tuple, word: str) -> float:
+        return follows[context, word] / times[context] if context else max(n[word] / total, 2**-17)
+
+    def own(context: tuple, word: str) -> float:
+        seen = follows[context, word]
+        good = seen >= least_count and seen * math.log2(chance(context, word) / chance(context[1:], word)) >= math.log2(total)
+        return (seen - discount) / times[context] if good else 0.0
+
+    def probability(context: tuple, word: str) -> float:
+        if not context:
+            return (n[word] - discount if word in n else max(discount * len(n), 1)) / total
+        return own(context, word) + (1 - sum(own(context, w) for w in n)) * probability(context[1:], word)
+
+    return n, probability
+
+
+def test_equals_a_tree_of_dictionaries(spark):
+    """Held-out and training texts have the same scores as by plain counting, and all probabilities add up to one."""
+    texts = [t.lower().split() + ["\n"] for t in _texts(8, 60)]
+    texts[0][0] = "unheard"
+    n, probability = _plain_tree([t for i, t in enumerate(texts) if i % 4], 2, 0.75)
+    rows = spark.createDataFrame([(i, " ".join(t[:-1])) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    for r in scores(rows, F.col("doc_id") % 4 == 0).collect():
+        t = texts[r.doc_id]
+        want = sum(math.log10(probability(tuple(t[max(i - 3, 0) : i]), t[i])) for i in range(len(t)))
+        assert math.isclose(r.score, want, rel_tol=1e-6)
+    for context in ((), ("a",), ("b", "a"), ("c", "a", "b"), ("d", "d", "d"), ("unheard",)):
+        assert math.isclose(sum(probability(context, w) for w in [*n, "new"]), 1, rel_tol=1e-9)
+
+
+def test_frequent_words_have_states_for_parts_of_their_contexts(spark, monkeypatch):
+    """However finely the tree is split, contexts still predict what follows."""
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(_texts(9, 400))], "doc_id long, text string").repartition(3)
+    whole = {r.doc_id: r for r in scores(rows, F.col("doc_id") % 4 == 0).collect()}
+    monkeypatch.setattr(suffix_tree, "BRANCH", 500)
+    monkeypatch.setattr(suffix_tree, "LOT", 300)
+    split = {r.doc_id: r for r in scores(rows, F.col("doc_id") % 4 == 0).collect()}
+    assert all(math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9) and r[:5] == whole[i][:5] for i, r in split.items())
+    before, after = (sum(r.score for r in found.values()) for found in (whole, split))
+    assert abs(after / before - 1) < 0.1 and len(split) == len(whole)
 
 
 def test_rare_sequences_count_in_a_large_corpus(spark):
@@ -84,13 +102,6 @@ def test_rare_sequences_count_in_a_large_corpus(spark):
     assert rows[1004].score > -8  # about -6 for the first word, and little for the second and the end
 
 
-def test_pair_hashes_are_those_of_spark(spark):
-    pairs = np.random.default_rng(4).integers(-(1 << 63), (1 << 63) - 1, (50, 2))
-    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs.tolist())], "i int, a long, b long")
-    got = [r.h for r in rows.select("i", F.xxhash64("a", "b").alias("h")).orderBy("i").collect()]
-    assert got == pair_hashes(pairs[:, 0].copy(), pairs[:, 1].copy()).tolist()
-
-
 def test_no_rows_and_nothing_to_learn_from(documents, no_documents):
     assert scores(no_documents, F.lit(False)).count() == 0
     rows = scores(documents, F.lit(True)).collect()

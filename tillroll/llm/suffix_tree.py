@@ -1,25 +1,29 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The tree predicts a text's next word from the longest run of words before it
-that earned a state of its own.  A run earns one when some word follows it
-repeatedly and clearly more often than it follows the run's next shorter suffix.
-A state knows those words; the rest of its probability goes to what the
-shorter suffix predicts, down to each word's own frequency.  Words that the
-training texts never had count as one unknown word.
-
-The tree grows with the training texts, so it is a table that no task holds
-whole.  Texts are scored in batches, each with the part of the tree that its own
-sequences ask for.
+The tree predicts a text's next word from up to three words before it.  A run of
+words is a state that knows the words which follow it repeatedly and clearly
+more often than they follow the run's next shorter suffix; the rest of its
+probability goes to what the shorter suffix predicts, down to each word's own
+frequency.  Words that the training texts never had count as one unknown word.
+
+All states that can predict a word end in the word before it.  So the corpus is
+dealt once by that word, in windows of four words, and each task counts, tests
+and applies a whole branch of the tree.  What it answers for a window is sent
+back to the lot of texts that asked.  Two things keep a common word or passage
+from filling a task: a lot asks for each window once, however often its texts
+hold it, and a word that is too frequent for one task has several states, told
+apart by a hash of the word before.
 
 Beside it stands the plain baseline: each word's own frequency, plus one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -29,233 +33,241 @@ from tillroll.llm.common import column_type, stored, words
 
 #: Follows the last word of every text.  No word holds a line end.
 END = b"\n"
-#: Longest context, in words.
-DEPTH = 3
-_COUNTED_TOKENS, _SCORED_TOKENS = 4_000_000, 500_000
-_END_HASH = np.uint64(xxhash.xxh3_64_intdigest(END)).astype(np.int64)
-#: A filter has 64 bits in each of so many numbers.
-_FILTER_BITS = 21
-
-
-def token_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of every word of a text and of its end."""
-    tokens = [*words(text), END]
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
-
-
-def _mixed(value: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
-    a, b, c = np.uint64(0x9E3779B185EBCA87), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
-    h = value * b
-    h = (h << np.uint64(31) | h >> np.uint64(33)) * a
-    h ^= seed + np.uint64(0x27D4EB2F165667C5 + 8)
-    h = (h << np.uint64(27) | h >> np.uint64(37)) * a + np.uint64(0x85EBCA77C2B2AE63)
-    h = (h ^ h >> np.uint64(33)) * b
-    h = (h ^ h >> np.uint64(29)) * c
-    return h ^ h >> np.uint64(32)
-
-
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` gives for two columns of longs."""
-    return _mixed(second.view(np.uint64), _mixed(first.view(np.uint64), np.uint64(42))).view(np.int64)
-
-
-def sequences(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For two words and more: where sequences end, their keys, and those of their contexts and suffixes.
-
-    A context is the sequence without its last word, a suffix the one without
-    its first.  The two make up its key.  No sequence crosses the end of a text.
-    """
-    at, keys = np.arange(len(tokens)), tokens
-    for _ in range(DEPTH):
-        follows = np.flatnonzero((at[1:] == at[:-1] + 1) & (tokens[at[:-1]] != _END_HASH))
-        at, context, suffix = at[follows + 1], keys[follows], keys[follows + 1]
-        keys = pair_hashes(context, suffix)
-        yield at, keys, context, suffix
-
-
-def _filter(keys: DataFrame) -> np.ndarray:
-    """Bits of the keys in ``what``, of one size however many there are; it only ever lets too many pass."""
-    low = F.col("what").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
-    bit = F.expr(f"shiftleft(1L, int(shiftright(what, {_FILTER_BITS}) & 63))")
-    found = keys.groupBy(low.alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << _FILTER_BITS, np.int64)
-    out[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return out
-
-
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return bits[keys & ((1 << _FILTER_BITS) - 1)] >> (keys >> _FILTER_BITS & 63) & 1 == 1
-
-
-def _counts(texts: DataFrame, keys_of: Callable[[np.ndarray], list[np.ndarray]], names: list[str]) -> DataFrame:
-    """Counts the keys that the texts' tokens give, many texts at a time; the first of ``keys_of`` tells them apart."""
-
-    def counted(seen: list[np.ndarray]) -> pa.RecordBatch:
-        keys, *parts = keys_of(np.concatenate(seen))
-        what, first, n = np.unique(keys, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(p[first]) for p in parts or [keys]), pa.array(n.astype(np.int64))], names=[*names, "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, size = [], 0
-        for batch in batches:
-            for tokens in batch.column(0):
-                seen.append(np.frombuffer(tokens.as_py(), np.int64))
-                size += len(seen[-1])
-                if size >= _COUNTED_TOKENS:
-                    yield counted(seen)
-                    seen, size = [], 0
-        if seen:
-            yield counted(seen)
-
-    return texts.select("tokens").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-def learn(training: DataFrame, vocabulary: DataFrame, n_train: int, *, least_count: int = 2, discount: float = 0.75, least_gain: float = 1.0) -> list[DataFrame]:
-    """Count the sequences of two words, three and so on, reading the tokens once for each length.
-
-    All sequences that occur ``least_count`` times are there, with exact counts.
-    A word becomes known to a context (``own`` is over 0) if the evidence that
-    it follows more often than the next shorter context predicts is at least
-    ``least_gain`` times log2 of the training tokens, in bits.
+#: Tokens of one lot of texts, and about as many windows as one task counts.
+LOT, BRANCH = 2_000_000, 1_000_000
+#: Tests for one-word contexts take rarer words to be so frequent; at most as many words as its inverse are more so.
+RARE = 2.0**-17
+_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    h = (first ^ (second * _A)) * _B
+    h ^= h >> np.uint64(31)
+    return h * _A ^ h >> np.uint64(29)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all lowest bytes first, then the next ones."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, "zstd"), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of words, a row for each lot, with the words' hashes and training counts."""
+    number = TaskContext.get().partitionId() << 32
+    ids, held, lengths, tokens, size = [], [], [], [], 0
+
+    def lot() -> pa.RecordBatch:
+        found, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+        training = codes[np.repeat(~np.array(held), lengths)]
+        row = {
+            "lot": pa.array([number]),
+            "ids": pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), pa.concat_arrays(ids)),
+            "held_out": pa.array([held]),
+            "lengths": pa.array([np.array(lengths, np.int32)]),
+            "codes": pa.array([_packed(codes.astype(np.int32))]),
+            "words": pa.array([found.view(np.int64)]),
+            "counts": pa.array([np.bincount(training, minlength=len(found))]),
+        }
+        return pa.RecordBatch.from_arrays(list(row.values()), names=list(row))
+
+    for batch in batches:
+        first = 0
+        for i, (out, text) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2)), 1):
+            own = [*words(text.as_py()), END]
+            tokens.append(np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own)))
+            held.append(out)
+            lengths.append(len(own))
+            size += len(own)
+            if size >= LOT or i == batch.num_rows:
+                ids.append(batch.column(0).slice(first, i - first))
+                first = i
+            if size >= LOT:
+                yield lot()
+                number += 1
+                ids, held, lengths, tokens, size = [], [], [], [], 0
+    if held:
+        yield lot()
+
+
+class Windows:
+    """The different windows of a lot, in the order in which they are dealt.
+
+    ``before`` has the three words before each window's last, nearest first, as
+    numbers from 1 on; 0 stands for none.  ``of`` tells each token's window, or
+    -1 for tokens that only their frequency predicts: the first of a text, and
+    the second after a word that needs the word before it.
     """
-    spark, levels = training.sparkSession, []
-    shorter = vocabulary.filter(F.col("n") >= least_count).withColumn("chance", F.col("n") / F.lit(max(n_train, 1)))
-    n, chance = F.col("n"), F.col("n") / F.col("times")
-    for length in range(DEPTH):
-        # A sequence is at most as frequent as its context and its suffix.
-        sent = spark.sparkContext.broadcast(_filter(shorter))
-
-        def candidates(tokens: np.ndarray, length: int = length, sent=sent) -> list[np.ndarray]:
-            *_, (_, keys, context, suffix) = (s for _, s in zip(range(length + 1), sequences(tokens)))
-            at = np.flatnonzero(_passes(sent.value, context) & _passes(sent.value, suffix))
-            return [keys[at], context[at], suffix[at]]
-
-        counted = _counts(training, candidates, ["context", "suffix"]).filter(n >= least_count)
-        known = n * F.log2(chance / F.col("expected")) >= least_gain * float(np.log2(max(n_train, 2)))
-        level = (
-            counted.join(shorter.select(F.col("what").alias("context"), F.col("n").alias("times")), "context")
-            .join(shorter.select(F.col("what").alias("suffix"), F.col("chance").alias("expected")), "suffix")
-            .select(F.xxhash64("context", "suffix").alias("what"), "context", "n", chance.alias("chance"), F.when(known, (n - discount) / F.col("times")).otherwise(0.0).alias("own"))
-        )
-        shorter = stored(level, "sequences")
-        levels.append(shorter)
-        sent.unpersist()
-    return levels
-
-
-def tree_nodes(vocabulary: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """One row per word or sequence: its count as a word, its own probability, and what it gives to the words it knows."""
-    none = F.lit(0.0)
-    nodes = vocabulary.select("what", "n", none.alias("own"), none.alias("given"))
-    for level in levels:
-        known = level.filter("own > 0")
-        nodes = nodes.unionAll(known.select("what", F.lit(0).cast("long"), "own", none))
-        nodes = nodes.unionAll(known.groupBy("context").agg(F.sum("own").alias("given")).select("context", F.lit(0).cast("long"), none, "given"))
-    return nodes.groupBy("what").agg(*(F.sum(c).alias(c) for c in ("n", "own", "given")))
-
-
-def predict(tokens: np.ndarray, what: np.ndarray, own: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, a and b such that its probability is a + b times that of its own frequency.
 
-    ``what`` is sorted and has all nodes that the tokens' sequences need.
+    def __init__(self, lot: dict, frequent: dict[int, int], branches: int):
+        self.words = np.array(lot["words"], np.int64).view(np.uint64)
+        lengths = np.array(lot["lengths"], np.int64)
+        self.codes = _unpacked(lot["codes"], int(lengths.sum()), np.int32).astype(np.int64)
+        self.starts = np.cumsum(lengths) - lengths
+        place = np.arange(len(self.codes)) - np.repeat(self.starts, lengths)
+        before = [np.where(place >= k, np.roll(self.codes, k) + 1, 0) for k in (1, 2, 3)]
+        parts = np.array([frequent.get(w, 1) for w in lot["words"]], np.int64)
+        at = np.flatnonzero((before[0] > 0) & ((before[1] > 0) | (parts[before[0] - 1] == 1)))
+        near, far = before[0][at] << 32 | before[1][at], before[2][at] << 32 | self.codes[at]
+        order = np.lexsort((far, near))
+        near, far = near[order], far[order]
+        new = np.append(True, (near[1:] != near[:-1]) | (far[1:] != far[:-1]))[: len(near)]
+        training = np.repeat(~np.array(lot["held_out"], bool), lengths)[at][order]
+        window = np.cumsum(new) - 1
+        near, far = near[new], far[new]
+        self.before, self.last = (near >> 32, near & 0xFFFFFFFF, far >> 32), far & 0xFFFFFFFF
+        branch = (branch_of(self.hashes(0), self.hashes(1), parts[self.before[0] - 1]) % np.uint64(branches)).astype(np.int64)
+        dealt = np.argsort(branch, kind="stable")
+        self.before, self.last = tuple(b[dealt] for b in self.before), self.last[dealt]
+        self.counts = np.bincount(window[training], minlength=len(near))[dealt].astype(np.int32)
+        self.branches, self.cuts = np.unique(branch[dealt], return_index=True)
+        self.cuts = np.append(self.cuts, len(near))
+        rank = np.empty(len(near), np.int64)
+        rank[dealt] = np.arange(len(near))
+        self.of = np.full(len(self.codes), -1)
+        self.of[at[order]] = rank[window]
+
+    def hashes(self, k: int) -> np.ndarray:
+        """Hashes of the k-th word before; 0 for none."""
+        return np.append(np.uint64(0), self.words)[self.before[k]]
+
+
+def branch_of(nearest: np.ndarray, before: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The word before, or its part if it has several: the first context of a window."""
+    return np.where(parts > 1, _mixed(nearest, before % parts.astype(np.uint64) + np.uint64(1)), _mixed(nearest, np.uint64(0)))
+
+
+def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray, expected: np.ndarray, *, least_count: int, discount: float, least_bits: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, a and b such that its last word's probability is a + b times that of its own frequency.
+
+    ``contexts`` has keys of one, two and three words before, 0 where there are
+    fewer, and ``expected`` each last word's share of all tokens.  A word is
+    known to a context if it follows ``least_count`` times and the evidence that
+    it does so more often than after the next shorter context is at least
+    ``least_bits``.
     """
-
-    def found(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-        if not len(what):
-            return np.zeros(len(keys))
-        place = np.minimum(np.searchsorted(what, keys), len(what) - 1)
-        return np.where(what[place] == keys, values[place], 0.0)
-
-    a, b = np.zeros(len(tokens)), np.ones(len(tokens))
-    for at, keys, context, _ in sequences(tokens):
-        rest = 1 - found(context, given)
-        a[at] = a[at] * rest + found(keys, own)
+    a, b = np.zeros(len(last)), np.ones(len(last))
+    for keys in contexts:
+        at = np.flatnonzero(keys)
+        context = np.unique(keys[at], return_inverse=True)[1]
+        _, first, pair = np.unique(_mixed(keys[at], last[at]), return_index=True, return_inverse=True)
+        times, n = np.bincount(context, counts[at])[context], np.bincount(pair, counts[at])[pair]
+        chance = n / np.maximum(times, 1)
+        known = n >= least_count
+        known[known] = n[known] * np.log2(chance[known] / expected[at][known]) >= least_bits
+        share = np.where(known, (n - discount) / np.maximum(times, 1), 0)
+        rest = 1 - np.bincount(context[first], share[first], minlength=len(at))[context]
+        a[at] = a[at] * rest + share
         b[at] *= rest
+        expected = expected.copy()
+        expected[at] = chance
     return a, b
 
 
 def scores(
-    docs: DataFrame, held_out: Column, *, least_count: int = 2, discount: float = 0.75, key: str = "doc_id", text: str = "text", **tree: float
+    docs: DataFrame, held_out: Column, *, least_count: int = 2, discount: float = 0.75, least_gain: float = 1.0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Score every whole text by a suffix tree and a word baseline, both learnt from the texts not held out.
 
     Tokens are a text's words and one end.  ``base_score`` adds up
     log10((c + 1) / (N + V + 1)) over the tokens, with the token's count, all
     tokens and distinct tokens of the training texts.  ``score`` is the tree's
-    log10 probability of the tokens; by its own frequency, a known word has
-    (c - ``discount``) / N and the unknown word has what the known ones gave up.
-
-    Words are counted by 64-bit hashes.  The tree has every sequence that
-    occurs ``least_count`` times and says something new, at any size of the
-    input.  A missing text is an empty one, and repeated rows are learnt and
-    scored as often as they occur.
+    log10 probability of the tokens, to about seven digits; by its own
+    frequency, a known word has (c - ``discount``) / N and the unknown word has
+    what the known ones gave up.
+
+    The tree knows every sequence that occurs ``least_count`` times and gains
+    ``least_gain`` times log2(N) bits over the shorter one, at any size of the
+    input; single words count as at least ``RARE`` in that.  Words and sequences are told apart by 64-bit hashes.  A missing
+    text is an empty one, and repeated rows are learnt and scored as often as
+    they occur.
     """
     spark, kind = docs.sparkSession, column_type(docs, key)
-
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lot, size = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            lots, tokens = [], []
-            for value in batch.column(2):
-                tokens.append(token_hashes(value.as_py()).tobytes())
-                lots.append(lot)
-                size += len(tokens[-1]) // 8
-                if size >= _SCORED_TOKENS:
-                    lot, size = lot + 1, 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(lots, pa.int64()), pa.array(tokens, pa.binary())], names=["id", "held_out", "lot", "tokens"])
-
     rows = docs.select(key, F.coalesce(held_out, F.lit(False)).alias("held_out"), text)
-    texts = stored(rows.mapInArrow(tokenise, f"id {kind}, held_out boolean, lot long, tokens binary"), "tokens")
-    training = texts.filter("NOT held_out")
-    vocabulary = stored(_counts(training, lambda tokens: [tokens], ["what"]), "vocabulary")
+    lots = stored(
+        rows.mapInArrow(_lots, f"lot long, ids array<{kind}>, held_out array<boolean>, lengths array<int>, codes binary, words array<long>, counts array<long>"), "lots"
+    )
+    every = lots.select("lot", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("lot", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    vocabulary = stored(every.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     n_train, n_kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    unknown = max(discount * n_kinds, 1.0)
-    nodes = stored(tree_nodes(vocabulary, learn(training, vocabulary, n_train, least_count=least_count, discount=discount, **tree)), "tree")
-    sent = spark.sparkContext.broadcast(_filter(nodes))
+    n_all = lots.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    branches = max(1, -(-n_all // BRANCH))
+    # At most one in BRANCH tokens can be such a word.
+    frequent = spark.sparkContext.broadcast({r.word: -(-r.n // BRANCH) for r in vocabulary.filter(F.col("n") > BRANCH).toLocalIterator()})
+    common = vocabulary.filter(F.col("n") > RARE * n_train).orderBy("word").toArrow()
+    shares = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy() / max(n_train, 1)))
+    least_bits = least_gain * float(np.log2(max(n_train, 2)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def asked(lot: int, seen: list[np.ndarray]) -> pa.RecordBatch:
-            tokens = np.concatenate(seen)
-            keys = np.unique(np.concatenate([tokens, *(k for _, k, _, _ in sequences(tokens))]))
-            keys = keys[_passes(sent.value, keys)]
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), lot)), pa.array(keys)], names=["lot", "what"])
-
-        lot, seen = None, []
         for batch in batches:
-            for now, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if now != lot and seen:
-                    yield asked(lot, seen)
-                    seen = []
-                lot = now
-                seen.append(np.frombuffer(tokens.as_py(), np.int64))
-        if seen:
-            yield asked(lot, seen)
-
-    def score(own_texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("what")
-        # A lot whose texts were read by two tasks has asked for some nodes twice.
-        what, n, own, given = (answers[c].to_numpy() for c in ("what", "n", "own", "given"))
-        seen = [np.frombuffer(t.as_py(), np.int64) for t in own_texts["tokens"]]
-        tokens, starts = np.concatenate(seen), np.cumsum([0, *map(len, seen[:-1])])
-        a, b = predict(tokens, what, own, given)
-        c = np.zeros(len(tokens), np.int64)
-        if len(what):
-            place = np.minimum(np.searchsorted(what, tokens), len(what) - 1)
-            c = np.where(what[place] == tokens, n[place], 0)
-        frequency = np.where(c > 0, c - discount, unknown)
-        size, lengths = max(n_train, 1), np.diff([*starts, len(tokens)])
+            for lot in batch.to_pylist():
+                w = Windows(lot, frequent.value, branches)
+                for branch, start, end in zip(w.branches.tolist(), w.cuts[:-1], w.cuts[1:]):
+                    codes = np.concatenate([*(b[start:end] for b in w.before), w.last[start:end] + 1]).astype(np.int32)
+                    own = np.unique(codes)
+                    names = np.append(np.uint64(0), w.words)[own]
+                    codes = np.searchsorted(own, codes).astype(np.int32)
+                    data = [branch, lot["lot"], int(end - start), _packed(codes), names.tobytes(), _packed(w.counts[start:end])]
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "codes", "names", "counts"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        windows, counts = [], []
+        for r in asked.to_pylist():
+            codes = _unpacked(r["codes"], 4 * r["size"], np.int32)
+            windows.append(np.frombuffer(r["names"], np.uint64)[codes].reshape(4, -1))
+            counts.append(_unpacked(r["counts"], r["size"], np.int32))
+        one, two, three, last = np.concatenate(windows, axis=1)
+        parts = np.ones(len(one), np.int64)
+        if frequent.value:
+            found, back = np.unique(one, return_inverse=True)
+            parts = np.array([frequent.value.get(w, 1) for w in found.view(np.int64).tolist()])[back]
+        first = branch_of(one, two, parts)
+        second = np.where(two > 0, _mixed(first, two), np.uint64(0))
+        third = np.where(three > 0, _mixed(second, three), np.uint64(0))
+        found, back = np.unique(last.view(np.int64), return_inverse=True)
+        names, share = shares.value
+        expected = np.full(len(found), RARE)
+        expected[np.isin(found, names)] = share[np.isin(names, found)]
+        a, b = predictions([first, second, third], last, np.concatenate(counts), expected[back], least_count=least_count, discount=discount, least_bits=least_bits)
+        ends = np.cumsum([len(c) for c in counts])
+        data = [[_packed(x.astype(np.float32)) for x in np.split(values, ends[:-1])] for values in (a, b)]
+        return pa.table({"lot": asked["lot"], "branch": asked["branch"], "a": data[0], "b": data[1]})
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        counted = answers.filter(pc.is_valid(answers["word"]))
+        lot = own.to_pylist()[0]
+        w = Windows(lot, frequent.value, branches)
+        c = np.zeros(len(w.words), np.int64)
+        c[np.searchsorted(w.words, counted["word"].to_numpy().view(np.uint64))] = counted["n"].to_numpy()
+        c = c[w.codes]
+        # The last place is that of tokens without a window.
+        a, b = np.zeros(len(w.last) + 1), np.ones(len(w.last) + 1)
+        for r in answers.filter(pc.is_valid(answers["branch"])).to_pylist():
+            i = int(np.searchsorted(w.branches, r["branch"]))
+            start, end = w.cuts[i], w.cuts[i + 1]
+            a[start:end], b[start:end] = (_unpacked(r[x], int(end - start), np.float32) for x in "ab")
+        frequency = np.where(c > 0, c - discount, max(discount * n_kinds, 1.0)) / max(n_train, 1)
         columns = (
-            lengths,
-            np.add.reduceat((c > 0).astype(np.int64), starts),
-            np.full(len(seen), n_train, np.int64),
-            np.add.reduceat(np.log10((c + 1) / (n_train + n_kinds + 1)), starts),
-            np.add.reduceat(np.log10(a + b * frequency / size), starts),
+            np.array(lot["lengths"], np.int64),
+            np.add.reduceat((c > 0).astype(np.int64), w.starts),
+            np.full(len(w.starts), n_train, np.int64),
+            np.add.reduceat(np.log10((c + 1) / (n_train + n_kinds + 1)), w.starts),
+            np.add.reduceat(np.log10(a[w.of] + b[w.of] * frequency), w.starts),
         )
-        return pa.table([own_texts["id"], own_texts["held_out"], *map(pa.array, columns)], names=["id", "held_out", *names])
-
-    names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    answers = texts.select("lot", "tokens").mapInArrow(ask, "lot long, what long").join(nodes, "what")
-    scored = texts.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(
+        return pa.table([own["ids"].combine_chunks().flatten(), pa.array(lot["held_out"]), *map(pa.array, columns)], names=names)
+
+    names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    asked = lots.mapInArrow(ask, "branch long, lot long, size long, codes binary, names binary, counts binary")
+    answered = asked.groupBy("branch").applyInArrow(answer, "lot long, branch long, a binary, b binary")
+    known = every.join(vocabulary.withColumnRenamed("n", "total"), "word").select("lot", "word", F.col("total").alias("n"))
+    answers = answered.unionByName(known, allowMissingColumns=True)
+    scored = lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(
         score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", key)
