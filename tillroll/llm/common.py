@@ -15,6 +15,9 @@ SPACES = b" \t\n\r\x0b\x0c"
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _FOLD = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 
+#: Makes Spark delete a query's shuffle files when it ends, not when the driver happens to collect its garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def words(text: str | None) -> list[bytes]:
     """Lower-cased (A-Z only) words of a text as UTF-8; none for a missing text."""
@@ -48,8 +51,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     made it.  The folder is new for each call and stays until the
     ``tillroll-scratch`` folder is emptied between applications.
     """
-    path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = scratch_dir(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -114,22 +114,24 @@ class Windows:
         before = [np.where(place >= k, np.roll(self.codes, k) + 1, 0) for k in (1, 2, 3)]
         parts = np.array([frequent.get(w, 1) for w in lot["words"]], np.int64)
         at = np.flatnonzero((before[0] > 0) & ((before[1] > 0) | (parts[before[0] - 1] == 1)))
-        near, far = before[0][at] << 32 | before[1][at], before[2][at] << 32 | self.codes[at]
-        order = np.lexsort((far, near))
-        near, far = near[order], far[order]
-        new = np.append(True, (near[1:] != near[:-1]) | (far[1:] != far[:-1]))[: len(near)]
+        columns = np.array([*(b[at] for b in before), self.codes[at]])
+        # One number sorts windows by their nearest words; should others get between equal ones, these are asked twice.
+        bits = np.uint64(len(self.words).bit_length())
+        rest = _mixed(columns[2].view(np.uint64), columns[3].view(np.uint64)) >> (np.uint64(2) * bits)
+        order = np.argsort(columns[0].view(np.uint64) << (np.uint64(64) - bits) | columns[1].view(np.uint64) << (np.uint64(64) - np.uint64(2) * bits) | rest)
+        columns = columns[:, order]
+        new = np.append(True, (columns[:, 1:] != columns[:, :-1]).any(axis=0))[: len(at)]
         training = np.repeat(~np.array(lot["held_out"], bool), lengths)[at][order]
         window = np.cumsum(new) - 1
-        near, far = near[new], far[new]
-        self.before, self.last = (near >> 32, near & 0xFFFFFFFF, far >> 32), far & 0xFFFFFFFF
+        *self.before, self.last = columns[:, new]
         branch = (branch_of(self.hashes(0), self.hashes(1), parts[self.before[0] - 1]) % np.uint64(branches)).astype(np.int64)
         dealt = np.argsort(branch, kind="stable")
-        self.before, self.last = tuple(b[dealt] for b in self.before), self.last[dealt]
-        self.counts = np.bincount(window[training], minlength=len(near))[dealt].astype(np.int32)
+        self.before, self.last = [b[dealt] for b in self.before], self.last[dealt]
+        self.counts = np.bincount(window[training], minlength=len(dealt))[dealt].astype(np.int32)
         self.branches, self.cuts = np.unique(branch[dealt], return_index=True)
-        self.cuts = np.append(self.cuts, len(near))
-        rank = np.empty(len(near), np.int64)
-        rank[dealt] = np.arange(len(near))
+        self.cuts = np.append(self.cuts, len(dealt))
+        rank = np.empty(len(dealt), np.int64)
+        rank[dealt] = np.arange(len(dealt))
         self.of = np.full(len(self.codes), -1)
         self.of[at[order]] = rank[window]
 
@@ -153,8 +155,12 @@ def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray
     ``least_bits``.
     """
     a, b = np.zeros(len(last)), np.ones(len(last))
+    again = np.ones(len(last), bool)
     for keys in contexts:
-        at = np.flatnonzero(keys)
+        # Longer contexts matter only if some word follows the shorter one repeatedly; a filter leaves out most others.
+        useful = np.zeros(1 << 24, bool)
+        useful[keys[again] & np.uint64(0xFFFFFF)] = True
+        at = np.flatnonzero((keys > 0) & useful[keys & np.uint64(0xFFFFFF)])
         context = np.unique(keys[at], return_inverse=True)[1]
         _, first, pair = np.unique(_mixed(keys[at], last[at]), return_index=True, return_inverse=True)
         times, n = np.bincount(context, counts[at])[context], np.bincount(pair, counts[at])[pair]
@@ -165,8 +171,8 @@ def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray
         rest = 1 - np.bincount(context[first], share[first], minlength=len(at))[context]
         a[at] = a[at] * rest + share
         b[at] *= rest
-        expected = expected.copy()
-        expected[at] = chance
+        expected, again = expected.copy(), np.zeros(len(last), bool)
+        expected[at], again[at] = chance, n >= least_count
     return a, b
 
 
@@ -201,7 +207,8 @@ def scores(
     # At most one in BRANCH tokens can be such a word.
     frequent = spark.sparkContext.broadcast({r.word: -(-r.n // BRANCH) for r in vocabulary.filter(F.col("n") > BRANCH).toLocalIterator()})
     common = vocabulary.filter(F.col("n") > RARE * n_train).orderBy("word").toArrow()
-    shares = spark.sparkContext.broadcast((common["word"].to_numpy(), common["n"].to_numpy() / max(n_train, 1)))
+    # A last entry that no word has spares searches a check.
+    shares = spark.sparkContext.broadcast((np.append(common["word"].to_numpy(), 0), np.append(common["n"].to_numpy() / max(n_train, 1), RARE)))
     least_bits = least_gain * float(np.log2(max(n_train, 2)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,18 +216,24 @@ def scores(
             for lot in batch.to_pylist():
                 w = Windows(lot, frequent.value, branches)
                 for branch, start, end in zip(w.branches.tolist(), w.cuts[:-1], w.cuts[1:]):
-                    codes = np.concatenate([*(b[start:end] for b in w.before), w.last[start:end] + 1]).astype(np.int32)
-                    own = np.unique(codes)
+                    codes = np.concatenate([*(b[start:end] for b in w.before), w.last[start:end] + 1])
+                    # Small numbers for frequent words keep the windows short, sorted hashes the names.
+                    seen = np.bincount(codes, minlength=len(w.words) + 1)
+                    own = np.flatnonzero(seen)
+                    own = own[np.argsort(-np.log2(seen[own]).astype(np.int8), kind="stable")]
+                    seen[own] = np.arange(len(own))
                     names = np.append(np.uint64(0), w.words)[own]
-                    codes = np.searchsorted(own, codes).astype(np.int32)
-                    data = [branch, lot["lot"], int(end - start), _packed(codes), names.tobytes(), _packed(w.counts[start:end])]
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "codes", "names", "counts"])
+                    data = [branch, lot["lot"], int(end - start), len(own), _packed(seen[codes].astype(np.int32)), _packed(names), _packed(w.counts[start:end])]
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "kinds", "codes", "names", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        windows, counts = [], []
+        windows, counts, expected, (common, share) = [], [], [], shares.value
         for r in asked.to_pylist():
-            codes = _unpacked(r["codes"], 4 * r["size"], np.int32)
-            windows.append(np.frombuffer(r["names"], np.uint64)[codes].reshape(4, -1))
+            codes = _unpacked(r["codes"], 4 * r["size"], np.int32).reshape(4, -1)
+            names = _unpacked(r["names"], r["kinds"], np.uint64)
+            windows.append(names[codes])
+            place = np.searchsorted(common[:-1], names.view(np.int64))
+            expected.append(np.where(common[place] == names.view(np.int64), share[place], RARE)[codes[3]])
             counts.append(_unpacked(r["counts"], r["size"], np.int32))
         one, two, three, last = np.concatenate(windows, axis=1)
         parts = np.ones(len(one), np.int64)
@@ -230,11 +243,7 @@ def scores(
         first = branch_of(one, two, parts)
         second = np.where(two > 0, _mixed(first, two), np.uint64(0))
         third = np.where(three > 0, _mixed(second, three), np.uint64(0))
-        found, back = np.unique(last.view(np.int64), return_inverse=True)
-        names, share = shares.value
-        expected = np.full(len(found), RARE)
-        expected[np.isin(found, names)] = share[np.isin(names, found)]
-        a, b = predictions([first, second, third], last, np.concatenate(counts), expected[back], least_count=least_count, discount=discount, least_bits=least_bits)
+        a, b = predictions([first, second, third], last, np.concatenate(counts), np.concatenate(expected), least_count=least_count, discount=discount, least_bits=least_bits)
         ends = np.cumsum([len(c) for c in counts])
         data = [[_packed(x.astype(np.float32)) for x in np.split(values, ends[:-1])] for values in (a, b)]
         return pa.table({"lot": asked["lot"], "branch": asked["branch"], "a": data[0], "b": data[1]})
@@ -263,8 +272,8 @@ def scores(
         return pa.table([own["ids"].combine_chunks().flatten(), pa.array(lot["held_out"]), *map(pa.array, columns)], names=names)
 
     names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    asked = lots.mapInArrow(ask, "branch long, lot long, size long, codes binary, names binary, counts binary")
-    answered = asked.groupBy("branch").applyInArrow(answer, "lot long, branch long, a binary, b binary")
+    asked = lots.mapInArrow(ask, "branch long, lot long, size long, kinds long, codes binary, names binary, counts binary")
+    answered = stored(asked.groupBy("branch").applyInArrow(answer, "lot long, branch long, a binary, b binary"), "predictions")
     known = every.join(vocabulary.withColumnRenamed("n", "total"), "word").select("lot", "word", F.col("total").alias("n"))
     answers = answered.unionByName(known, allowMissingColumns=True)
     scored = lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(
