@@ -37,6 +37,8 @@ END = b"\n"
 LOT, BRANCH = 2_000_000, 1_000_000
 #: Tests for one-word contexts take rarer words to be so frequent; at most as many words as its inverse are more so.
 RARE = 2.0**-17
+#: The filter for repeated words has 64 bits in each of so many numbers.
+_FILTER = 1 << 18
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -48,7 +50,7 @@ def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _packed(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes: all lowest bytes first, then the next ones."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
@@ -96,37 +98,56 @@ def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield lot()
 
 
+def _filter(repeated: DataFrame) -> np.ndarray:
+    """Bits of the words in ``word``, of one size however many there are; it only ever lets too many pass."""
+    bit = F.expr("shiftleft(1L, int(shiftright(word, 18) & 63))")
+    found = repeated.groupBy(F.col("word").bitwiseAND(F.lit(_FILTER - 1)).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(_FILTER, np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
 class Windows:
     """The different windows of a lot, in the order in which they are dealt.
 
-    ``before`` has the three words before each window's last, nearest first, as
-    numbers from 1 on; 0 stands for none.  ``of`` tells each token's window, or
-    -1 for tokens that only their frequency predicts: the first of a text, and
-    the second after a word that needs the word before it.
+    ``first`` is a key of the one-word context, ``words_before`` has the second
+    and third word before, and ``last`` the word to be predicted, as numbers
+    from 1 on.  Words that training texts hold too rarely for any sequence are 0,
+    as is everything before them: no state knows or needs them.  ``of`` tells
+    each token's window, or -1 for tokens that only their frequency predicts:
+    after such a word, the first of a text, and the second after a word whose
+    states are told apart by the word before it.
     """
 
-    def __init__(self, lot: dict, frequent: dict[int, int], branches: int):
-        self.words = np.array(lot["words"], np.int64).view(np.uint64)
+    def __init__(self, lot: dict, repeated: np.ndarray, frequent: dict[int, int], branches: int):
+        names = np.array(lot["words"], np.int64)
+        passed = repeated[names & (_FILTER - 1)] >> (names >> 18 & 63) & 1 == 1
+        number, self.words = np.where(passed, np.arange(1, len(names) + 1), 0), names.view(np.uint64)
         lengths = np.array(lot["lengths"], np.int64)
-        self.codes = _unpacked(lot["codes"], int(lengths.sum()), np.int32).astype(np.int64)
+        self.codes = _unpacked(lot["codes"], int(lengths.sum()), np.int32)
         self.starts = np.cumsum(lengths) - lengths
         place = np.arange(len(self.codes)) - np.repeat(self.starts, lengths)
-        before = [np.where(place >= k, np.roll(self.codes, k) + 1, 0) for k in (1, 2, 3)]
-        parts = np.array([frequent.get(w, 1) for w in lot["words"]], np.int64)
-        at = np.flatnonzero((before[0] > 0) & ((before[1] > 0) | (parts[before[0] - 1] == 1)))
-        columns = np.array([*(b[at] for b in before), self.codes[at]])
+        last = number[self.codes]
+        one = np.where(place > 0, np.roll(last, 1), 0)
+        parts = np.append(1, np.array([frequent.get(w, 1) for w in lot["words"]], np.uint64)).astype(np.uint64)[one]
+        at = np.flatnonzero((one > 0) & ((place > 1) | (parts == 1)))
+        one, parts, last, place = one[at], parts[at], last[at], place[at]
+        two = np.where(place > 1, number[self.codes[at - 2]], 0)
+        three = np.where((place > 2) & (two > 0), number[self.codes[at - 3]], 0)
+        part = np.where(parts > 1, self.words[self.codes[at - 2]] % parts + np.uint64(1), np.uint64(0))
+        first = _mixed(self.words[one - 1], part)
         # One number sorts windows by their nearest words; should others get between equal ones, these are asked twice.
-        bits = np.uint64(len(self.words).bit_length())
-        rest = _mixed(columns[2].view(np.uint64), columns[3].view(np.uint64)) >> (np.uint64(2) * bits)
-        order = np.argsort(columns[0].view(np.uint64) << (np.uint64(64) - bits) | columns[1].view(np.uint64) << (np.uint64(64) - np.uint64(2) * bits) | rest)
-        columns = columns[:, order]
+        bits = np.uint64(len(names).bit_length())
+        rest = _mixed(_mixed(three.view(np.uint64), last.view(np.uint64)), part) >> (np.uint64(2) * bits)
+        order = np.argsort(one.view(np.uint64) << (np.uint64(64) - bits) | two.view(np.uint64) << (np.uint64(64) - np.uint64(2) * bits) | rest)
+        columns = np.array([first.view(np.int64), two, three, last])[:, order]
         new = np.append(True, (columns[:, 1:] != columns[:, :-1]).any(axis=0))[: len(at)]
-        training = np.repeat(~np.array(lot["held_out"], bool), lengths)[at][order]
-        window = np.cumsum(new) - 1
-        *self.before, self.last = columns[:, new]
-        branch = (branch_of(self.hashes(0), self.hashes(1), parts[self.before[0] - 1]) % np.uint64(branches)).astype(np.int64)
+        window, columns = np.cumsum(new) - 1, columns[:, new]
+        branch = (columns[0].view(np.uint64) % np.uint64(branches)).astype(np.int64)
         dealt = np.argsort(branch, kind="stable")
-        self.before, self.last = [b[dealt] for b in self.before], self.last[dealt]
+        first, *self.words_before, self.last = columns[:, dealt]
+        self.first = np.ascontiguousarray(first).view(np.uint64)
+        training = np.repeat(~np.array(lot["held_out"], bool), lengths)[at][order]
         self.counts = np.bincount(window[training], minlength=len(dealt))[dealt].astype(np.int32)
         self.branches, self.cuts = np.unique(branch[dealt], return_index=True)
         self.cuts = np.append(self.cuts, len(dealt))
@@ -135,21 +156,13 @@ class Windows:
         self.of = np.full(len(self.codes), -1)
         self.of[at[order]] = rank[window]
 
-    def hashes(self, k: int) -> np.ndarray:
-        """Hashes of the k-th word before; 0 for none."""
-        return np.append(np.uint64(0), self.words)[self.before[k]]
-
-
-def branch_of(nearest: np.ndarray, before: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    """The word before, or its part if it has several: the first context of a window."""
-    return np.where(parts > 1, _mixed(nearest, before % parts.astype(np.uint64) + np.uint64(1)), _mixed(nearest, np.uint64(0)))
-
 
 def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray, expected: np.ndarray, *, least_count: int, discount: float, least_bits: float) -> tuple[np.ndarray, np.ndarray]:
     """For each window, a and b such that its last word's probability is a + b times that of its own frequency.
 
     ``contexts`` has keys of one, two and three words before, 0 where there are
-    fewer, and ``expected`` each last word's share of all tokens.  A word is
+    fewer, ``last`` keys of the last words, 0 for rare ones, and ``expected``
+    their shares of all tokens.  A word is
     known to a context if it follows ``least_count`` times and the evidence that
     it does so more often than after the next shorter context is at least
     ``least_bits``.
@@ -165,7 +178,7 @@ def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray
         _, first, pair = np.unique(_mixed(keys[at], last[at]), return_index=True, return_inverse=True)
         times, n = np.bincount(context, counts[at])[context], np.bincount(pair, counts[at])[pair]
         chance = n / np.maximum(times, 1)
-        known = n >= least_count
+        known = (n >= least_count) & (last[at] > 0)
         known[known] = n[known] * np.log2(chance[known] / expected[at][known]) >= least_bits
         share = np.where(known, (n - discount) / np.maximum(times, 1), 0)
         rest = 1 - np.bincount(context[first], share[first], minlength=len(at))[context]
@@ -209,41 +222,38 @@ def scores(
     common = vocabulary.filter(F.col("n") > RARE * n_train).orderBy("word").toArrow()
     # A last entry that no word has spares searches a check.
     shares = spark.sparkContext.broadcast((np.append(common["word"].to_numpy(), 0), np.append(common["n"].to_numpy() / max(n_train, 1), RARE)))
+    repeated = spark.sparkContext.broadcast(_filter(vocabulary.filter(F.col("n") >= least_count)))
     least_bits = least_gain * float(np.log2(max(n_train, 2)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lot in batch.to_pylist():
-                w = Windows(lot, frequent.value, branches)
+                w = Windows(lot, repeated.value, frequent.value, branches)
                 for branch, start, end in zip(w.branches.tolist(), w.cuts[:-1], w.cuts[1:]):
-                    codes = np.concatenate([*(b[start:end] for b in w.before), w.last[start:end] + 1])
+                    codes = np.concatenate([x[start:end] for x in (*w.words_before, w.last)])
                     # Small numbers for frequent words keep the windows short, sorted hashes the names.
                     seen = np.bincount(codes, minlength=len(w.words) + 1)
                     own = np.flatnonzero(seen)
                     own = own[np.argsort(-np.log2(seen[own]).astype(np.int8), kind="stable")]
                     seen[own] = np.arange(len(own))
                     names = np.append(np.uint64(0), w.words)[own]
-                    data = [branch, lot["lot"], int(end - start), len(own), _packed(seen[codes].astype(np.int32)), _packed(names), _packed(w.counts[start:end])]
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "kinds", "codes", "names", "counts"])
+                    data = [branch, lot["lot"], int(end - start), len(own), _packed(w.first[start:end]), _packed(seen[codes].astype(np.int32)), _packed(names), _packed(w.counts[start:end])]
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "kinds", "first", "codes", "names", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        windows, counts, expected, (common, share) = [], [], [], shares.value
+        first, windows, counts, expected, (common, share) = [], [], [], [], shares.value
         for r in asked.to_pylist():
-            codes = _unpacked(r["codes"], 4 * r["size"], np.int32).reshape(4, -1)
+            codes = _unpacked(r["codes"], 3 * r["size"], np.int32).reshape(3, -1)
             names = _unpacked(r["names"], r["kinds"], np.uint64)
+            first.append(_unpacked(r["first"], r["size"], np.uint64))
             windows.append(names[codes])
             place = np.searchsorted(common[:-1], names.view(np.int64))
-            expected.append(np.where(common[place] == names.view(np.int64), share[place], RARE)[codes[3]])
+            expected.append(np.where(common[place] == names.view(np.int64), share[place], RARE)[codes[2]])
             counts.append(_unpacked(r["counts"], r["size"], np.int32))
-        one, two, three, last = np.concatenate(windows, axis=1)
-        parts = np.ones(len(one), np.int64)
-        if frequent.value:
-            found, back = np.unique(one, return_inverse=True)
-            parts = np.array([frequent.value.get(w, 1) for w in found.view(np.int64).tolist()])[back]
-        first = branch_of(one, two, parts)
-        second = np.where(two > 0, _mixed(first, two), np.uint64(0))
+        one, (two, three, last) = np.concatenate(first), np.concatenate(windows, axis=1)
+        second = np.where(two > 0, _mixed(one, two), np.uint64(0))
         third = np.where(three > 0, _mixed(second, three), np.uint64(0))
-        a, b = predictions([first, second, third], last, np.concatenate(counts), np.concatenate(expected), least_count=least_count, discount=discount, least_bits=least_bits)
+        a, b = predictions([one, second, third], last, np.concatenate(counts), np.concatenate(expected), least_count=least_count, discount=discount, least_bits=least_bits)
         ends = np.cumsum([len(c) for c in counts])
         data = [[_packed(x.astype(np.float32)) for x in np.split(values, ends[:-1])] for values in (a, b)]
         return pa.table({"lot": asked["lot"], "branch": asked["branch"], "a": data[0], "b": data[1]})
@@ -251,7 +261,7 @@ def scores(
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         counted = answers.filter(pc.is_valid(answers["word"]))
         lot = own.to_pylist()[0]
-        w = Windows(lot, frequent.value, branches)
+        w = Windows(lot, repeated.value, frequent.value, branches)
         c = np.zeros(len(w.words), np.int64)
         c[np.searchsorted(w.words, counted["word"].to_numpy().view(np.uint64))] = counted["n"].to_numpy()
         c = c[w.codes]
@@ -272,7 +282,7 @@ def scores(
         return pa.table([own["ids"].combine_chunks().flatten(), pa.array(lot["held_out"]), *map(pa.array, columns)], names=names)
 
     names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    asked = lots.mapInArrow(ask, "branch long, lot long, size long, kinds long, codes binary, names binary, counts binary")
+    asked = lots.mapInArrow(ask, "branch long, lot long, size long, kinds long, first binary, codes binary, names binary, counts binary")
     answered = stored(asked.groupBy("branch").applyInArrow(answer, "lot long, branch long, a binary, b binary"), "predictions")
     known = every.join(vocabulary.withColumnRenamed("n", "total"), "word").select("lot", "word", F.col("total").alias("n"))
     answers = answered.unionByName(known, allowMissingColumns=True)
