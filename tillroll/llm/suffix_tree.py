@@ -23,10 +23,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import column_type, stored, words
@@ -37,8 +36,7 @@ END = b"\n"
 LOT, BRANCH = 2_000_000, 1_000_000
 #: Tests for one-word contexts take rarer words to be so frequent; at most as many words as its inverse are more so.
 RARE = 2.0**-17
-#: The filter for repeated words has 64 bits in each of so many numbers.
-_FILTER = 1 << 18
+_LOT = "lot long, ids array<{kind}>, held_out array<boolean>, lengths array<int>, codes binary"
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -98,57 +96,58 @@ def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield lot()
 
 
-def _filter(repeated: DataFrame) -> np.ndarray:
-    """Bits of the words in ``word``, of one size however many there are; it only ever lets too many pass."""
-    bit = F.expr("shiftleft(1L, int(shiftright(word, 18) & 63))")
-    found = repeated.groupBy(F.col("word").bitwiseAND(F.lit(_FILTER - 1)).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(_FILTER, np.int64)
-    out[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return out
+def _with_numbers(vocabulary: DataFrame, least_count: int) -> DataFrame:
+    """Numbers words from 1 on, the most frequent first; rarer ones than ``least_count`` get a negative hash instead."""
+    ranges = stored(vocabulary.filter(F.col("n") >= least_count).repartitionByRange(F.desc("n"), "word").withColumn("part", F.spark_partition_id()), "frequent-words")
+    before = F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = ranges.groupBy("part").count().select("part", F.coalesce(before, F.lit(0)).alias("before"))
+    nth = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("n"), "word"))
+    numbered = ranges.withColumn("nth", nth).join(sizes, "part").select("word", "n", (F.col("before") + F.col("nth")).alias("number"))
+    rare = vocabulary.filter(F.col("n") < least_count)
+    return stored(numbered.unionByName(rare.withColumn("number", _tag(F.col("word")))), "numbered-words")
+
+
+def _tag(word):
+    """A negative number for a word that has no other, from its hash."""
+    return -1 - (word.bitwiseAND(0x3FFFFFFF) if isinstance(word, Column) else word & 0x3FFFFFFF)
 
 
 class Windows:
     """The different windows of a lot, in the order in which they are dealt.
 
-    ``first`` is a key of the one-word context, ``words_before`` has the second
-    and third word before, and ``last`` the word to be predicted, as numbers
-    from 1 on.  Words that training texts hold too rarely for any sequence are 0,
-    as is everything before them: no state knows or needs them.  ``of`` tells
-    each token's window, or -1 for tokens that only their frequency predicts:
-    after such a word, the first of a text, and the second after a word whose
-    states are told apart by the word before it.
+    ``columns`` has, for each window, the word before, which of its states is
+    meant, the second and third word before, and the word to be predicted.  Words that training texts
+    hold too rarely for any sequence are 0, as is everything before them: no
+    state knows or needs them.  ``of`` tells each token's window, or -1 for
+    tokens that only their frequency predicts: after such a word, the first of a
+    text, and the second after a word whose states are told apart by the word
+    before it.  ``parts`` has the number of states of the most frequent words.
     """
 
-    def __init__(self, lot: dict, repeated: np.ndarray, frequent: dict[int, int], branches: int):
-        names = np.array(lot["words"], np.int64)
-        passed = repeated[names & (_FILTER - 1)] >> (names >> 18 & 63) & 1 == 1
-        number, self.words = np.where(passed, np.arange(1, len(names) + 1), 0), names.view(np.uint64)
+    def __init__(self, lot: dict, parts: np.ndarray, branches: int):
         lengths = np.array(lot["lengths"], np.int64)
         self.codes = _unpacked(lot["codes"], int(lengths.sum()), np.int32)
         self.starts = np.cumsum(lengths) - lengths
         place = np.arange(len(self.codes)) - np.repeat(self.starts, lengths)
-        last = number[self.codes]
-        one = np.where(place > 0, np.roll(last, 1), 0)
-        parts = np.append(1, np.array([frequent.get(w, 1) for w in lot["words"]], np.uint64)).astype(np.uint64)[one]
-        at = np.flatnonzero((one > 0) & ((place > 1) | (parts == 1)))
-        one, parts, last, place = one[at], parts[at], last[at], place[at]
-        two = np.where(place > 1, number[self.codes[at - 2]], 0)
-        three = np.where((place > 2) & (two > 0), number[self.codes[at - 3]], 0)
-        part = np.where(parts > 1, self.words[self.codes[at - 2]] % parts + np.uint64(1), np.uint64(0))
-        first = _mixed(self.words[one - 1], part)
+        number = np.array(lot["numbers"], np.int64)[self.codes]
+        near = np.where(place > 0, np.roll(number, 1), 0)
+        several = np.where((near > 0) & (near < len(parts)), parts[np.minimum(np.maximum(near, 0), len(parts) - 1)], 1)
+        at = np.flatnonzero((near > 0) & ((place > 1) | (several == 1)))
+        near, several, place, last = near[at], several[at], place[at], np.maximum(number[at], 0)
+        two = np.where(place > 1, np.maximum(number[at - 2], 0), 0)
+        three = np.where((place > 2) & (two > 0), np.maximum(number[at - 3], 0), 0)
+        part = np.where(several > 1, _mixed(number[at - 2].view(np.uint64), _A) % several.astype(np.uint64) + np.uint64(1), np.uint64(0))
         # One number sorts windows by their nearest words; should others get between equal ones, these are asked twice.
-        bits = np.uint64(len(names).bit_length())
-        rest = _mixed(_mixed(three.view(np.uint64), last.view(np.uint64)), part) >> (np.uint64(2) * bits)
-        order = np.argsort(one.view(np.uint64) << (np.uint64(64) - bits) | two.view(np.uint64) << (np.uint64(64) - np.uint64(2) * bits) | rest)
-        columns = np.array([first.view(np.int64), two, three, last])[:, order]
+        rest = _mixed(_mixed(three.view(np.uint64), last.view(np.uint64)), part) >> np.uint64(44)
+        order = np.argsort(near.view(np.uint64) << np.uint64(42) | (two.view(np.uint64) & np.uint64(0x3FFFFF)) << np.uint64(20) | rest)
+        columns = np.array([near, part.view(np.int64), two, three, last])[:, order]
         new = np.append(True, (columns[:, 1:] != columns[:, :-1]).any(axis=0))[: len(at)]
         window, columns = np.cumsum(new) - 1, columns[:, new]
-        branch = (columns[0].view(np.uint64) % np.uint64(branches)).astype(np.int64)
+        branch = (_mixed(*columns[:2].view(np.uint64)) % np.uint64(branches)).astype(np.int64)
         dealt = np.argsort(branch, kind="stable")
-        first, *self.words_before, self.last = columns[:, dealt]
-        self.first = np.ascontiguousarray(first).view(np.uint64)
+        self.columns = columns[:, dealt]
         training = np.repeat(~np.array(lot["held_out"], bool), lengths)[at][order]
-        self.counts = np.bincount(window[training], minlength=len(dealt))[dealt].astype(np.int32)
+        self.counts = np.bincount(window[training], minlength=len(dealt))[dealt]
         self.branches, self.cuts = np.unique(branch[dealt], return_index=True)
         self.cuts = np.append(self.cuts, len(dealt))
         rank = np.empty(len(dealt), np.int64)
@@ -209,65 +208,63 @@ def scores(
     """
     spark, kind = docs.sparkSession, column_type(docs, key)
     rows = docs.select(key, F.coalesce(held_out, F.lit(False)).alias("held_out"), text)
-    lots = stored(
-        rows.mapInArrow(_lots, f"lot long, ids array<{kind}>, held_out array<boolean>, lengths array<int>, codes binary, words array<long>, counts array<long>"), "lots"
-    )
-    every = lots.select("lot", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("lot", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    lots = stored(rows.mapInArrow(_lots, _LOT.format(kind=kind) + ", words array<long>, counts array<long>"), "lots")
+    every = lots.select("lot", F.explode(F.arrays_zip("words", "counts")).alias("w"))
+    every = every.select(F.col("lot").alias("lot"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     vocabulary = stored(every.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     n_train, n_kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_all = lots.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     branches = max(1, -(-n_all // BRANCH))
-    # At most one in BRANCH tokens can be such a word.
-    frequent = spark.sparkContext.broadcast({r.word: -(-r.n // BRANCH) for r in vocabulary.filter(F.col("n") > BRANCH).toLocalIterator()})
-    common = vocabulary.filter(F.col("n") > RARE * n_train).orderBy("word").toArrow()
-    # A last entry that no word has spares searches a check.
-    shares = spark.sparkContext.broadcast((np.append(common["word"].to_numpy(), 0), np.append(common["n"].to_numpy() / max(n_train, 1), RARE)))
-    repeated = spark.sparkContext.broadcast(_filter(vocabulary.filter(F.col("n") >= least_count)))
+    vocabulary = _with_numbers(vocabulary, least_count)
+
+    def look_up(lot: pa.Table, found: pa.Table) -> pa.Table:
+        own = lot["words"].combine_chunks().flatten().to_numpy()
+        numbers, totals = _tag(own), np.zeros(len(own), np.int64)
+        place = np.searchsorted(own.view(np.uint64), found["word"].to_numpy().view(np.uint64))
+        numbers[place], totals[place] = found["number"].to_numpy(), found["total"].to_numpy()
+        return lot.drop(["words", "counts"]).append_column("numbers", pa.array([numbers])).append_column("totals", pa.array([totals]))
+
+    known = every.select("lot", "word").join(vocabulary.withColumnRenamed("n", "total"), "word")
+    numbered = lots.groupBy("lot").cogroup(known.groupBy("lot")).applyInArrow(look_up, _LOT.format(kind=kind) + ", numbers array<long>, totals array<long>")
+    lots = stored(numbered, "numbered-lots")
+
+    # Words over a share of all tokens, or over a count, are few, and their numbers are the first ones.
+    def first_words(least: float) -> np.ndarray:
+        rows = vocabulary.filter((F.col("n") > least) & (F.col("number") > 0)).select("number", "n").toArrow().sort_by("number")
+        return np.append(0, rows["n"].to_numpy())
+
+    shares = spark.sparkContext.broadcast(np.maximum(first_words(RARE * n_train) / max(n_train, 1), RARE))
+    parts = spark.sparkContext.broadcast(-(-first_words(BRANCH) // BRANCH))
     least_bits = least_gain * float(np.log2(max(n_train, 2)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lot in batch.to_pylist():
-                w = Windows(lot, repeated.value, frequent.value, branches)
+                w = Windows(lot, parts.value, branches)
                 for branch, start, end in zip(w.branches.tolist(), w.cuts[:-1], w.cuts[1:]):
-                    codes = np.concatenate([x[start:end] for x in (*w.words_before, w.last)])
-                    # Small numbers for frequent words keep the windows short, sorted hashes the names.
-                    seen = np.bincount(codes, minlength=len(w.words) + 1)
-                    own = np.flatnonzero(seen)
-                    own = own[np.argsort(-np.log2(seen[own]).astype(np.int8), kind="stable")]
-                    seen[own] = np.arange(len(own))
-                    names = np.append(np.uint64(0), w.words)[own]
-                    data = [branch, lot["lot"], int(end - start), len(own), _packed(w.first[start:end]), _packed(seen[codes].astype(np.int32)), _packed(names), _packed(w.counts[start:end])]
-                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "kinds", "first", "codes", "names", "counts"])
+                    data = [branch, lot["lot"], int(end - start), _packed(np.append(w.columns[:, start:end].ravel(), w.counts[start:end]))]
+                    yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "windows"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        first, windows, counts, expected, (common, share) = [], [], [], [], shares.value
-        for r in asked.to_pylist():
-            codes = _unpacked(r["codes"], 3 * r["size"], np.int32).reshape(3, -1)
-            names = _unpacked(r["names"], r["kinds"], np.uint64)
-            first.append(_unpacked(r["first"], r["size"], np.uint64))
-            windows.append(names[codes])
-            place = np.searchsorted(common[:-1], names.view(np.int64))
-            expected.append(np.where(common[place] == names.view(np.int64), share[place], RARE)[codes[2]])
-            counts.append(_unpacked(r["counts"], r["size"], np.int32))
-        one, (two, three, last) = np.concatenate(first), np.concatenate(windows, axis=1)
+        sizes = asked["size"].to_pylist()
+        windows = [_unpacked(data.as_py(), 6 * n, np.int64).reshape(6, -1) for data, n in zip(asked["windows"], sizes)]
+        near, part, two, three, last, counts = np.concatenate(windows, axis=1).view(np.uint64)
+        one = _mixed(near, part)
         second = np.where(two > 0, _mixed(one, two), np.uint64(0))
         third = np.where(three > 0, _mixed(second, three), np.uint64(0))
-        a, b = predictions([one, second, third], last, np.concatenate(counts), np.concatenate(expected), least_count=least_count, discount=discount, least_bits=least_bits)
-        ends = np.cumsum([len(c) for c in counts])
-        data = [[_packed(x.astype(np.float32)) for x in np.split(values, ends[:-1])] for values in (a, b)]
+        share = shares.value
+        expected = np.where(last < len(share), share[np.minimum(last, np.uint64(len(share) - 1)).astype(np.int64)], RARE)
+        a, b = predictions([one, second, third], last, counts.view(np.int64), expected, least_count=least_count, discount=discount, least_bits=least_bits)
+        data = [[_packed(x.astype(np.float32)) for x in np.split(values, np.cumsum(sizes)[:-1])] for values in (a, b)]
         return pa.table({"lot": asked["lot"], "branch": asked["branch"], "a": data[0], "b": data[1]})
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
-        counted = answers.filter(pc.is_valid(answers["word"]))
         lot = own.to_pylist()[0]
-        w = Windows(lot, repeated.value, frequent.value, branches)
-        c = np.zeros(len(w.words), np.int64)
-        c[np.searchsorted(w.words, counted["word"].to_numpy().view(np.uint64))] = counted["n"].to_numpy()
+        w, c = Windows(lot, parts.value, branches), np.array(lot["totals"], np.int64)
         c = c[w.codes]
         # The last place is that of tokens without a window.
-        a, b = np.zeros(len(w.last) + 1), np.ones(len(w.last) + 1)
-        for r in answers.filter(pc.is_valid(answers["branch"])).to_pylist():
+        a, b = np.zeros(len(w.counts) + 1), np.ones(len(w.counts) + 1)
+        for r in answers.to_pylist():
             i = int(np.searchsorted(w.branches, r["branch"]))
             start, end = w.cuts[i], w.cuts[i + 1]
             a[start:end], b[start:end] = (_unpacked(r[x], int(end - start), np.float32) for x in "ab")
@@ -282,11 +279,9 @@ def scores(
         return pa.table([own["ids"].combine_chunks().flatten(), pa.array(lot["held_out"]), *map(pa.array, columns)], names=names)
 
     names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    asked = lots.mapInArrow(ask, "branch long, lot long, size long, kinds long, first binary, codes binary, names binary, counts binary")
+    asked = lots.mapInArrow(ask, "branch long, lot long, size long, windows binary")
     answered = stored(asked.groupBy("branch").applyInArrow(answer, "lot long, branch long, a binary, b binary"), "predictions")
-    known = every.join(vocabulary.withColumnRenamed("n", "total"), "word").select("lot", "word", F.col("total").alias("n"))
-    answers = answered.unionByName(known, allowMissingColumns=True)
-    scored = lots.groupBy("lot").cogroup(answers.groupBy("lot")).applyInArrow(
+    scored = lots.groupBy("lot").cogroup(answered.groupBy("lot")).applyInArrow(
         score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("id", key)
