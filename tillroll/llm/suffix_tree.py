@@ -58,13 +58,25 @@ def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's number and the different values, in the order in which they appear."""
+    found = pa.array(values.view(np.int64)).dictionary_encode()
+    return found.indices.to_numpy(), found.dictionary.to_numpy().view(values.dtype)
+
+
+def _first_places(numbers: np.ndarray) -> np.ndarray:
+    """Where each number given by ``_numbered`` appears first."""
+    highest = np.maximum.accumulate(numbers)
+    return np.flatnonzero(np.append(True, highest[1:] > highest[:-1])[: len(numbers)])
+
+
 def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbers of words, a row for each lot, with the words' hashes and training counts."""
     number = TaskContext.get().partitionId() << 32
     ids, held, lengths, tokens, size = [], [], [], [], 0
 
     def lot() -> pa.RecordBatch:
-        found, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+        codes, found = _numbered(np.concatenate(tokens))
         training = codes[np.repeat(~np.array(held), lengths)]
         row = {
             "lot": pa.array([number]),
@@ -137,23 +149,22 @@ class Windows:
         two = np.where(place > 1, np.maximum(number[at - 2], 0), 0)
         three = np.where((place > 2) & (two > 0), np.maximum(number[at - 3], 0), 0)
         part = np.where(several > 1, _mixed(number[at - 2].view(np.uint64), _A) % several.astype(np.uint64) + np.uint64(1), np.uint64(0))
-        # One number sorts windows by their nearest words; should others get between equal ones, these are asked twice.
-        rest = _mixed(_mixed(three.view(np.uint64), last.view(np.uint64)), part) >> np.uint64(44)
-        order = np.argsort(near.view(np.uint64) << np.uint64(42) | (two.view(np.uint64) & np.uint64(0x3FFFFF)) << np.uint64(20) | rest)
-        columns = np.array([near, part.view(np.int64), two, three, last])[:, order]
-        new = np.append(True, (columns[:, 1:] != columns[:, :-1]).any(axis=0))[: len(at)]
-        window, columns = np.cumsum(new) - 1, columns[:, new]
-        branch = (_mixed(*columns[:2].view(np.uint64)) % np.uint64(branches)).astype(np.int64)
-        dealt = np.argsort(branch, kind="stable")
-        self.columns = columns[:, dealt]
-        training = np.repeat(~np.array(lot["held_out"], bool), lengths)[at][order]
+        columns = np.array([near, part.view(np.int64), two, three, last])
+        key = _mixed(near.view(np.uint64), part)
+        window, _ = _numbered(_mixed(_mixed(key, two.view(np.uint64)), _mixed(three.view(np.uint64), last.view(np.uint64))))
+        new = _first_places(window)
+        columns, branch = columns[:, new], (key[new] % np.uint64(branches)).astype(np.int64)
+        # Neighbours that are alike make the windows of a branch short.
+        dealt = np.argsort(branch << 42 | (columns[0] & 0x3FFFFF) << 20 | (columns[2] & 0xFFFFF)) if branches < 1 << 21 else np.lexsort((columns[0], branch))
+        self.columns, branch = columns[:, dealt], branch[dealt]
+        training = ~np.repeat(np.array(lot["held_out"], bool), lengths)[at]
         self.counts = np.bincount(window[training], minlength=len(dealt))[dealt]
-        self.branches, self.cuts = np.unique(branch[dealt], return_index=True)
+        self.branches, self.cuts = np.unique(branch, return_index=True)
         self.cuts = np.append(self.cuts, len(dealt))
         rank = np.empty(len(dealt), np.int64)
         rank[dealt] = np.arange(len(dealt))
         self.of = np.full(len(self.codes), -1)
-        self.of[at[order]] = rank[window]
+        self.of[at] = rank[window]
 
 
 def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray, expected: np.ndarray, *, least_count: int, discount: float, least_bits: float) -> tuple[np.ndarray, np.ndarray]:
@@ -173,8 +184,9 @@ def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray
         useful = np.zeros(1 << 24, bool)
         useful[keys[again] & np.uint64(0xFFFFFF)] = True
         at = np.flatnonzero((keys > 0) & useful[keys & np.uint64(0xFFFFFF)])
-        context = np.unique(keys[at], return_inverse=True)[1]
-        _, first, pair = np.unique(_mixed(keys[at], last[at]), return_index=True, return_inverse=True)
+        context, _ = _numbered(keys[at])
+        pair, _ = _numbered(_mixed(keys[at], last[at]))
+        first = _first_places(pair)
         times, n = np.bincount(context, counts[at])[context], np.bincount(pair, counts[at])[pair]
         chance = n / np.maximum(times, 1)
         known = (n >= least_count) & (last[at] > 0)
@@ -220,7 +232,8 @@ def scores(
     def look_up(lot: pa.Table, found: pa.Table) -> pa.Table:
         own = lot["words"].combine_chunks().flatten().to_numpy()
         numbers, totals = _tag(own), np.zeros(len(own), np.int64)
-        place = np.searchsorted(own.view(np.uint64), found["word"].to_numpy().view(np.uint64))
+        order = np.argsort(own)
+        place = order[np.searchsorted(own, found["word"].to_numpy(), sorter=order)]
         numbers[place], totals[place] = found["number"].to_numpy(), found["total"].to_numpy()
         return lot.drop(["words", "counts"]).append_column("numbers", pa.array([numbers])).append_column("totals", pa.array([totals]))
 
