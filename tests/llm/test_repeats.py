@@ -43,7 +43,7 @@ def test_equals_a_plain_search(spark, documents, length):
 
 
 def test_a_common_passage_does_not_fill_one_bucket(spark, monkeypatch):
-    """Its edges differ from text to text, but are spread over many groups."""
+    """Its edges differ from text to text, but their 20,000 strings are spread over all buckets."""
     pick, search = random.Random(5), repeats._search_bucket
 
     def watched(length):
@@ -59,14 +59,15 @@ def test_a_common_passage_does_not_fill_one_bucket(spark, monkeypatch):
     passage = "".join(pick.choice("abcdefgh ") for _ in range(300))
     texts = {i: f"{pick.random()} {pick.choice('xyz')}{passage}{pick.choice('xyz')} {pick.random()}" for i in range(1500)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
-    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs, buckets=6).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in remove_repeats(docs, buckets=60).collect()}
     assert got == plain_removal(texts, 100)
 
 
 def test_runs_cover_every_string_once():
     data = random.Random(1).randbytes(5000)
-    _, _, start, n = runs(data, 100).T
+    _, _, start, n, place = runs(data, 100).T
     assert start.tolist() == [0, *np.cumsum(n)[:-1]] and n.sum() == 4901
+    assert (place >= n - 1).all() and (place <= 68).all()
     assert len(runs(data[:99], 100)) == 0 and len(runs(data[:100], 100)) == 1
 
 

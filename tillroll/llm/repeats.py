@@ -7,12 +7,14 @@ equal anchors.  The strings around one anchor follow each other in the text and
 travel as one run.
 
 * Runs that are equal as a whole need no index; only the first of them does.
-* Where a common passage begins and ends, very many runs differ around one
-  anchor.  Their strings are compared one by one, by hashes that spread them.
-* The strings of the others are indexed in each bucket of anchors by a family
-  of suffix arrays.  A new batch gets its own array, which is compared with the
-  arrays there by a sorted scan, and arrays of similar size are merged, so that
-  their number stays logarithmic.
+* Runs that differ are cut into bands of strings at similar distances from the
+  anchor.  All strings of a band share most of their bytes; a band whose shared
+  bytes occur nowhere else has no repeated string.
+* The strings of the other bands are dealt to buckets by their own hash, so that
+  a common passage fills none, and indexed there by a family of suffix arrays.
+  A new batch gets its own array, which is compared with the arrays there by a
+  sorted scan, and arrays of similar size are merged, so that their number stays
+  logarithmic.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from tillroll.llm.common import column_type, per_row, stored
 
 _GRAM = 32
 _CHUNK = 1 << 22
-#: An anchor with more runs than this is too common for one bucket.
-_COMMON = 200
+#: Neighbouring strings in a band.
+_BAND = 8
 _PLACE = np.uint64((1 << 24) - 1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,8 +58,8 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(data: bytes, length: int) -> np.ndarray:
-    """Runs of neighbouring strings with one anchor, a row each: anchor, hash of all bytes, first start, number of strings."""
-    found = [np.zeros((0, 4), np.int64)]
+    """Runs of neighbouring strings with one anchor, a row each: anchor, hash of all bytes, first start, number of strings, anchor's place from there."""
+    found = [np.zeros((0, 5), np.int64)]
     for at in range(0, max(len(data) - length + 1, 0), _CHUNK):
         part = data[at : at + _CHUNK + length - 1]
         h = _gram_hashes(np.frombuffer(part, np.uint8))
@@ -67,8 +69,8 @@ def runs(data: bytes, length: int) -> np.ndarray:
         ends = np.append(starts[1:], len(least))
         bounds = zip(starts.tolist(), (ends + length - 1).tolist())
         content = np.fromiter((xxhash.xxh3_64_intdigest(part[a:b]) for a, b in bounds), np.uint64, len(starts))
-        anchors = h[(least[starts] & _PLACE).astype(np.int64)]
-        found.append(np.column_stack([anchors.view(np.int64), content.view(np.int64), at + starts, ends - starts]))
+        places = (least[starts] & _PLACE).astype(np.int64)
+        found.append(np.column_stack([h[places].view(np.int64), content.view(np.int64), at + starts, ends - starts, places - starts]))
     return np.concatenate(found)
 
 
@@ -130,25 +132,46 @@ def _search_bucket(length: int, batch_bytes: int = 1 << 19):
     return run
 
 
-def _string_hashes(length: int):
-    """A 128-bit hash of every string of the segments; ``copy`` if it is in the same batch before."""
+def _bands(data: bytes, runs: list[dict], length: int) -> Iterator[tuple[int, int, int]]:
+    """First start, number of strings and a hash of the shared bytes for each band of a text's runs."""
+    for r in runs:
+        at, start, end = r["start"] + r["place"], r["start"], r["start"] + r["n"]
+        while start < end:
+            band = (at - start) // _BAND
+            after = min(at - band * _BAND + 1, end)
+            shared = data[at - band * _BAND : at - (band + 1) * _BAND + 1 + length]
+            yield start, after - start, xxhash.xxh3_64_intdigest(shared, band) - (1 << 63)
+            start = after
 
+
+def _band_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by([("id", "ascending"), ("start", "ascending")])
-            hashes, counts = [], []
-            for segment in batch.column("segment"):
-                data = segment.as_py()
-                counts.append(len(data) - length + 1)
-                hashes += [xxhash.xxh3_128_digest(data[i : i + length]) for i in range(counts[-1])]
-            row = np.repeat(np.arange(len(counts)), counts)
-            place = np.arange(len(row)) - np.repeat(np.cumsum([0, *counts])[:-1], counts)
-            copy = np.ones(len(row), bool)
-            copy[np.unique(np.array(hashes, "V16").view("<u8").reshape(-1, 2), axis=0, return_index=True)[1]] = False
-            start = batch.column("start").to_numpy()[row] + place
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(start), pa.array(hashes, pa.binary()), pa.array(copy)], names=["id", "start", "string", "copy"]
-            )
+            found = [[*_bands(text.as_py(), runs.as_py(), length)] for text, runs in zip(batch.column("text"), batch.column("runs"))]
+            row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            start, n, shared = zip(*(b for f in found for b in f)) if len(row) else ((), (), ())
+            columns = [pa.array(c, pa.int64()) for c in (start, n, shared)]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row)), *columns], names=["id", "start", "n", "shared"])
+
+    return run
+
+
+def _string_rows(length: int, buckets: int):
+    """Every string of the bands with its bucket; without either if it is in the same batch before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch, seen, rows = batch.sort_by("id"), set(), []
+            for row, (text, bands) in enumerate(zip(batch.column("text"), batch.column("bands"))):
+                data = text.as_py()
+                for start in sorted(b["start"] + i for b in bands.as_py() for i in range(b["n"])):
+                    string = data[start : start + length]
+                    new = string not in seen
+                    seen.add(string)
+                    rows.append((row, start, string if new else None, xxhash.xxh3_64_intdigest(string) % buckets if new else None))
+            row, start, string, bucket = zip(*rows) if rows else ((), (), (), ())
+            columns = [pa.array(start, pa.int64()), pa.array(string, pa.binary()), pa.array(bucket, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(row, pa.int64())), *columns], names=["id", "start", "segment", "bucket"])
 
     return run
 
@@ -172,43 +195,41 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
         for batch in batches:
             batch = batch.sort_by("id")
             found = [runs(value.as_py(), length) for value in batch.column(1)]
-            anchor, content, start, n = np.concatenate(found).T
+            anchor, content, start, n, place = np.concatenate(found).T
             row = np.repeat(np.arange(len(found)), [len(f) for f in found])
             # Only the first of a batch's equal runs has to be compared with other batches.
             copy = np.ones(len(row), bool)
-            copy[np.unique(anchor * 3 + content, return_index=True)[1]] = False
+            order = np.lexsort((content, anchor))
+            copy[order] = np.append(False, (np.diff(anchor[order]) == 0) & (np.diff(content[order]) == 0))[: len(row)]
             anchor = np.where(copy, anchor + np.arange(len(row)), anchor)
-            columns = [pa.array(c) for c in (anchor, content, start, n, copy)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns], names=["id", "anchor", "content", "start", "n", "copy"])
+            columns = [pa.array(c) for c in (anchor, content, start, n, place, copy)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns], names=["id", "anchor", "content", "start", "n", "place", "copy"])
 
     # A common passage sends one run from each batch, however many texts hold it.
     at_anchor = Window.partitionBy("anchor")
     equal = Window.partitionBy("anchor", "content").orderBy("id", "start")
     repeated = stored(
-        texts.mapInArrow(all_runs, f"id {kind}, anchor long, content long, start long, n long, copy boolean")
+        texts.mapInArrow(all_runs, f"id {kind}, anchor long, content long, start long, n long, place long, copy boolean")
         .withColumn("versions", F.when(F.min("content").over(at_anchor) != F.max("content").over(at_anchor), 2).otherwise(1))
         .withColumn("of", F.count("*").over(at_anchor))
         .filter("copy OR of > 1")
         .withColumn("copy", F.col("copy") | (F.row_number().over(equal) > 1))
         .filter("copy OR versions > 1")
-        .select("id", "anchor", "start", "n", "copy", (F.col("of") > _COMMON).alias("common")),
+        .select("id", "start", "n", "place", "copy"),
         "repeated-runs",
     )
     again = repeated.filter("copy").select("id", "start", "n")
 
-    def segments(which: str) -> DataFrame:
-        wanted = repeated.filter(f"NOT copy AND {which}").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("runs"))
-        return (
-            texts.join(wanted, "id")
-            .select("id", "text", F.explode("runs").alias("r"))
-            .select("id", F.pmod("r.anchor", F.lit(buckets)).alias("bucket"), "r.start", F.expr(f"substring(text, int(r.start + 1), int(r.n + {length - 1}))").alias("segment"))
-        )
-
-    partly = segments("NOT common").groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long, n long")
-    strings = segments("common").select("id", "start", "segment").mapInArrow(_string_hashes(length), f"id {kind}, start long, string binary, copy boolean")
-    # As with runs, a batch sends each string to be compared only once.
-    among = Window.partitionBy("string", F.when(F.col("copy"), F.struct("id", "start"))).orderBy("id", "start")
-    singly = strings.withColumn("later", F.row_number().over(among) > 1).filter("copy OR later").select("id", "start", F.lit(1).cast("long").alias("n"))
+    def of_texts(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        return texts.join(rows.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias(name)), "id")
+
+    differing = of_texts(repeated.filter("NOT copy"), "runs", "start", "n", "place")
+    bands = stored(differing.mapInArrow(_band_rows(length), f"id {kind}, start long, n long, shared long"), "bands")
+    common = bands.groupBy("shared").count().filter("count > 1").select(F.col("shared").alias("shared"))
+    strings = of_texts(bands.join(common, "shared", "left_semi"), "bands", "start", "n")
+    strings = stored(strings.mapInArrow(_string_rows(length, buckets), f"id {kind}, start long, segment binary, bucket long"), "strings")
+    partly = strings.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long, n long")
+    singly = strings.filter("bucket IS NULL").select("id", "start", F.lit(1).cast("long").alias("n"))
 
     removed = again.unionByName(partly).unionByName(singly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
 
