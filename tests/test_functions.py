@@ -77,3 +77,13 @@ def test_month_name_is_null_for_null_day(spark):
     df = spark.createDataFrame([(dt.date(2021, 6, 1),), (None,)], "d date")
     names = ("Январь", "Февраль", "Март", "Апрель", "Май", "Июнь", "Июль", "Август", "Сентябрь", "Октябрь", "Ноябрь", "Декабрь")
     assert [r[0] for r in df.select(text.month_name("d", names)).collect()] == ["Июнь", None]
+
+
+def test_typed_values_in_the_error_log(spark):
+    times = ["2021-06-30 14:05:00", "2021-06-30", "2021-06-30T14:05:00.120", "2021-06-30 14:05:00.000", "2021-06-30 14:05:00.1234567", "", None]
+    assert _eval(spark, times, text.sale_time_text) == [
+        "2021-06-30 14:05:00", "2021-06-30 00:00:00", "2021-06-30 14:05:00.120000", "2021-06-30 14:05:00", "2021-06-30 14:05:00.123456", "NaT", "NaT",
+    ]
+    money = _eval(spark, ["5", "12.25", "100.1000", "0.0001", "1200", "10.05"], lambda c: text.money_text(text.money_value(c)))
+    assert money == ["5.0", "12.25", "100.1", "0.0001", "1200.0", "10.05"]
+    assert _eval(spark, ["44377"], lambda c: text.day_text(text.serial_day(c))) == ["2021-06-30 00:00:00"]

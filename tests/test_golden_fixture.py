@@ -182,7 +182,7 @@ def test_rendered_rows(layer):
     data = {(r.table_name, r.error): r.data for c in layer.tables().values() for r in c.error_log().collect()}
     assert data[("brand", "дубликат id")] == "1 Other"
     assert data[("stock", "неверный формат available_on")] == "-1 10 S1 1 5"
-    assert data[("transaction", "продукта не существует")] == "T2 99 2021-06-01 1 10.0000 12.0000 BUY"
+    assert data[("transaction", "продукта не существует")] == "T2 99 2021-06-01 18:00:00 1 10.0 12.0 BUY"
 
 
 def test_every_row_is_accounted_for(layer):

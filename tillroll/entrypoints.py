@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.config import Settings
 from tillroll.operators.rules import conform
-from tillroll.plans import approx, baskets, changes, cleaning, forecast, incremental, jobs, marts, quality, sales, stock, supply
+from tillroll.plans import approx, baskets, changes, cleaning, forecast, hidden, incremental, jobs, marts, names, quality, sales, stock, supply, transfers
 from tillroll.plans.layer import StoredLayer, build_and_store, clean_table
 from tillroll.sources.raw import input_fingerprint, read_all_raw, read_raw
 from tillroll.sources.warehouse import Run, scratch_dir
@@ -467,3 +467,20 @@ def backfill_revenue_month(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def reject_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.reject_trend(read_all_raw(spark, raw_dir), stored_layer(spark, raw_dir).rejects)
+
+
+def similar_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return names.similar_names(read_all_raw(spark, raw_dir))
+
+
+def restock_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return transfers.restock_plan(clean_tables(spark, raw_dir)["stock"])
+
+
+def hidden_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return hidden.hidden_demand(clean_tables(spark, raw_dir)["stock"], lines(spark, raw_dir))
+
+
+def reject_patterns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_all_raw(spark, raw_dir) | {"goods_received": read_raw(spark, raw_dir, "goods_received")}
+    return quality.reject_patterns(raw)

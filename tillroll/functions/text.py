@@ -101,6 +101,25 @@ def month_name(day: str | Column, names: Sequence[str]) -> Column:
     return F.when(day.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), F.month(day)))
 
 
+def sale_time_text(c: str | Column) -> Column:
+    """A sale time as ``yyyy-MM-dd HH:mm:ss``, then six digits of a fraction unless it is zero; 'NaT' if missing."""
+    c = col(c)
+    clock = F.coalesce(F.nullif(F.substring(c, 12, 8), F.lit("")), F.lit("00:00:00"))
+    fraction = F.rpad(F.substring(F.regexp_extract(c, r"\.([0-9]+)", 1), 1, 6), 6, "0")
+    text = F.concat(F.substring(c, 1, 10), F.lit(" "), clock, F.when(fraction != "000000", F.concat(F.lit("."), fraction)).otherwise(""))
+    return F.when(sale_date(c).isNotNull(), text).otherwise("NaT")
+
+
+def day_text(c: str | Column) -> Column:
+    """A date as the midnight that starts it."""
+    return F.date_format(col(c), "yyyy-MM-dd 00:00:00")
+
+
+def money_text(c: str | Column) -> Column:
+    """Money with one to four decimals and no needless zeros."""
+    return F.regexp_replace(col(c).cast("string"), r"(\.[0-9]+?)0+$", "$1")
+
+
 def render_row(columns: Iterable[str | Column]) -> Column:
     """Values joined by single spaces, NULL written 'None'."""
     return F.concat_ws(" ", *[F.coalesce(col(c).cast("string"), F.lit("None")) for c in columns])

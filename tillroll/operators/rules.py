@@ -149,7 +149,7 @@ class RuleChain:
 
     ``render`` names the columns, in source order, that make up the error log's
     ``data`` text; their *current* values are rendered, so a repaired or typed
-    value shows as it was at the failing step.
+    value shows as it was at the failing step, in the spelling that ``show`` sets.
 
     Within a segment every drop step adds its own failure flag (and, for rows
     it logs, the rendered row); the segment's end resolves the first failing
@@ -162,7 +162,7 @@ class RuleChain:
         self, table: str, rows: DataFrame, render: Sequence[str], *, reuse: bool = True, carry: Sequence[str] = ()
     ):
         self.table = table
-        self.render = list(render)
+        self.render = {c: F.col(c) for c in render}
         self.pieces: list[DataFrame] = []
         self.cur = rows
         self._steps: list[tuple[str, str, str | None, str | None]] = []  # (kind, rule, label, column prefix)
@@ -252,7 +252,7 @@ class RuleChain:
             {
                 f"{p}_f": f,
                 f"{p}_e": F.when(f & log, F.lit(error)),
-                f"{p}_d": F.when(f & log, render_row(self.render)),
+                f"{p}_d": F.when(f & log, render_row(self.render.values())),
             }
         )
         self._steps.append(("drop", rule, error, p))
@@ -263,7 +263,7 @@ class RuleChain:
         p = self._prefix()
         f = is_true(condition)
         self.cur = self.cur.withColumns(
-            {f"{p}_f": f, f"{p}_e": F.lit(error), f"{p}_d": F.when(f, render_row(self.render))}
+            {f"{p}_f": f, f"{p}_e": F.lit(error), f"{p}_d": F.when(f, render_row(self.render.values()))}
         )
         self._steps.append(("warn", rule, error, p))
         return self
@@ -273,6 +273,11 @@ class RuleChain:
         self.cur = self.cur.withColumns(columns)
         return self
 
+    def show(self, **texts: Column) -> RuleChain:
+        """Spell columns in this way in the error log from now on."""
+        self.render |= texts
+        return self
+
     def apply(self, fn: Callable[[DataFrame], DataFrame]) -> RuleChain:
         """Row-local transform of all rows."""
         self.cur = fn(self.cur)
@@ -288,7 +293,7 @@ class RuleChain:
         survivors = first_rows(alive, keys)
         later = alive.join(survivors.select("src_row"), "src_row", "left_anti")
         label = F.lit(error) if error is not None else F.lit(None)
-        data = render_row(self.render) if error is not None else F.lit(None)
+        data = render_row(self.render.values()) if error is not None else F.lit(None)
         self.pieces.append(self._piece(later, F.lit(rule), label, data, True))
         self.cur = self._keep(survivors)
         return self

@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from tillroll.config import Settings
 from tillroll.functions.text import (
+    day_text,
     default_label,
     int32_value,
     is_true,
     is_digits,
+    money_text,
     money_value,
     number_value,
     rounded_int,
     sale_date,
+    sale_time_text,
     serial_day,
 )
 from tillroll.operators.rules import (
@@ -146,9 +149,10 @@ def clean_product(
         chain.drop(f"bad_{code}", ~(value >= 0) | value.isNull(), error=bad_format(code), logged=value < 0)
         if code == "product_id":
             chain.warn("negative_category_id", number_value("category_id") < 0, error=bad_format("category_id"))
+    chain.show(**{code: F.coalesce(int32_value(code).cast("string"), F.col(code)) for code in codes})
     chain.drop("numeric_name", number_value("name_short") >= 0, error=bad_format("name_short"))
     chain.drop("not_int32", reduce(or_, [int32_value(code).isNull() for code in codes]))
-    chain.with_columns(**{code: int32_value(code) for code in codes})
+    chain.with_columns(**{code: int32_value(code) for code in codes}).show(**{code: F.col(code) for code in codes})
     chain.require("unknown_brand", brand.select("brand_id"), ["brand_id"])
     chain.keep_first("repeated_int_id", ["product_id"])
     chain.with_columns(name_short=default_label("name_short", settings.default_label))
@@ -185,7 +189,7 @@ def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame, *, accept_is
     firsts = first_rows(passed, ["available_on", "product_id", "pos"]).withColumn("_product_id", int32_value("product_id"))
     firsts = firsts.join(_known(product, "product_id"), "_product_id", "left")
     firsts = firsts.withColumn("_pos", F.col("pos")).join(_known(pos, "pos"), "_pos", "left")
-    chain = RuleChain("stock", firsts, columns, reuse=False)
+    chain = RuleChain("stock", firsts, columns, reuse=False).show(available_on=day_text("available_on"))
     pid = int32_value("product_id")
     chain.drop("bad_product_id", ~is_true(pid >= 0))
     chain.with_columns(product_id=pid)
@@ -199,7 +203,7 @@ def clean_stock(raw: DataFrame, product: DataFrame, pos: DataFrame, *, accept_is
         error=bad_format("cost_per_item"),
         logged=cost <= 0,
     )
-    chain.with_columns(cost_per_item=money_value("cost_per_item"))
+    chain.with_columns(cost_per_item=money_value("cost_per_item")).show(cost_per_item=money_text("cost_per_item"))
     chain.drop("unknown_product", F.col("_known_product_id").isNull(), error=MISSING_PRODUCT)
     chain.drop("unknown_store", F.col("_known_pos").isNull(), error=MISSING_STORE)
     checked = chain.result()
@@ -283,7 +287,7 @@ def check_transactions(raw: DataFrame, product: DataFrame, *, returns: bool = Fa
     recorded = F.col("recorded_on")
     no_date = recorded.isNull() | (recorded == "")
     chain.drop("bad_recorded_on", ~no_date & sale_date("recorded_on").isNull())
-    chain.with_columns(recorded_on=sale_date("recorded_on"))
+    chain.with_columns(recorded_on=sale_date("recorded_on")).show(recorded_on=sale_time_text("_row.recorded_on"))
     if returns:
         units = int32_value("quantity")
         chain.drop("not_returned", units.isNull() | (units >= 0))
@@ -298,7 +302,7 @@ def check_transactions(raw: DataFrame, product: DataFrame, *, returns: bool = Fa
             error=bad_format(money),
             logged=value <= 0,
         )
-        chain.with_columns(**{money: money_value(money)})
+        chain.with_columns(**{money: money_value(money)}).show(**{money: money_text(money)})
     chain.drop("unknown_product", F.col("_known_product_id").isNull(), error=MISSING_PRODUCT)
     name = F.col("_product_name")
     chain.drop("unnamed_product", name.isNull() | (name == "None"))

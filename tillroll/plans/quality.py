@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.text import DIGITS, INT32_MAX
+from tillroll.functions.text import DIGITS, INT32_MAX, is_number
 from tillroll.operators.audit import key_text, key_violations, orphan_count, union_all
+from tillroll.sources.warehouse import stored
 
 TEXT_LIMIT = 255
 
@@ -222,7 +223,7 @@ def reject_trend(raw: Mapping[str, DataFrame], rejects: DataFrame) -> DataFrame:
     with the same ``src_row`` (a join on a unique key).
     """
     frames = []
-    for table in sorted(schemas.LANDED):
+    for table in sorted(set(schemas.LANDED) & set(raw)):
         landed = raw[table].select("src_row", F.to_date("loaded_at").alias("landed_on"))
         dropped = rejects.filter((F.col("table_name") == table) & F.col("dropped"))
         frames.append(
@@ -231,3 +232,39 @@ def reject_trend(raw: Mapping[str, DataFrame], rejects: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"))
         )
     return union_all(frames)
+
+
+NUMBER_COLUMNS = (
+    "product_id", "brand_id", "pricing_line_id", "quantity", "price", "price_full",
+    "available_on", "received_on", "available_quantity", "received_quantity", "cost_per_item",
+)
+
+
+def reject_patterns(raw: Mapping[str, DataFrame], least: float = 0.05) -> DataFrame:
+    """The few forms in which number columns hold text that isn't a number.
+
+    Values are generalised step by step: the text itself, its digits as 9 and
+    letters as a, runs of one character cut to one, and anything.  A form is
+    reported at the first level where it covers ``least`` of the column's bad
+    values, not counting those of forms reported before; what is left is '*'.
+    """
+    parts = []
+    for table in ("transaction", "stock", "goods_received", "product", "brand"):
+        columns = [c for c in schemas.RAW_COLUMNS[table] if c in NUMBER_COLUMNS]
+        cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns)))
+        parts.append(raw[table].select(F.lit(f"{table}_raw").alias("table_name"), "src_row", cells.alias("cell")).select("table_name", "src_row", "cell.*"))
+    column = ["table_name", "column_name"]
+    bad = union_all(parts).filter(F.col("value").isNotNull() & ~is_number("value"))
+    values = bad.groupBy(*column, "value").agg(F.count("*").alias("n"), F.min("src_row").alias("first"))
+    form = F.regexp_replace(F.regexp_replace("value", r"\p{L}", "a"), "[0-9]", "9")
+    levels = [F.col("value"), form, F.regexp_replace(form, r"(?s)(.)\1+", "$1"), F.lit("*")]
+    left = stored(values.withColumns({f"level_{i}": t for i, t in enumerate(levels)}), "bad-numbers")
+    totals = left.groupBy(*column).agg(F.sum("n").alias("total"))
+    found = []
+    for i in range(len(levels)):
+        forms = left.groupBy(*column, f"level_{i}").agg(F.sum("n").alias("rows"), F.min_by("value", "first").alias("example"))
+        if i < len(levels) - 1:
+            forms = forms.join(totals, column).filter(F.col("rows") >= least * F.col("total"))
+            left = left.join(forms.select(*column, f"level_{i}"), [*column, f"level_{i}"], "left_anti")
+        found.append(forms.select(*column, F.lit(i).alias("level"), F.col(f"level_{i}").alias("template"), "rows", "example"))
+    return union_all(found)

@@ -66,6 +66,18 @@ def _sale_date(c: str) -> str:
     return f"(CASE WHEN {m} AND {ok} THEN {day} END)"
 
 
+def _sale_time_text(c: str) -> str:
+    part = lambda i: f"regexp_extract({c}, '^{_SALE_TIME}$', {i})"
+    clock = f"CASE WHEN {part(2)} = '' THEN '00:00:00' ELSE {part(3)} || ':' || {part(4)} || ':' || {part(5)} END"
+    fraction = f"rpad(left(replace({part(6)}, '.', ''), 6), 6, '0')"
+    text = f"{part(1)} || ' ' || {clock} || CASE WHEN {fraction} = '000000' THEN '' ELSE '.' || {fraction} END"
+    return f"(CASE WHEN {_sale_date(c)} IS NULL THEN 'NaT' ELSE {text} END)"
+
+
+def _money_text(c: str) -> str:
+    return f"regexp_replace(CAST({c} AS VARCHAR), '(\\.[0-9]+?)0+$', '\\1')"
+
+
 def _label(c: str) -> str:
     return f"(CASE WHEN {c} IN ('', 'NULL') THEN {_q(DEFAULT_LABEL)} ELSE {c} END)"
 
@@ -76,7 +88,7 @@ class _Chain:
     def __init__(self, table: str, source: str, render: list[str]):
         self.table = table
         self.cur = source
-        self.render = render
+        self.render = {c: c for c in render}
         self.ctes: list[str] = []
         self.rejects: list[str] = []
         self.n = 0
@@ -87,7 +99,7 @@ class _Chain:
         return f"{self.table}_s{self.n}"
 
     def _data(self) -> str:
-        parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'None')" for c in self.render)
+        parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'None')" for c in self.render.values())
         return f"concat_ws(' ', {parts})"
 
     def _reject(self, rule: str, error: str | None, logged: str, where: str, dropped: bool = True, source: str | None = None) -> None:
@@ -132,6 +144,9 @@ class _Chain:
         self.ctes.append(f"{nxt} AS (SELECT * REPLACE ({body}) FROM {self.cur})")
         self.cur = nxt
 
+    def show(self, **texts: str) -> None:
+        self.render |= texts
+
     def require(self, rule: str, column: str, parent: str, parent_column: str, error: str | None = None) -> None:
         self.drop(rule, f"NOT coalesce({column} IN (SELECT {parent_column} FROM {parent}), false)", error)
 
@@ -208,10 +223,12 @@ def _clean_layer(
     product.warn("negative_category_id", f"{_num('category_id')} < 0", "неверный формат category_id")
     product.non_negative("pricing_line_id", "неверный формат pricing_line_id")
     product.non_negative("brand_id", "неверный формат brand_id")
+    product.show(**{c: f"coalesce(CAST({_int32(c)} AS VARCHAR), {c})" for c in ("product_id", "pricing_line_id", "brand_id")})
     product.drop("numeric_name", f"{_num('name_short')} >= 0", "неверный формат name_short")
     codes = ("product_id", "pricing_line_id", "brand_id")
     product.drop("not_int32", " OR ".join(f"{_int32(c)} IS NULL" for c in codes))
     product.replace(**{c: _int32(c) for c in codes})
+    product.show(**{c: c for c in codes})
     product.require("unknown_brand", "brand_id", "brand_c", "brand_id")
     product.keep_first("repeated_int_id", ["product_id"])
     product.replace(name_short=_label("name_short"))
@@ -226,6 +243,7 @@ def _clean_layer(
         stock.replace(available_on=day)
     else:
         _stock_days(stock)
+    stock.show(available_on="strftime(available_on, '%Y-%m-%d 00:00:00')")
     stock.keep_first("repeated", ["available_on", "product_id", "pos"])
     stock.drop("bad_product_id", f"{_int32('product_id')} IS NULL OR {_int32('product_id')} < 0")
     stock.replace(product_id=_int32("product_id"))
@@ -236,6 +254,7 @@ def _clean_layer(
     c = _num("cost_per_item")
     stock.drop("bad_cost", f"NOT ({c} > 0) OR {c} IS NULL OR {_money('cost_per_item')} IS NULL", "неверный формат cost_per_item", f"{c} <= 0")
     stock.replace(cost_per_item=_money("cost_per_item"))
+    stock.show(cost_per_item=_money_text("cost_per_item"))
     stock.require("unknown_product", "product_id", "product_c", "product_id", "продукта не существует")
     stock.require("unknown_store", "pos", "pos_c", "pos", "магазина не существует")
     stock.keep_first("repeated", ["available_on", "product_id", "pos"])
@@ -254,7 +273,10 @@ def _clean_layer(
     tx.drop("empty_receipt", "transaction_id IS NULL OR transaction_id IN ('', 'NULL')", "пустое значение transaction_id", "transaction_id IN ('', 'NULL')")
     tx.non_negative_int("bad_product_id", "product_id", "неверный формат product_id")
     tx.drop("bad_recorded_on", f"NOT (recorded_on IS NULL OR recorded_on = '') AND {_sale_date('recorded_on')} IS NULL")
+    tx.ctes.append(f"transaction_shown AS (SELECT *, {_sale_time_text('recorded_on')} AS sold_at FROM {tx.cur})")
+    tx.cur = "transaction_shown"
     tx.replace(recorded_on=_sale_date("recorded_on"))
+    tx.show(recorded_on="sold_at")
     if returns:
         tx.drop("not_returned", f"NOT coalesce({_int32('quantity')} < 0, false)")
         tx.replace(quantity=_int32("quantity"))
@@ -264,6 +286,7 @@ def _clean_layer(
         v = _num(money)
         tx.drop(f"bad_{money}", f"NOT ({v} > 0) OR {v} IS NULL OR {_money(money)} IS NULL", f"неверный формат {money}", f"{v} <= 0")
         tx.replace(**{money: _money(money)})
+        tx.show(**{money: _money_text(money)})
     tx.require("unknown_product", "product_id", "product_c", "product_id", "продукта не существует")
     name = "(SELECT p.name_short FROM product_c p WHERE p.product_id = {cur}.product_id)"
     tx.drop("unnamed_product", f"{name.format(cur=tx.cur)} IS NULL OR {name.format(cur=tx.cur)} = 'None'")
