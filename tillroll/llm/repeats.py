@@ -99,35 +99,14 @@ class SuffixArrays:
         return out
 
 
-def _strings(segment: bytes, length: int) -> np.ndarray:
-    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(segment, np.uint8), length)
-    return np.ascontiguousarray(windows).view(f"S{length}").ravel()
-
-
-def _search_bucket(length: int, batch_bytes: int = 1 << 19):
-    """Finds repeated strings among the runs of one bucket of anchors."""
+def _search_bucket(length: int, batch: int = 1 << 16):
+    """Finds the strings of one bucket that occurred before."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("start", "ascending")])
-        index, waiting, size, found = SuffixArrays(length), [], 0, []
-
-        def flush() -> None:
-            strings = [_strings(s, length) for _, _, s in waiting]
-            flags = np.split(index.add(np.concatenate(strings)), np.cumsum([len(s) for s in strings])[:-1])
-            for (row, start, _), flag in zip(waiting, flags):
-                edges = np.flatnonzero(np.diff(np.concatenate([[False], flag, [False]]).astype(np.int8)))
-                found.extend((row, start + a, b - a) for a, b in edges.reshape(-1, 2).tolist())
-
-        for row, (start, segment) in enumerate(zip(table["start"].to_pylist(), table["segment"])):
-            waiting.append((row, start, segment.as_py()))
-            size += len(waiting[-1][2])
-            if size >= batch_bytes:
-                flush()
-                waiting, size = [], 0
-        if waiting:
-            flush()
-        rows, starts, counts = zip(*found) if found else ([], [], [])
-        return pa.table({"id": table["id"].take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int64()), "n": pa.array(counts, pa.int64())})
+        strings, index = np.frombuffer(b"".join(table["segment"].to_pylist()), f"S{length}"), SuffixArrays(length)
+        repeated = np.concatenate([index.add(strings[at : at + batch]) for at in range(0, len(strings), batch)])
+        return table.filter(pa.array(repeated)).select(["id", "start"])
 
     return run
 
@@ -228,10 +207,10 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
     common = bands.groupBy("shared").count().filter("count > 1").select(F.col("shared").alias("shared"))
     strings = of_texts(bands.join(common, "shared", "left_semi"), "bands", "start", "n")
     strings = stored(strings.mapInArrow(_string_rows(length, buckets), f"id {kind}, start long, segment binary, bucket long"), "strings")
-    partly = strings.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long, n long")
-    singly = strings.filter("bucket IS NULL").select("id", "start", F.lit(1).cast("long").alias("n"))
+    partly = strings.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long")
+    singly = strings.filter("bucket IS NULL").select("id", "start").unionByName(partly).withColumn("n", F.lit(1).cast("long"))
 
-    removed = again.unionByName(partly).unionByName(singly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
+    removed = again.unionByName(singly).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
 
     def make():
         def row(data: bytes, repeated: list[dict] | None) -> tuple:
