@@ -33,7 +33,7 @@ from tillroll.llm.common import column_type, stored, words
 #: Follows the last word of every text.  No word holds a line end.
 END = b"\n"
 #: Tokens of one lot of texts, and about as many windows as one task counts.
-LOT, BRANCH = 2_000_000, 1_000_000
+LOT, BRANCH = 1_000_000, 1_000_000
 #: Tests for one-word contexts take rarer words to be so frequent; at most as many words as its inverse are more so.
 RARE = 2.0**-17
 _LOT = "lot long, ids array<{kind}>, held_out array<boolean>, lengths array<int>, codes binary"
