@@ -52,7 +52,7 @@ def _plain_tree(texts: list[list[str]], least_count: int, discount: float):
         times[context] += seen
 
     def chance(context: tuple, word: str) -> float:
-        return follows[context, word] / times[context] if context else max(n[word] / total, 2**-17)
+        return follows[context, word] / times[context] if context else max(n[word] / total, suffix_tree.RARE)
 
     def own(context: tuple, word: str) -> float:
         seen = follows[context, word]

@@ -34,8 +34,9 @@ from tillroll.llm.common import column_type, stored, words
 END = b"\n"
 #: Tokens of one lot of texts, and about as many windows as one task counts.
 LOT, BRANCH = 1_000_000, 1_000_000
-#: Tests for one-word contexts take rarer words to be so frequent; at most as many words as its inverse are more so.
-RARE = 2.0**-17
+#: At most a million words have a higher share of all tokens, so all tasks know those. Tests for one-word contexts
+#: take rarer words to be so frequent.
+RARE = 2.0**-20
 _LOT = "lot long, ids array<{kind}>, held_out array<boolean>, lengths array<int>, codes binary"
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -229,25 +230,30 @@ def scores(
     branches = max(1, -(-n_all // BRANCH))
     vocabulary = _with_numbers(vocabulary, least_count)
 
+    frequent = vocabulary.filter((F.col("n") > RARE * n_train) & (F.col("number") > 0))
+    common = spark.sparkContext.broadcast([c.to_numpy() for c in frequent.toArrow().sort_by("word").select(["word", "number", "n"]).columns])
+
     def look_up(lot: pa.Table, found: pa.Table) -> pa.Table:
         own = lot["words"].combine_chunks().flatten().to_numpy()
         numbers, totals = _tag(own), np.zeros(len(own), np.int64)
         order = np.argsort(own)
-        place = order[np.searchsorted(own, found["word"].to_numpy(), sorter=order)]
-        numbers[place], totals[place] = found["number"].to_numpy(), found["total"].to_numpy()
+        for word, number, total in (common.value, [found[c].to_numpy() for c in ("word", "number", "total")]):
+            place = np.searchsorted(own, word, sorter=order)
+            place = order[np.minimum(place, len(own) - 1)]
+            here = own[place] == word
+            numbers[place[here]], totals[place[here]] = number[here], total[here]
         return lot.drop(["words", "counts"]).append_column("numbers", pa.array([numbers])).append_column("totals", pa.array([totals]))
 
-    known = every.select("lot", "word").join(vocabulary.withColumnRenamed("n", "total"), "word")
+    rarer = every.select("lot", "word").join(F.broadcast(frequent.select("word")), "word", "left_anti")
+    known = rarer.join(vocabulary.withColumnRenamed("n", "total"), "word")
     numbered = lots.groupBy("lot").cogroup(known.groupBy("lot")).applyInArrow(look_up, _LOT.format(kind=kind) + ", numbers array<long>, totals array<long>")
     lots = stored(numbered, "numbered-lots")
 
-    # Words over a share of all tokens, or over a count, are few, and their numbers are the first ones.
-    def first_words(least: float) -> np.ndarray:
-        rows = vocabulary.filter((F.col("n") > least) & (F.col("number") > 0)).select("number", "n").toArrow().sort_by("number")
-        return np.append(0, rows["n"].to_numpy())
-
-    shares = spark.sparkContext.broadcast(np.maximum(first_words(RARE * n_train) / max(n_train, 1), RARE))
-    parts = spark.sparkContext.broadcast(-(-first_words(BRANCH) // BRANCH))
+    # Words are numbered by frequency, so the most frequent ones have the first numbers.
+    counts = np.append(0, common.value[2][np.argsort(common.value[1])])
+    shares = spark.sparkContext.broadcast(np.maximum(counts / max(n_train, 1), RARE))
+    several = vocabulary.filter(F.col("n") > BRANCH).select("number", "n").toArrow().sort_by("number")
+    parts = spark.sparkContext.broadcast(-(-np.append(0, several["n"].to_numpy()) // BRANCH))
     least_bits = least_gain * float(np.log2(max(n_train, 2)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
