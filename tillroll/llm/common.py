@@ -44,13 +44,8 @@ def shingle_hashes(tokens: list[bytes], size: int) -> np.ndarray:
     return out
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write an intermediate table to the cluster's shared folder and read it back.
-
-    Later steps then neither compute it again nor depend on the executors that
-    made it.  The folder is new for each call and stays until the
-    ``tillroll-scratch`` folder is emptied between applications.
-    """
+def written(df: DataFrame, label: str) -> str:
+    """Write an intermediate table to a new folder in the cluster's shared one; returns its path."""
     path, conf = scratch_dir(df.sparkSession, label), df.sparkSession.conf
     before = conf.get(_CLEANUP, "false")
     conf.set(_CLEANUP, "true")
@@ -58,7 +53,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         conf.set(_CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the cluster's shared folder and read it back.
+
+    Later steps then neither compute it again nor depend on the executors that
+    made it.  The folder is new for each call and stays until the
+    ``tillroll-scratch`` folder is emptied between applications.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(written(df, label))
 
 
 def column_type(df: DataFrame, column: str) -> str:

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import column_type, stored, words
+from tillroll.llm.common import column_type, stored, words, written
 
 #: Follows the last word of every text.  No word holds a line end.
 END = b"\n"
@@ -221,7 +221,9 @@ def scores(
     """
     spark, kind = docs.sparkSession, column_type(docs, key)
     rows = docs.select(key, F.coalesce(held_out, F.lit(False)).alias("held_out"), text)
-    lots = stored(rows.mapInArrow(_lots, _LOT.format(kind=kind) + ", words array<long>, counts array<long>"), "lots")
+    named = rows.mapInArrow(_lots, _LOT.format(kind=kind) + ", words array<long>, counts array<long>")
+    named_at = written(named, "lots")
+    lots = spark.read.schema(named.schema).parquet(named_at)
     every = lots.select("lot", F.explode(F.arrays_zip("words", "counts")).alias("w"))
     every = every.select(F.col("lot").alias("lot"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     vocabulary = stored(every.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
@@ -248,6 +250,8 @@ def scores(
     known = rarer.join(vocabulary.withColumnRenamed("n", "total"), "word")
     numbered = lots.groupBy("lot").cogroup(known.groupBy("lot")).applyInArrow(look_up, _LOT.format(kind=kind) + ", numbers array<long>, totals array<long>")
     lots = stored(numbered, "numbered-lots")
+    # Nothing reads the lots with names any more; an empty table in their place frees half of the space.
+    spark.createDataFrame([], named.schema).write.mode("overwrite").parquet(named_at)
 
     # Words are numbered by frequency, so the most frequent ones have the first numbers.
     counts = np.append(0, common.value[2][np.argsort(common.value[1])])
