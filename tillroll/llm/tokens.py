@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from collections.abc import Callable
 
 import tiktoken
@@ -11,6 +12,9 @@ import tiktoken
 #: How byte-level vocabularies of this family split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space overflow the stack of the splitter, so they are cut out before.
+LONG_BLANK = 100_000
+
 
 def _printable_bytes() -> dict[str, int]:
     """Byte-level vocabularies in JSON print bytes as letters: visible ones as themselves, others from U+0100."""
@@ -36,9 +40,24 @@ def byte_level(path: str) -> Callable[[str], list[int]]:
     tokens, special = ranks(path)
     encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=special)
 
-    def encode(text: str) -> list[int]:
+    # White space as the splitter knows it.
+    blank = re.compile(rf"[^\S\x1c-\x1f]{{{LONG_BLANK},}}")
+
+    def encode_part(text: str) -> list[int]:
         if any(name in text for name in special):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)
 
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_BLANK:
+            return encode_part(text)
+        ids, at = [], 0
+        for run in blank.finditer(text):
+            # The last character of a run belongs to what follows it, if anything does.
+            end = run.end() - (run.end() < len(text))
+            ids += encode_part(text[at : run.start()])
+            ids += encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return ids + encode_part(text[at:])
+
     return encode
