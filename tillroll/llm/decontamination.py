@@ -1,9 +1,13 @@
 """Finding passages of benchmarks in a corpus.
 
 Every benchmark item is compared with the windows of a text that are as long as
-the item.  An index of the items' shingles tells which items share enough of a
-window's shingles to be similar, so no such pair is missed.  What the lookup
-finds counts only if its weighted shingle similarity is high enough.
+the item.  SimHash fingerprints of windows are looked up by blocks of their
+bits: two fingerprints within the radius agree nearly on at least one block, so
+no such pair is missed.  What the lookup finds counts only if its weighted
+shingle similarity is high enough.
+
+A window just at a similarity of 0.8 differs from its item in 10 of 64 bits on
+average, and in more than the default radius of 24 about three times in a million.
 """
 
 from __future__ import annotations
@@ -18,6 +22,16 @@ from pyspark.sql import DataFrame
 from tillroll.llm.common import column_type, plain_words, shingle_hashes
 
 
+_BLOCKS, _WIDTH = 8, 8
+_VALUES = np.arange(1 << _WIDTH, dtype=np.uint8)
+
+
+def fingerprint(hashes: np.ndarray) -> np.uint64:
+    """SimHash of a shingle sequence: the bits that more than half of the hashes have."""
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes), bitorder="little").view(np.uint64)[0]
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two shingle sequences: repeats count as often as they occur."""
     common = (Counter(a.tolist()) & Counter(b.tolist())).total()
@@ -25,33 +39,33 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class _Block:
-    """Items of one length, found by the shingles they share with a window."""
+    """Items of one length, found by fingerprints within a radius."""
 
-    def __init__(self, items: list[tuple[object, np.ndarray]]):
-        self.items = items
-        own = [np.unique(h) for _, h in items]
-        shingles, holders = np.concatenate(own), np.repeat(np.arange(len(own)), [len(h) for h in own])
-        order = np.argsort(shingles, kind="stable")
-        self.shingles, self.holders = shingles[order], holders[order]
+    def __init__(self, items: list[tuple[object, np.ndarray]], radius: int):
+        self.items, self.radius = items, radius
+        self.prints = np.array([fingerprint(h) for _, h in items])
+        blocks = self.prints.view(np.uint8).reshape(-1, _BLOCKS)
+        # For every block and value of it, which items are close enough there.
+        self.near = np.bitwise_count(_VALUES[None, :, None] ^ blocks.T[:, None, :]) <= radius // _BLOCKS
 
-    def lookup(self, window: np.ndarray, shared: float) -> np.ndarray:
-        """Items that hold at least ``shared`` of the window's shingles; no other can have so many in common."""
-        first, last = (np.searchsorted(self.shingles, window, side) for side in ("left", "right"))
-        found = [self.holders[a:b] for a, b in zip(first.tolist(), last.tolist()) if a < b]
-        return np.flatnonzero(np.bincount(np.concatenate(found)) >= shared) if found else np.zeros(0, np.int64)
+    def lookup(self, window: np.ndarray) -> np.ndarray:
+        """Items whose fingerprints are within the radius of the window's."""
+        own = fingerprint(window)
+        found = np.flatnonzero(self.near[np.arange(_BLOCKS), np.array([own]).view(np.uint8)].any(axis=0))
+        return found[np.bitwise_count(self.prints[found] ^ own) <= self.radius]
 
 
 class Passages:
     """Benchmark items ready to be looked for in texts."""
 
-    def __init__(self, items: list[tuple[object, str | None]], shingle: int, least: float):
+    def __init__(self, items: list[tuple[object, str | None]], shingle: int, least: float, radius: int = 24):
         self.shingle, self.least = shingle, least
         by_length: dict[int, list] = {}
         for key, text in items:
             h = shingle_hashes(plain_words(text), shingle)
             if len(h):
                 by_length.setdefault(len(h), []).append((key, h))
-        self.blocks = {n: _Block(same) for n, same in sorted(by_length.items())}
+        self.blocks = {n: _Block(same, radius) for n, same in sorted(by_length.items())}
         self.known = np.unique(np.concatenate([h for same in by_length.values() for _, h in same] or [np.zeros(0, np.uint64)]))
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.known & np.uint64(0x3FFFFF)] = True
@@ -75,7 +89,7 @@ class Passages:
             starts = np.flatnonzero(hits[size:] - hits[:-size] >= shared - 1e-9)
             for start in starts.tolist():
                 window = h[start : start + size]
-                for i in block.lookup(window, shared - 1e-9).tolist():
+                for i in block.lookup(window).tolist():
                     key, item = block.items[i]
                     if (s := similarity(window, item)) >= self.least and s > best.get((n, i), (0,))[0]:
                         best[n, i] = s, key, start, size + self.shingle - 1
@@ -83,7 +97,7 @@ class Passages:
 
 
 def leaks(
-    docs: DataFrame, benchmark: DataFrame, *, shingle: int = 5, least: float = 0.8,
+    docs: DataFrame, benchmark: DataFrame, *, shingle: int = 5, least: float = 0.8, radius: int = 24,
     items_at_once: int = 5000, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """Benchmark items that occur in texts, one row per text and item.
@@ -103,7 +117,7 @@ def leaks(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from pyspark.sql.pandas.types import to_arrow_schema
 
-            passages, schema = Passages(items, shingle, least), to_arrow_schema(target)
+            passages, schema = Passages(items, shingle, least, radius), to_arrow_schema(target)
             for batch in batches:
                 rows = [(k, *m) for k, t in zip(batch.column(0).to_pylist(), batch.column(1)) for m in passages.find(t.as_py())]
                 columns = zip(*rows) if rows else [[]] * len(schema)
