@@ -2,7 +2,7 @@
 
 Ordinary prose of a language costs a steady number of tokens.  Text that the
 vocabulary knows badly (symbol soup, broken encodings) needs more tokens per
-character and falls back to single bytes; text that repeats itself has little
+character and falls back to bytes that are only part of one; text that repeats itself has little
 token entropy.  All three are measured on whole texts, and a text is rejected
 when one of them lies outside the band of its own language, which is taken from
 all texts of that language.  Entropy rises with length, so it is compared only
@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SPACES, per_row, stored
-from tillroll.llm.tokens import byte_level
+from tillroll.llm.common import SPACES, per_row, shingle_hashes, stored
+from tillroll.llm.tokens import byte_level, ranks
 
 SYMBOLS = "#*$%&|<>"
 _BLANK = SPACES.decode()
@@ -32,35 +31,36 @@ _FIT = "chars_per_token double, byte_share double, token_entropy double"
 FLOORS = {"chars_per_token": (0.15, 0.0), "byte_share": (0.0, 0.25)}
 #: The same for entropy, which has no upper limit.
 ENTROPY_FLOOR = 0.05
+#: Up to so many bands (languages times length classes) are sent to all tasks, so that a common language fills no single one.
+SENT_BANDS = 20_000
 
 
 def text_counts(text: str) -> tuple[int, int, int, int, int]:
     """Words, characters in words, symbols, repeated lines, and words in repeated runs of eight."""
     words = text.encode("utf-8", "surrogatepass").split()
-    runs = list(zip(*(words[i:] for i in range(8))))
-    repeated: set[int] = set()
-    if len(set(runs)) < len(runs):
-        seen = Counter(runs)
-        for i, run in enumerate(runs):
-            if seen[run] > 1:
-                repeated.update(range(i, i + 8))
+    _, run, seen = np.unique(shingle_hashes(words, 8), return_inverse=True, return_counts=True)
+    # How many repeated runs begin (+1) and end (-1) at each word.
+    edges = np.zeros(len(words) + 8, np.int64)
+    at = np.flatnonzero(seen[run] > 1)
+    edges[at] += 1
+    edges[at + 8] -= 1
     lines = [x for x in text.split("\n") if x.strip(_BLANK)]
     return (
         len(words),
         len(text) - sum(map(text.count, _BLANK)),
         sum(map(text.count, SYMBOLS)),
         len(lines) - len(set(lines)),
-        len(repeated),
+        int((edges.cumsum() > 0).sum()),
     )
 
 
-def vocabulary_fit(text: str, ids: list[int]) -> tuple[float | None, float | None, float | None]:
-    """Characters per token, share of single-byte tokens, and entropy of the tokens in bits."""
+def vocabulary_fit(text: str, ids: list[int], partial: np.ndarray) -> tuple[float | None, float | None, float | None]:
+    """Characters per token, share of tokens that are single bytes of a longer character (``partial``), and entropy of the tokens in bits."""
     if not ids:
         return None, None, None
     tokens = np.array(ids)
     share = np.unique(tokens, return_counts=True)[1] / len(tokens)
-    return len(text) / len(tokens), float((tokens < 256).mean()), float(-(share * np.log2(share)).sum())
+    return len(text) / len(tokens), float(np.isin(tokens, partial).mean()), float(-(share * np.log2(share)).sum())
 
 
 def judge(docs: DataFrame, tokenizer: str, *, width: float = 8.0, entropy_width: float = 2.0, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
@@ -68,7 +68,7 @@ def judge(docs: DataFrame, tokenizer: str, *, width: float = 8.0, entropy_width:
 
     ``base_failed`` is true below 20 words or when over 30% of the words are in
     repeated runs.  Other texts are kept if characters per token and the share
-    of single bytes lie within ``width`` interquartile ranges of their
+    of partial characters lie within ``width`` interquartile ranges of their
     language's median, or within the least widths in ``FLOORS``, and if entropy
     is at most ``entropy_width`` such ranges (or ``ENTROPY_FLOOR``) below the
     median of the language's texts whose token counts are in the same half of a
@@ -80,11 +80,12 @@ def judge(docs: DataFrame, tokenizer: str, *, width: float = 8.0, entropy_width:
 
     def make():
         encode = byte_level(path)
+        partial = np.array([i for token, i in ranks(path)[0].items() if len(token) == 1 and token[0] >= 0x80])
 
         def row(lang: str | None, value: str | None) -> tuple:
             value = value or ""
             ids = encode(value)
-            return lang or "", int(2 * math.log2(max(len(ids), 1))), *text_counts(value), *vocabulary_fit(value, ids)
+            return lang or "", int(2 * math.log2(max(len(ids), 1))), *text_counts(value), *vocabulary_fit(value, ids, partial)
 
         return row
 
@@ -93,12 +94,14 @@ def judge(docs: DataFrame, tokenizer: str, *, width: float = 8.0, entropy_width:
     good = measured.filter(~failed)
     bands = good.groupBy("language").agg(*(_quartiles(m) for m in FLOORS))
     entropies = good.groupBy("language", "length_class").agg(_quartiles("token_entropy"))
+    limits = stored(entropies.join(bands, "language"), "quality-bands")
+    if limits.count() <= SENT_BANDS:
+        limits = F.broadcast(limits)
     inside = _lowest(F.col("token_entropy_quartiles"), entropy_width, ENTROPY_FLOOR) <= F.col("token_entropy")
     for m, floor in FLOORS.items():
         inside &= _in_band(F.col(m), F.col(f"{m}_quartiles"), width, *floor)
     return (
-        measured.join(bands, "language", "left")
-        .join(entropies, ["language", "length_class"], "left")
+        measured.join(limits, ["language", "length_class"], "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
         .select(key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *FLOORS, "token_entropy")
