@@ -86,3 +86,10 @@ def test_levels_grow_geometrically_and_know_all_before():
 
 def test_no_rows(no_documents):
     assert remove_repeats(no_documents).count() == 0
+
+
+def test_only_later_rows_of_a_repeated_key_lose_their_text(spark):
+    text = "".join(random.Random(3).choices("abcdefgh ", k=400))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "short"), (None, None)], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect())
+    assert got == [(0, 0, 0), (0, 5, 0), (1, 400, 0), (1, 400, 400), (2, 400, 400)]

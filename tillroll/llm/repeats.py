@@ -158,17 +158,23 @@ def _string_rows(length: int, buckets: int):
 def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """What is left of every text without the bytes of strings that started earlier.
 
-    Texts are UTF-8 bytes (a missing text has none) in the order of their keys,
-    which must be unique.  Every byte covered by a string of ``length`` bytes
+    Texts are UTF-8 bytes (a missing text has none) in the order of their keys.
+    Rows that repeat a key follow each other in an order of their own, and so do
+    rows without a key, which come first.  Every byte covered by a string of ``length`` bytes
     that also starts earlier, in this text or one before, is removed; strings
     are judged on the input and never cross texts.  Returns the number of
     bytes, of removed bytes and of removed stretches, and the SHA-256 of the
     rest.  ``buckets`` (four times the shuffle partitions) sets how finely the
     index is split.
     """
-    spark, kind = docs.sparkSession, column_type(docs, key)
+    spark = docs.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    texts = docs.select(F.col(key).alias("key"), F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    if not texts.groupBy("key").count().filter("count > 1 OR key IS NULL").isEmpty():
+        order = ["key", F.xxhash64("text")]
+        ranged = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+        texts = stored(ranged.withColumn("id", F.monotonically_increasing_id()), "ordered-texts")
+    kind, numbered = column_type(texts, "id"), texts.select("id", "text")
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +194,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
     at_anchor = Window.partitionBy("anchor")
     equal = Window.partitionBy("anchor", "content").orderBy("id", "start")
     repeated = stored(
-        texts.mapInArrow(all_runs, f"id {kind}, anchor long, content long, start long, n long, place long, copy boolean")
+        numbered.mapInArrow(all_runs, f"id {kind}, anchor long, content long, start long, n long, place long, copy boolean")
         .withColumn("versions", F.when(F.min("content").over(at_anchor) != F.max("content").over(at_anchor), 2).otherwise(1))
         .withColumn("of", F.count("*").over(at_anchor))
         .filter("copy OR of > 1")
@@ -200,7 +206,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
     again = repeated.filter("copy").select("id", "start", "n")
 
     def of_texts(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return texts.join(rows.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias(name)), "id")
+        return numbered.join(rows.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias(name)), "id")
 
     differing = of_texts(repeated.filter("NOT copy"), "runs", "start", "n", "place")
     bands = stored(differing.mapInArrow(_band_rows(length), f"id {kind}, start long, n long, shared long"), "bands")
@@ -227,4 +233,4 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
         return row
 
     joined = texts.join(removed, "id", "left")
-    return per_row(joined, ["id", "text", "repeated"], "n_bytes long, n_removed long, n_spans long, kept_sha256 string", make).withColumnRenamed("id", key)
+    return per_row(joined, ["key", "text", "repeated"], "n_bytes long, n_removed long, n_spans long, kept_sha256 string", make).withColumnRenamed("key", key)
