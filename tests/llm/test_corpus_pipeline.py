@@ -22,3 +22,12 @@ def test_odd_and_empty_documents(spark, data_dir):
     for rows in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, rows, f"{data_dir}/odd").count() <= 20 * max(rows.count(), 1)
+
+
+def test_one_row_stays_of_repeated_rows_and_texts_sharing_an_id(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (1, text), (2, text), (3, "other words stand here, quite unlike"), (3, "and these are different once more"), (None, text), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS fp")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, text), *rows[3:5], (0, "")])
