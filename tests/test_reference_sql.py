@@ -73,6 +73,7 @@ CASES = {
     "product_abc_classes": R.PRODUCT_ABC_CLASSES_SQL,
     "refresh_changes": R.REFRESH_CHANGES_SQL,
     "stock_iso_dates": R.STOCK_ISO_DATES_SQL,
+    "stock_age": R.STOCK_AGE_SQL,
 }
 
 # Tables with the odd-rows copy (nulls, repeated rows and keys) and the smallest sample.

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.config import Settings
 from tillroll.operators.rules import conform
-from tillroll.plans import approx, baskets, changes, cleaning, forecast, hidden, incremental, jobs, marts, names, quality, sales, stock, supply, transfers
+from tillroll.plans import approx, baskets, changes, cleaning, forecast, hidden, incremental, jobs, maintenance, marts, names, quality, sales, stock, summaries, supply, transfers
 from tillroll.plans.layer import StoredLayer, build_and_store, clean_table
 from tillroll.sources.raw import input_fingerprint, read_all_raw, read_raw
-from tillroll.sources.warehouse import Run, scratch_dir
+from tillroll.sources.warehouse import Run, scratch_dir, stored
 
 DEFAULT = Settings()
 
@@ -381,16 +381,28 @@ def product_abc_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
 REFRESHES = dt.datetime(2021, 6, 1, 12), dt.datetime(2021, 7, 1, 12)
 
 
-def refresh_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+def _refreshed(spark: SparkSession, raw_dir: str, until: dt.datetime) -> dict[str, DataFrame]:
+    """Clean sales and stock from the rows landed up to a refresh."""
     tables = clean_tables(spark, raw_dir)
+    sold, counted = (read_raw(spark, raw_dir, t).filter(F.col("loaded_at") <= F.lit(until)) for t in ("transaction", "stock"))
+    return {
+        "transaction": cleaning.clean_transaction(sold, tables["product"], tables["transaction_pos"]).declared(),
+        "stock": cleaning.clean_stock(counted, tables["product"], tables["pos"]).declared(),
+    }
+
 
-    def version(table: str, until: dt.datetime) -> DataFrame:
-        landed = read_raw(spark, raw_dir, table).filter(F.col("loaded_at") <= F.lit(until))
-        if table == "stock":
-            return cleaning.clean_stock(landed, tables["product"], tables["pos"]).declared()
-        return cleaning.clean_transaction(landed, tables["product"], tables["transaction_pos"]).declared()
+def refresh_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    old, new = (_refreshed(spark, raw_dir, until) for until in REFRESHES)
+    return changes.refresh_changes({t: (old[t], new[t]) for t in old})
 
-    return changes.refresh_changes({t: (version(t, REFRESHES[0]), version(t, REFRESHES[1])) for t in ("transaction", "stock")})
+
+def maintain_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the fact marts as of one refresh, brings them to the next and returns what changed."""
+    tables, folder = clean_tables(spark, raw_dir), scratch_dir(spark, "maintained-marts")
+    old, new = (tables | {t: stored(df, f"refreshed-{t}") for t, df in _refreshed(spark, raw_dir, until).items()} for until in REFRESHES)
+    first, second = (f"t{until:%Y%m%d%H%M}" for until in REFRESHES)
+    maintenance.refresh_marts(None, old, folder, first)
+    return maintenance.refresh_marts(old, new, folder, second)
 
 
 def stock_iso_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -400,6 +412,10 @@ def stock_iso_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
     return changes.stock_changes(tables["stock"], wider.declared())
 
 
+def stock_age(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return stock.stock_age(_latest(spark, raw_dir), clean_goods_received(spark, raw_dir), DEFAULT.as_of)
+
+
 # -- approximate ---------------------------------------------------------------------------
 def approx_distinct_receipts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_distinct_receipts(lines(spark, raw_dir))
@@ -413,6 +429,17 @@ def approx_heavy_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.heavy_products(lines(spark, raw_dir))
 
 
+# The period and the two categories that period_receipts asks about.
+PERIOD = dt.date(2020, 11, 16), dt.date(2021, 2, 14)
+CATEGORIES = "Хозтовары", "Крепеж профессиональные"
+
+
+def period_receipts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stores the daily summaries of all sales and answers one period from them."""
+    daily = stored(summaries.daily_summaries(lines(spark, raw_dir)), "daily-summaries")
+    return summaries.period_receipts(daily, *PERIOD, *CATEGORIES)
+
+
 # -- baskets -------------------------------------------------------------------------------
 def product_pair_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
     return baskets.product_pairs(lines(spark, raw_dir), min_receipts=20)

@@ -155,14 +155,16 @@ def mart_top_5(lines: DataFrame) -> DataFrame:
     return conform(g, schemas.MARTS["top_5"]).orderBy(F.desc("qnt_sum"), *keys)
 
 
-def mart_to_order(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
-    """Stock rows of the snapshot day at or below the reorder limit, with names attached."""
+def to_order_rows(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
+    """Stock rows of the snapshot day at or below the reorder limit, with names attached, one per store and product."""
     low = clean["stock"].filter(
         (F.col("available_on") == F.lit(settings.as_of)) & (F.col("available_quantity") <= settings.reorder_limit)
     )
     products = product_dimension(clean).select("product_id", "name_short", "category_name", "brand")
     rows = enrich(enrich(low, store_dimension(clean), "pos"), products, "product_id")
-    out = rows.select(
+    return rows.select(
+        "pos",
+        "product_id",
         "name_short",
         "category_name",
         "available_quantity",
@@ -171,7 +173,11 @@ def mart_to_order(clean: Mapping[str, DataFrame], settings: Settings = Settings(
         F.lit(settings.reorder_limit).alias("limit"),
         "brand",
     )
-    return conform(out, schemas.MARTS["to_order"])
+
+
+def mart_to_order(clean: Mapping[str, DataFrame], settings: Settings = Settings()) -> DataFrame:
+    """The reorder list: low stock of the snapshot day by name."""
+    return conform(to_order_rows(clean, settings), schemas.MARTS["to_order"])
 
 
 def mart_pos(pos: DataFrame) -> DataFrame:

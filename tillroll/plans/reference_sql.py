@@ -831,3 +831,19 @@ FROM ({CLEAN_LAYER} SELECT available_on, product_id, pos, available_quantity AS
 FULL JOIN ({_clean_layer(iso_dates=True)[0]} SELECT available_on, product_id, pos, available_quantity AS q, cost_per_item AS c FROM stock_c) n
 USING (available_on, product_id, pos)
 WHERE o.q IS DISTINCT FROM n.q OR o.c IS DISTINCT FROM n.c"""
+STOCK_AGE_SQL = (
+    CLEAN_LAYER
+    + f""", goods AS ({_GOODS}),
+latest AS (
+  SELECT * FROM stock_c WHERE available_on <= {_AS_OF}
+  QUALIFY row_number() OVER (PARTITION BY pos, product_id ORDER BY available_on DESC) = 1),
+held AS (SELECT *, unnest(range(1, available_quantity + 1)) AS unit FROM latest WHERE available_quantity > 0),
+came AS (
+  SELECT pos, product_id, received_on, unit FROM (
+    SELECT g.pos, g.product_id, g.received_on, row_number() OVER (PARTITION BY g.pos, g.product_id ORDER BY g.received_on DESC) AS unit
+    FROM (SELECT *, unnest(range(0, received_quantity)) FROM goods) g JOIN latest l
+    ON l.pos = g.pos AND l.product_id = g.product_id AND g.received_on <= l.available_on))
+SELECT pos, product_id, received_on, count(*) AS units, CAST({_AS_OF} - received_on AS INTEGER) AS age_days,
+       CAST(count(*) * any_value(cost_per_item) AS {_TOTAL}) AS stock_value
+FROM held LEFT JOIN came USING (pos, product_id, unit) GROUP BY pos, product_id, received_on"""
+)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -117,3 +117,27 @@ def slow_movers(latest: DataFrame, products: DataFrame, lines: DataFrame, as_of:
         "last_sale_day",
         (F.col("available_quantity") * F.col("cost_per_item")).cast(schemas.LINE_TOTAL).alias("stock_value"),
     )
+
+
+def stock_age(latest: DataFrame, goods: DataFrame, as_of: dt.date) -> DataFrame:
+    """When the goods now on the shelves came, per store, product and delivery day, with their value.
+
+    Older goods are sold first, so deliveries up to the snapshot's day are
+    counted from the latest day back until they cover what is on hand.  Units
+    that no delivery covers have no day.
+    """
+    pair = ["pos", "product_id"]
+    on_hand = latest.filter("available_quantity > 0").select(*pair, "available_on", "available_quantity", "cost_per_item")
+    days = goods.groupBy(*pair, "received_on").agg(F.sum("received_quantity").alias("came"))
+    known = on_hand.join(days, pair).filter("received_on <= available_on")
+    # The last to count are goods of unknown age, as many as needed.
+    unknown = on_hand.select("*", F.lit(None).cast("date").alias("received_on"), F.col("available_quantity").cast("long").alias("came"))
+    newer = F.sum("came").over(Window.partitionBy(*pair).orderBy(F.desc_nulls_last("received_on")).rowsBetween(Window.unboundedPreceding, -1))
+    units = F.least("came", F.col("available_quantity") - F.coalesce(newer, F.lit(0)))
+    return known.unionByName(unknown).withColumn("units", units).filter("units > 0").select(
+        *pair,
+        "received_on",
+        "units",
+        F.datediff(F.lit(as_of), "received_on").alias("age_days"),
+        (F.col("units") * F.col("cost_per_item")).cast(schemas.TOTAL).alias("stock_value"),
+    )
