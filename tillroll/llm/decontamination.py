@@ -26,10 +26,18 @@ _BLOCKS, _WIDTH = 8, 8
 _VALUES = np.arange(1 << _WIDTH, dtype=np.uint8)
 
 
-def fingerprint(hashes: np.ndarray) -> np.uint64:
-    """SimHash of a shingle sequence: the bits that more than half of the hashes have."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes), bitorder="little").view(np.uint64)[0]
+def fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of every window of ``size`` shingles: the bits that more than half of its hashes have."""
+    ones = np.zeros((len(hashes) + 1, 64), np.int32)
+    np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"), axis=0, out=ones[1:])
+    return np.packbits(2 * (ones[size:] - ones[:-size]) > size, axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+def _neighbours(starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Starts in groups that lie close together, so that their windows are summed up at once in little memory."""
+    for at in range(0, len(starts), 4096):
+        part = starts[at : at + 4096]
+        yield from np.split(part, np.flatnonzero(np.diff(part) > 8) + 1)
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -43,14 +51,13 @@ class _Block:
 
     def __init__(self, items: list[tuple[object, np.ndarray]], radius: int):
         self.items, self.radius = items, radius
-        self.prints = np.array([fingerprint(h) for _, h in items])
+        self.prints = np.concatenate([fingerprints(h, len(h)) for _, h in items])
         blocks = self.prints.view(np.uint8).reshape(-1, _BLOCKS)
         # For every block and value of it, which items are close enough there.
         self.near = np.bitwise_count(_VALUES[None, :, None] ^ blocks.T[:, None, :]) <= radius // _BLOCKS
 
-    def lookup(self, window: np.ndarray) -> np.ndarray:
-        """Items whose fingerprints are within the radius of the window's."""
-        own = fingerprint(window)
+    def lookup(self, own: np.uint64) -> np.ndarray:
+        """Items whose fingerprints are within the radius of a window's."""
         found = np.flatnonzero(self.near[np.arange(_BLOCKS), np.array([own]).view(np.uint8)].any(axis=0))
         return found[np.bitwise_count(self.prints[found] ^ own) <= self.radius]
 
@@ -87,12 +94,13 @@ class Passages:
             # To be similar enough, a window must share so many shingles with an item of this length.
             shared = self.least / (1 + self.least) * (n + size)
             starts = np.flatnonzero(hits[size:] - hits[:-size] >= shared - 1e-9)
-            for start in starts.tolist():
-                window = h[start : start + size]
-                for i in block.lookup(window).tolist():
-                    key, item = block.items[i]
-                    if (s := similarity(window, item)) >= self.least and s > best.get((n, i), (0,))[0]:
-                        best[n, i] = s, key, start, size + self.shingle - 1
+            for group in _neighbours(starts):
+                prints = fingerprints(h[group[0] : group[-1] + size], size)[group - group[0]]
+                for start, own in zip(group.tolist(), prints):
+                    for i in block.lookup(own).tolist():
+                        key, item = block.items[i]
+                        if (s := similarity(h[start : start + size], item)) >= self.least and s > best.get((n, i), (0,))[0]:
+                            best[n, i] = s, key, start, size + self.shingle - 1
         return [(key, s, start, size) for s, key, start, size in best.values()]
 
 
