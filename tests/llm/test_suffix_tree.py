@@ -93,6 +93,16 @@ def test_frequent_words_have_states_for_parts_of_their_contexts(spark, monkeypat
     assert abs(after / before - 1) < 0.1 and len(split) == len(whole)
 
 
+def test_scores_do_not_depend_on_how_the_tree_is_split(spark, monkeypatch):
+    """Words that are too frequent for one task have the same states as in a tree in one piece."""
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(_texts(9, 400))], "doc_id long, text string").repartition(3)
+    whole = {r.doc_id: r.score for r in scores(rows, F.col("doc_id") % 4 == 0).collect()}
+    monkeypatch.setattr(suffix_tree, "BRANCH", 500)
+    monkeypatch.setattr(suffix_tree, "LOT", 300)
+    split = {r.doc_id: r.score for r in scores(rows, F.col("doc_id") % 4 == 0).collect()}
+    assert len(split) == len(whole) and all(math.isclose(score, whole[i], rel_tol=1e-6) for i, score in split.items())
+
+
 def test_rare_sequences_count_in_a_large_corpus(spark):
     """Four occurrences among six million tokens are enough to predict a word."""
     filler = spark.range(300).selectExpr("id AS doc_id", "repeat('so it goes on ', 5000) AS text")

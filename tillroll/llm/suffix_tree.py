@@ -11,8 +11,9 @@ dealt once by that word, in windows of four words, and each task counts, tests
 and applies a whole branch of the tree.  What it answers for a window is sent
 back to the lot of texts that asked.  Two things keep a common word or passage
 from filling a task: a lot asks for each window once, however often its texts
-hold it, and a word that is too frequent for one task has several states, told
-apart by a hash of the word before.
+hold it, and a word that is too frequent for one task has its longer contexts
+spread over several, by a hash of the word before.  What follows such a word
+alone is added up beforehand, so the scores are those of a tree in one piece.
 
 Beside it stands the plain baseline: each word's own frequency, plus one.
 """
@@ -125,41 +126,61 @@ def _tag(word):
     return -1 - (word.bitwiseAND(0x3FFFFFFF) if isinstance(word, Column) else word & 0x3FFFFFFF)
 
 
+def _of_words(data: bytes, codes: np.ndarray) -> np.ndarray:
+    """Each token's value, from the packed values of a lot's words."""
+    return _unpacked(data, int(codes.max()) + 1, np.int64)[codes]
+
+
+def _tokens(lot: dict, parts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each token's number, its place in its text, whether it is learnt, and the word before with its part.
+
+    The part is 0 for words that one task can hold.
+    """
+    lengths = np.array(lot["lengths"], np.int64)
+    codes = _unpacked(lot["codes"], int(lengths.sum()), np.int32)
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    number = _of_words(lot["numbers"], codes)
+    near = np.where(place > 0, np.roll(number, 1), 0)
+    part = np.zeros(len(codes), np.int64)
+    at = np.flatnonzero((near > 0) & (near < len(parts)))
+    before = np.where(place[at] > 1, number[at - 2], 0).view(np.uint64)
+    part[at] = (_mixed(before, _A) % parts[near[at]].astype(np.uint64)).view(np.int64) + 1
+    return number, place, ~np.repeat(np.array(lot["held_out"], bool), lengths), near, part
+
+
+def _branch(near: np.ndarray, part: np.ndarray, branches: int) -> np.ndarray:
+    return (_mixed(near.view(np.uint64), part.view(np.uint64)) % np.uint64(branches)).astype(np.int64)
+
+
 class Windows:
     """The different windows of a lot, in the order in which they are dealt.
 
-    ``columns`` has, for each window, the word before, which of its states is
-    meant, the second and third word before, and the word to be predicted.  Words that training texts
+    ``columns`` has, for each window, the word before, which part of its
+    contexts is meant, the second and third word before, and the word to be predicted.  Words that training texts
     hold too rarely for any sequence are 0, as is everything before them: no
     state knows or needs them.  ``of`` tells each token's window, or -1 for
-    tokens that only their frequency predicts: after such a word, the first of a
-    text, and the second after a word whose states are told apart by the word
-    before it.  ``parts`` has the number of states of the most frequent words.
+    tokens that only their frequency predicts: after such a word, and the first
+    of a text.  ``parts`` has the number of parts of the most frequent words.
     """
 
     def __init__(self, lot: dict, parts: np.ndarray, branches: int):
         lengths = np.array(lot["lengths"], np.int64)
         self.codes = _unpacked(lot["codes"], int(lengths.sum()), np.int32)
         self.starts = np.cumsum(lengths) - lengths
-        place = np.arange(len(self.codes)) - np.repeat(self.starts, lengths)
-        number = np.array(lot["numbers"], np.int64)[self.codes]
-        near = np.where(place > 0, np.roll(number, 1), 0)
-        several = np.where((near > 0) & (near < len(parts)), parts[np.minimum(np.maximum(near, 0), len(parts) - 1)], 1)
-        at = np.flatnonzero((near > 0) & ((place > 1) | (several == 1)))
-        near, several, place, last = near[at], several[at], place[at], np.maximum(number[at], 0)
+        number, place, training, near, part = _tokens(lot, parts)
+        at = np.flatnonzero(near > 0)
+        near, part, place, last = near[at], part[at], place[at], np.maximum(number[at], 0)
         two = np.where(place > 1, np.maximum(number[at - 2], 0), 0)
         three = np.where((place > 2) & (two > 0), np.maximum(number[at - 3], 0), 0)
-        part = np.where(several > 1, _mixed(number[at - 2].view(np.uint64), _A) % several.astype(np.uint64) + np.uint64(1), np.uint64(0))
-        columns = np.array([near, part.view(np.int64), two, three, last])
-        key = _mixed(near.view(np.uint64), part)
+        columns = np.array([near, part, two, three, last])
+        key = _mixed(near.view(np.uint64), part.view(np.uint64))
         window, _ = _numbered(_mixed(_mixed(key, two.view(np.uint64)), _mixed(three.view(np.uint64), last.view(np.uint64))))
         new = _first_places(window)
-        columns, branch = columns[:, new], (key[new] % np.uint64(branches)).astype(np.int64)
+        columns, branch = columns[:, new], _branch(near[new], part[new], branches)
         # Neighbours that are alike make the windows of a branch short.
-        dealt = np.argsort(branch << 42 | (columns[0] & 0x3FFFFF) << 20 | (columns[2] & 0xFFFFF)) if branches < 1 << 21 else np.lexsort((columns[0], branch))
+        dealt = np.argsort(branch << 42 | (columns[0] & 0x3FFFFF) << 20 | (columns[2] & 0xFFFFF)) if branches < 1 << 21 else np.lexsort((columns[2] & 0xFFFFF, columns[0] & 0x3FFFFF, branch))
         self.columns, branch = columns[:, dealt], branch[dealt]
-        training = ~np.repeat(np.array(lot["held_out"], bool), lengths)[at]
-        self.counts = np.bincount(window[training], minlength=len(dealt))[dealt]
+        self.counts = np.bincount(window[training[at]], minlength=len(dealt))[dealt]
         self.branches, self.cuts = np.unique(branch, return_index=True)
         self.cuts = np.append(self.cuts, len(dealt))
         rank = np.empty(len(dealt), np.int64)
@@ -168,18 +189,27 @@ class Windows:
         self.of[at] = rank[window]
 
 
-def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray, expected: np.ndarray, *, least_count: int, discount: float, least_bits: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, a and b such that its last word's probability is a + b times that of its own frequency.
+def learnt(n: np.ndarray, times: np.ndarray, last: np.ndarray, expected: np.ndarray, *, least_count: int, discount: float, least_bits: float) -> tuple[np.ndarray, np.ndarray]:
+    """How often words follow a context, as a share, and the probability that the context's state gives them.
+
+    A word is known to a context if it follows ``least_count`` times and the
+    evidence that it does so more often than ``expected`` is at least
+    ``least_bits``; others get 0.
+    """
+    chance = n / np.maximum(times, 1)
+    known = (n >= least_count) & (last > 0)
+    known[known] = n[known] * np.log2(chance[known] / expected[known]) >= least_bits
+    return chance, np.where(known, (n - discount) / np.maximum(times, 1), 0)
+
+
+def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray, a: np.ndarray, b: np.ndarray, expected: np.ndarray, again: np.ndarray, **rule) -> None:
+    """For each window, finds a and b such that its last word's probability is a + b times that of its own frequency.
 
     ``contexts`` has keys of one, two and three words before, 0 where there are
-    fewer, ``last`` keys of the last words, 0 for rare ones, and ``expected``
-    their shares of all tokens.  A word is
-    known to a context if it follows ``least_count`` times and the evidence that
-    it does so more often than after the next shorter context is at least
-    ``least_bits``.
+    fewer or the context is already in ``a`` and ``b``; ``last`` has keys of the last words, 0 for rare ones.
+    ``expected`` is the share of the last word after the next shorter context,
+    and ``again`` says whether it may follow that repeatedly.  ``rule`` is that of ``learnt``.
     """
-    a, b = np.zeros(len(last)), np.ones(len(last))
-    again = np.ones(len(last), bool)
     for keys in contexts:
         # Longer contexts matter only if some word follows the shorter one repeatedly; a filter leaves out most others.
         useful = np.zeros(1 << 24, bool)
@@ -189,16 +219,11 @@ def predictions(contexts: list[np.ndarray], last: np.ndarray, counts: np.ndarray
         pair, _ = _numbered(_mixed(keys[at], last[at]))
         first = _first_places(pair)
         times, n = np.bincount(context, counts[at])[context], np.bincount(pair, counts[at])[pair]
-        chance = n / np.maximum(times, 1)
-        known = (n >= least_count) & (last[at] > 0)
-        known[known] = n[known] * np.log2(chance[known] / expected[at][known]) >= least_bits
-        share = np.where(known, (n - discount) / np.maximum(times, 1), 0)
+        chance, share = learnt(n, times, last[at], expected[at], **rule)
         rest = 1 - np.bincount(context[first], share[first], minlength=len(at))[context]
         a[at] = a[at] * rest + share
         b[at] *= rest
-        expected, again = expected.copy(), np.zeros(len(last), bool)
-        expected[at], again[at] = chance, n >= least_count
-    return a, b
+        expected[at], again[at] = chance, n >= rule["least_count"]
 
 
 def scores(
@@ -244,11 +269,11 @@ def scores(
             place = order[np.minimum(place, len(own) - 1)]
             here = own[place] == word
             numbers[place[here]], totals[place[here]] = number[here], total[here]
-        return lot.drop(["words", "counts"]).append_column("numbers", pa.array([numbers])).append_column("totals", pa.array([totals]))
+        return lot.drop(["words", "counts"]).append_column("numbers", pa.array([_packed(numbers)])).append_column("totals", pa.array([_packed(totals)]))
 
     rarer = every.select("lot", "word").join(F.broadcast(frequent.select("word")), "word", "left_anti")
     known = rarer.join(vocabulary.withColumnRenamed("n", "total"), "word")
-    numbered = lots.groupBy("lot").cogroup(known.groupBy("lot")).applyInArrow(look_up, _LOT.format(kind=kind) + ", numbers array<long>, totals array<long>")
+    numbered = lots.groupBy("lot").cogroup(known.groupBy("lot")).applyInArrow(look_up, _LOT.format(kind=kind) + ", numbers binary, totals binary")
     lots = stored(numbered, "numbered-lots")
     # Nothing reads the lots with names any more; an empty table in their place frees half of the space.
     spark.createDataFrame([], named.schema).write.mode("overwrite").parquet(named_at)
@@ -257,8 +282,64 @@ def scores(
     counts = np.append(0, common.value[2][np.argsort(common.value[1])])
     shares = spark.sparkContext.broadcast(np.maximum(counts / max(n_train, 1), RARE))
     several = vocabulary.filter(F.col("n") > BRANCH).select("number", "n").toArrow().sort_by("number")
-    parts = spark.sparkContext.broadcast(-(-np.append(0, several["n"].to_numpy()) // BRANCH))
-    least_bits = least_gain * float(np.log2(max(n_train, 2)))
+    uses = np.append(0, several["n"].to_numpy())
+    parts = spark.sparkContext.broadcast(-(-uses // BRANCH))
+    rule = {"least_count": least_count, "discount": discount, "least_bits": least_gain * float(np.log2(max(n_train, 2)))}
+
+    def expected_of(last: np.ndarray) -> np.ndarray:
+        share = shares.value
+        return np.where(last < len(share), share[np.minimum(last, np.uint64(len(share) - 1)).astype(np.int64)], RARE)
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What follows the words with several parts, dealt by the following word."""
+        for batch in batches:
+            for lot in batch.to_pylist():
+                number, _, training, near, part = _tokens(lot, parts.value)
+                at = np.flatnonzero((part > 0) & training & (number > 0))
+                near, part, last = near[at], part[at], number[at]
+                found, _ = _numbered(_mixed(_mixed(near.view(np.uint64), part.view(np.uint64)), last.view(np.uint64)))
+                first, counts = _first_places(found), np.bincount(found)
+                near, part, last = near[first], part[first], last[first]
+                slot = (_mixed(last.view(np.uint64), _B) % parts.value[near].astype(np.uint64)).view(np.int64) + 1
+                branch = _branch(near, slot, branches)
+                order = np.lexsort((last, near, branch))
+                yield from _dealt(branch[order], np.array([near, part, last, counts])[:, order])
+
+    def _dealt(branch: np.ndarray, columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        numbers, cuts = np.unique(branch, return_index=True)
+        for number, start, end in zip(numbers.tolist(), cuts, np.append(cuts[1:], len(branch))):
+            yield pa.RecordBatch.from_pydict({"branch": [number], "size": [int(end - start)], "pairs": [_packed(columns[:, start:end].ravel())]})
+
+    def unpacked_pairs(table: pa.Table) -> np.ndarray:
+        found = [_unpacked(data.as_py(), 4 * n, np.int64).reshape(4, -1) for data, n in zip(table["pairs"], table["size"].to_pylist())]
+        return np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
+
+    def add_pairs(asked: pa.Table) -> pa.Table:
+        """Totals of pairs, for the branches that need them, and per first word the share that its own state predicts."""
+        near, part, last, counts = unpacked_pairs(asked)
+        pair, _ = _numbered(_mixed(near.view(np.uint64), last.view(np.uint64)))
+        n, first = np.bincount(pair, counts)[pair], _first_places(pair)
+        _, share = learnt(n[first], uses[near[first]], last[first], expected_of(last[first].view(np.uint64)), **rule)
+        words, of = np.unique(near[first], return_inverse=True)
+        sums = pa.table({"branch": [-1], "size": [0], "pairs": [b""], "near": [words.tolist()], "share": [np.bincount(of, share).tolist()]}, schema=_totals)
+        needed, _ = _numbered(_mixed(_mixed(near.view(np.uint64), part.view(np.uint64)), last.view(np.uint64)))
+        at = _first_places(needed)
+        at = at[n[at] >= least_count]
+        branch = _branch(near[at], part[at], branches)
+        order = np.lexsort((last[at], near[at], branch))
+        at = at[order]
+        rows = [pa.table({**row.to_pydict(), "near": [None], "share": [None]}, schema=_totals) for row in _dealt(branch[order], np.array([near[at], part[at], last[at], n[at].astype(np.int64)]))]
+        return pa.concat_tables([sums, *rows])
+
+    _totals = pa.schema({"branch": pa.int64(), "size": pa.int64(), "pairs": pa.binary(), "near": pa.list_(pa.int64()), "share": pa.list_(pa.float64())})
+    pairs = lots.limit(0) if len(uses) == 1 else lots
+    pairs = pairs.mapInArrow(ask_pairs, "branch long, size long, pairs binary").groupBy("branch")
+    pairs = pairs.applyInArrow(add_pairs, "branch long, size long, pairs binary, near array<long>, share array<double>")
+    pairs_at = written(pairs, "frequent-pairs")
+    totals = spark.read.schema(pairs.schema).parquet(pairs_at)
+    known_shares = totals.filter("branch < 0").select(F.explode(F.arrays_zip("near", "share")).alias("w")).groupBy("w.near").agg(F.sum("w.share").alias("share")).toArrow()
+    rests = np.ones(len(uses))
+    rests[known_shares["near"].to_numpy()] -= known_shares["share"].to_numpy()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -268,23 +349,32 @@ def scores(
                     data = [branch, lot["lot"], int(end - start), _packed(np.append(w.columns[:, start:end].ravel(), w.counts[start:end]))]
                     yield pa.RecordBatch.from_arrays([pa.array([x]) for x in data], names=["branch", "lot", "size", "windows"])
 
-    def answer(asked: pa.Table) -> pa.Table:
+    def answer(asked: pa.Table, totals: pa.Table) -> pa.Table:
         sizes = asked["size"].to_pylist()
         windows = [_unpacked(data.as_py(), 6 * n, np.int64).reshape(6, -1) for data, n in zip(asked["windows"], sizes)]
         near, part, two, three, last, counts = np.concatenate(windows, axis=1).view(np.uint64)
         one = _mixed(near, part)
         second = np.where(two > 0, _mixed(one, two), np.uint64(0))
         third = np.where(three > 0, _mixed(second, three), np.uint64(0))
-        share = shares.value
-        expected = np.where(last < len(share), share[np.minimum(last, np.uint64(len(share) - 1)).astype(np.int64)], RARE)
-        a, b = predictions([one, second, third], last, counts.view(np.int64), expected, least_count=least_count, discount=discount, least_bits=least_bits)
+        a, b, expected, again = np.zeros(len(last)), np.ones(len(last)), expected_of(last), np.ones(len(last), bool)
+        split = np.flatnonzero(part > 0)
+        if len(split):
+            word, _, follower, total = unpacked_pairs(totals)
+            key, own = _mixed(word.view(np.uint64), follower.view(np.uint64)), _mixed(near[split], last[split])
+            order = np.argsort(key)
+            place = np.append(order, -1)[np.searchsorted(key, own, sorter=order)]
+            n = np.where(np.append(key, np.uint64(0))[place] == own, np.append(total, 0)[place], 0)
+            word = near[split].astype(np.int64)
+            expected[split], a[split] = learnt(n, uses[word], last[split], expected[split], **rule)
+            b[split], again[split], one[split] = rests[word], n >= least_count, 0
+        predictions([one, second, third], last, counts.view(np.int64), a, b, expected, again, **rule)
         data = [[_packed(x.astype(np.float32)) for x in np.split(values, np.cumsum(sizes)[:-1])] for values in (a, b)]
         return pa.table({"lot": asked["lot"], "branch": asked["branch"], "a": data[0], "b": data[1]})
 
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         lot = own.to_pylist()[0]
-        w, c = Windows(lot, parts.value, branches), np.array(lot["totals"], np.int64)
-        c = c[w.codes]
+        w = Windows(lot, parts.value, branches)
+        c = _of_words(lot["totals"], w.codes)
         # The last place is that of tokens without a window.
         a, b = np.zeros(len(w.counts) + 1), np.ones(len(w.counts) + 1)
         for r in answers.to_pylist():
@@ -303,7 +393,10 @@ def scores(
 
     names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     asked = lots.mapInArrow(ask, "branch long, lot long, size long, windows binary")
-    answered = stored(asked.groupBy("branch").applyInArrow(answer, "lot long, branch long, a binary, b binary"), "predictions")
+    needed = totals.filter("branch >= 0").select("branch", "size", "pairs")
+    answers = asked.groupBy("branch").cogroup(needed.groupBy("branch")).applyInArrow(answer, "lot long, branch long, a binary, b binary")
+    answered = stored(answers, "predictions")
+    spark.createDataFrame([], pairs.schema).write.mode("overwrite").parquet(pairs_at)
     scored = lots.groupBy("lot").cogroup(answered.groupBy("lot")).applyInArrow(
         score, f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
