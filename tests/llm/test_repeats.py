@@ -2,9 +2,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tillroll.llm import repeats
+from tillroll.llm.common import stored
 from tillroll.llm.repeats import SuffixArrays, remove_repeats, runs
 
 
@@ -93,3 +95,22 @@ def test_only_later_rows_of_a_repeated_key_lose_their_text(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "short"), (None, None)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in remove_repeats(docs).collect())
     assert got == [(0, 0, 0), (0, 5, 0), (1, 400, 0), (1, 400, 400), (2, 400, 400)]
+
+
+def test_stored_strings_take_little_disk(spark, monkeypatch):
+    rng, tables = random.Random(7), {}
+    letters = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    shared = letters(400)
+    docs = spark.createDataFrame([(i, letters(300) + shared + letters(300)) for i in range(40)], "doc_id long, text string").repartition(8)
+
+    def kept(df, label, *args, **options):
+        tables[label] = stored(df, label, *args, **options)
+        return tables[label]
+
+    monkeypatch.setattr(repeats, "stored", kept)
+    assert remove_repeats(docs).filter("n_removed >= 400").count() == 39
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in tables["strings"].inputFiles()]
+    groups = [m.row_group(i) for m in files for i in range(m.num_row_groups)]
+    columns = [g.column(i) for g in groups for i in range(g.num_columns) if g.column(i).path_in_schema == "segment"]
+    # Neighbouring strings share 99 of 100 bytes, which the default compression stores at twice the size.
+    assert {c.compression for c in columns} == {"ZSTD"}

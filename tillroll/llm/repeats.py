@@ -36,6 +36,8 @@ _CHUNK = 1 << 22
 _BAND = 8
 _PLACE = np.uint64((1 << 24) - 1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Neighbouring strings share most of their bytes, so a stronger compression saves much of the disk.
+_PACKED = {"compression": "zstd"}
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -202,6 +204,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
         .filter("copy OR versions > 1")
         .select("id", "start", "n", "place", "copy"),
         "repeated-runs",
+        **_PACKED,
     )
     again = repeated.filter("copy").select("id", "start", "n")
 
@@ -209,10 +212,10 @@ def remove_repeats(docs: DataFrame, *, length: int = 100, buckets: int | None =
         return numbered.join(rows.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias(name)), "id")
 
     differing = of_texts(repeated.filter("NOT copy"), "runs", "start", "n", "place")
-    bands = stored(differing.mapInArrow(_band_rows(length), f"id {kind}, start long, n long, shared long"), "bands")
+    bands = stored(differing.mapInArrow(_band_rows(length), f"id {kind}, start long, n long, shared long"), "bands", **_PACKED)
     common = bands.groupBy("shared").count().filter("count > 1").select(F.col("shared").alias("shared"))
     strings = of_texts(bands.join(common, "shared", "left_semi"), "bands", "start", "n")
-    strings = stored(strings.mapInArrow(_string_rows(length, buckets), f"id {kind}, start long, segment binary, bucket long"), "strings")
+    strings = stored(strings.mapInArrow(_string_rows(length, buckets), f"id {kind}, start long, segment binary, bucket long"), "strings", **_PACKED)
     partly = strings.filter("bucket IS NOT NULL").groupBy("bucket").applyInArrow(_search_bucket(length), f"id {kind}, start long")
     singly = strings.filter("bucket IS NULL").select("id", "start").unionByName(partly).withColumn("n", F.lit(1).cast("long"))
 
