@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tillroll.operators.rules import RuleChain
+from tillroll.operators.rules import RuleChain, first_rows
 
 
 def _rows(spark, rows):
@@ -62,3 +62,11 @@ def test_warning_keeps_row_and_skips_rows_failed_before(spark):
     assert [r.k for r in res.clean.collect()] == ["a"]
     warns = [(r.src_row, r.dropped, r.error) for r in res.rejects.filter(~F.col("dropped")).collect()]
     assert warns == [(1, False, "warned")]
+
+
+def test_first_rows_of_typed_facts_need_no_sort(spark):
+    rows = [("a", 1, None, 7), ("a", 1, 5, 9), (None, 1, 4, 3), (None, 1, 6, 2), ("b", None, 8, 1)]
+    first = first_rows(spark.createDataFrame(rows, "receipt string, product int, units int, src_row long"), ["receipt", "product"])
+    assert sorted(map(tuple, first.collect()), key=lambda r: r[3]) == [("b", None, 8, 1), (None, 1, 6, 2), ("a", 1, None, 7)]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

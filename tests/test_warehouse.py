@@ -11,6 +11,7 @@ from tillroll import config
 from tillroll import entrypoints as ep
 from tillroll.config import Settings
 from tillroll.plans import incremental, jobs
+from tillroll.plans.layer import build_and_store, build_tables
 from tillroll.schemas import CLEAN_ORDER
 from tillroll.sources.raw import raw_path, read_raw
 from tillroll.sources.warehouse import Run, read_published, scratch_dir
@@ -114,3 +115,13 @@ def test_a_month_without_lines_is_emptied(spark, tmp_path):
     rows.write.partitionBy("year", "month").parquet(path)
     incremental.backfill_revenue_month(path, rows.limit(0), 2021, "Июнь")
     assert [(r.month, r.revenue) for r in spark.read.parquet(path).collect()] == [("Май", 1.0)]
+
+
+def test_only_the_tables_a_report_needs_are_cleaned(spark, small_raw):
+    run = Run(spark, scratch_dir(spark, "needed-test"), "current")
+    raw = {t: read_raw(spark, small_raw, t) for t in CLEAN_ORDER}
+    some = build_tables(raw, run, tables=["product", "transaction_pos"])
+    assert set(some) == {r.table_name for r in run.counts("dds").collect()} == {"pos", "brand", "category", "product", "transaction_pos"}
+    whole = build_and_store(raw, run)
+    assert set(whole.tables) == set(CLEAN_ORDER)
+    assert whole.tables["product"].count() == some["product"].count() > 0
