@@ -54,3 +54,8 @@ def test_projection_reads_only_needed_columns(spark, data_dir):
     plan = _plan(ep.stockout_days(spark, f"{data_dir}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert scans and all("cost_per_item" not in line for line in scans)
+
+
+def test_totals_of_a_sorted_mart_need_no_order(spark, data_dir):
+    plan = _plan(ep.mart_reconciliation(spark, f"{data_dir}/sf0.001"))
+    assert "rangepartitioning" not in plan
