@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tillroll.operators.rules import RuleChain, first_rows
+from tillroll.plans.cleaning import check_transactions
+from tillroll.schemas import CLEAN, raw_schema
 
 
 def _rows(spark, rows):
@@ -70,3 +74,29 @@ def test_first_rows_of_typed_facts_need_no_sort(spark):
     assert sorted(map(tuple, first.collect()), key=lambda r: r[3]) == [("b", None, 8, 1), (None, 1, 6, 2), ("a", 1, None, 7)]
     plan = first._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_removed_rows_show_each_value_as_it_was_at_their_step(spark):
+    chain = RuleChain("t", _rows(spark, [("a", "07", 1), ("b", "-8", 2), ("c", "09", 3), (None, "+1", 4)]), ["k", "v"])
+    chain.drop("negative", F.col("v").startswith("-"), error="neg")
+    chain.with_columns(v=F.col("v").cast("int"))
+    chain.drop("seven", F.col("v") == 7, error="7")
+    chain.show(v=F.concat(F.lit("no. "), F.col("v").cast("string")))
+    chain.warn("unnamed", F.col("k").isNull(), error="name")
+    chain.drop("nine", F.col("v") == 9, error="9")
+    assert {r.src_row: r.data for r in chain.result().rejects.collect()} == {1: "a 7", 2: "b -8", 3: "c no. 9", 4: "None no. 1"}
+
+
+def test_code_for_removed_lines_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    """The JVM only ever interprets methods of more than 8,000 bytes."""
+    for name, schema in (("lines", raw_schema("transaction")), ("product", CLEAN["product"])):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}")
+    removed = check_transactions(spark.read.parquet(f"{tmp_path}/lines"), spark.read.parquet(f"{tmp_path}/product")).rejects
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        removed.filter("logged").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
