@@ -80,5 +80,14 @@ def test_very_long_texts_take_linear_time(spark):
     assert time.time() - start < 120
 
 
+def test_frequent_word_pairs_are_counted_before_they_are_joined(spark):
+    texts = documents(spark, ["call me " * 50, "Call me now", None, ""]).select("text")
+    pair = F.xxhash64(F.lit("call"), F.lit("me")).alias("pair")
+    counts = personal._pair_counts(texts, spark.range(1).select(pair, F.lit(3).alias("values")))
+    assert [(r.times, r["values"]) for r in counts.collect()] == [(51, 3)]
+    joined, _, before = counts._jdf.queryExecution().optimizedPlan().toString().partition("Join")
+    assert "Join" not in before and "Aggregate" in before and "Aggregate" not in joined
+
+
 def test_no_rows(spark):
     assert personal.scan(documents(spark, ["a"]).limit(0)).count() == 0

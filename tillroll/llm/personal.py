@@ -35,8 +35,6 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Words with a digit, tried after all known forms.
 _ANY = "|".join([rf"(?<!{_LOCAL}){_EMAIL}", *(PATTERNS[k] for k in ("phone", "ip", "card")), r"(?<![A-Za-z0-9_/.-])[A-Za-z_/.-]*+[0-9][A-Za-z0-9_/.-]*+"])
 _SPAN = "struct<start:int,kind:int,end:int>"
-#: Up to so many word pairs are sent to all tasks.
-_SENT = 500_000
 
 
 def _digits(value: Column) -> Column:
@@ -87,11 +85,12 @@ def _pair_before(gap: Column) -> Column:
 
 
 def _pair_counts(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """How often each of the word pairs occurs in all texts."""
+    """How often each of the word pairs occurs in all texts.
+
+    All pairs are counted first, so that the join meets each of them once, however often it occurs.
+    """
     words = texts.select(F.split(F.lower("text"), r"\s+").alias("words"))
     found = words.select(F.explode(F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1)))).alias("pair"))
-    if pairs.count() <= _SENT:
-        found = found.join(F.broadcast(pairs.select("pair")), "pair", "left_semi")
     return found.groupBy("pair").agg(F.count("*").alias("times")).join(pairs, "pair")
 
 
